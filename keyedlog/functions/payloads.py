@@ -53,7 +53,7 @@ def parse_json_object(value: str | Column) -> Column:
 def variant_type(j: Column, path: str) -> Column:
     """Type name of a field: 'BIGINT', 'STRING', 'VOID' (JSON null),
     'DECIMAL(p,s)', ... or null when the field is absent."""
-    return F.schema_of_variant(F.variant_get(j, path))
+    return F.schema_of_variant(F.variant_get(j, path, "variant"))
 
 
 def instant_text_to_timestamp(s: Column) -> Column:

@@ -91,7 +91,8 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
     if block is None:
         w = (Window.partitionBy(*key).orderBy(*order_by)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.select("*", *[_running(k, c, w).alias(n) for n, (k, c) in cols.items()])
+        base = [c for c in df.columns if c not in cols]
+        return df.select(*base, *[_running(k, c, w).alias(n) for n, (k, c) in cols.items()])
 
     d = df.withColumn(_BLK, block)
     w_in = (Window.partitionBy(*key, _BLK).orderBy(*order_by)
@@ -104,7 +105,8 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
     prior = totals.select(*key, _BLK, *[_prior_over_blocks(k, F.col(f"_t_{n}"), w_prior).alias(f"_p_{n}")
                                         for n, (k, c) in cols.items()])
     joined = inner.join(prior, on=[*key, _BLK], how="left")
-    out = joined.select(*df.columns, *[_combine(k, F.col(f"_p_{n}"), F.col(f"_r_{n}")).alias(n)
+    base = [c for c in df.columns if c not in cols]
+    out = joined.select(*base, *[_combine(k, F.col(f"_p_{n}"), F.col(f"_r_{n}")).alias(n)
                                        for n, (k, c) in cols.items()])
     return out
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions import text, timeframes
 from keyedlog.operators import sketches, tables
+from keyedlog.session import scratch_path
+from keyedlog.sinks import stored, writers
 from keyedlog.sources import records as src
 
 #: Colours the line-based job allows.
@@ -156,6 +158,83 @@ def tap_metrics(lines: DataFrame, observation: Observation | None = None,
     return out, obs
 
 
+def merge_latest_votes(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of keyed votes into a stored latest-vote table.
+
+    The batch's latest row per key (by ``seq``) replaces the stored row when
+    it is newer, or deletes the key when its value is null; keys absent from
+    the batch keep their row.  The stored table is versioned (see
+    :mod:`keyedlog.sinks.stored`); a batch id already applied changes
+    nothing.  Returns the current table ``key, value, seq``.
+    """
+    if batch_id in stored.applied_batches(spark, store):
+        return stored.current(spark, store)
+    latest = tables.latest_by_key(batch, "key", ["seq"], values=["value"], keep_deletes=True) \
+        .select("key", "value", "seq")
+    old = stored.current(spark, store)
+    if old is None:
+        merged = latest.filter(F.col("value").isNotNull())
+    else:
+        o, b = old.alias("o"), latest.alias("b")
+        take_b = F.col("b.seq").isNotNull() & (F.col("o.seq").isNull() | (F.col("b.seq") > F.col("o.seq")))
+        merged = (o.join(b, F.col("o.key") == F.col("b.key"), "full_outer")
+                  .select(F.coalesce(F.col("o.key"), F.col("b.key")).alias("key"),
+                          F.when(take_b, F.col("b.value")).otherwise(F.col("o.value")).alias("value"),
+                          F.when(take_b, F.col("b.seq")).otherwise(F.col("o.seq")).alias("seq"))
+                  .filter(F.col("value").isNotNull()))
+    stored.commit(spark, store, merged, batch_id)
+    return stored.current(spark, store)
+
+
+# Reference SQL (DuckDB, tables as views) for the queries that need no case
+# mapping; used to test the plans above.
+
+COMMA_LINES_SQL = """
+SELECT seq, value FROM vote_lines WHERE contains(value, ',')
+"""
+
+SPLIT_VOTE_LINES_SQL = """
+SELECT seq,
+       CASE WHEN strpos(value, ',') > 0 THEN substr(value, 1, strpos(value, ',') - 1) END AS key,
+       CASE WHEN strpos(value, ',') > 0 THEN substr(value, strpos(value, ',') + 1) ELSE value END AS value
+FROM vote_lines
+"""
+
+LATEST_VOTE_PER_USER_SQL = """
+SELECT key, value, seq FROM (
+  SELECT key, value, seq, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+  FROM keyed_votes WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+COLOUR_COUNTS_WITH_DELETES_SQL = """
+WITH cur AS (
+  SELECT key, value FROM (
+    SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+    FROM keyed_votes WHERE key IS NOT NULL)
+  WHERE rn = 1 AND value IS NOT NULL),
+seen AS (SELECT DISTINCT value FROM keyed_votes WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT s.value, CAST(count(c.key) AS BIGINT) AS count
+FROM seen s LEFT JOIN cur c ON s.value = c.value
+GROUP BY s.value
+"""
+
+VOTE_TABLE_CHANGELOG_SQL = """
+SELECT key, seq, lag(value) OVER (PARTITION BY key ORDER BY seq) AS old_value, value AS new_value
+FROM keyed_votes WHERE key IS NOT NULL
+"""
+
+UNION_VOTE_SOURCES_SQL = """
+SELECT 'vote_lines' AS source, seq,
+       CASE WHEN strpos(value, ',') > 0 THEN substr(value, 1, strpos(value, ',') - 1) END AS key,
+       CASE WHEN strpos(value, ',') > 0 THEN substr(value, strpos(value, ',') + 1) ELSE value END AS value,
+       ts
+FROM vote_lines
+UNION ALL
+SELECT 'keyed_votes' AS source, seq, key, value, ts FROM keyed_votes
+"""
+
+
 # Entry points over a folder of stored topics -------------------------------------------
 
 def _lines(spark, folder):
@@ -237,6 +316,16 @@ def approx_distinct_voters_daily_job(spark: SparkSession, folder: str) -> DataFr
     return daily_voters(_lines(spark, folder), _keyed(spark, folder))
 
 
+def stage_votes(kept: DataFrame, location: str) -> DataFrame:
+    """Write the re-keyed votes ``seq, user, colour`` to ``location`` and read
+    them back as the input of the table step."""
+    return writers.stage(kept.select("seq", "user", "colour"), location)
+
+
+def stage_user_votes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_votes(line_votes(_lines(spark, folder)), scratch_path(spark, "user-votes"))
+
+
 def tap_vote_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = tap_metrics(_lines(spark, folder))
     return out.select("seq", "value")

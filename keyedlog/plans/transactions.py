@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions import codecs, payloads, timeframes
 from keyedlog.operators import records as rec
 from keyedlog.operators import scans, windows
+from keyedlog.sinks import files, stored
 from keyedlog.sources import records as src
 
 #: Cut time used by the as-of and upsert examples.
@@ -41,23 +42,34 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         .drop("_j"))
 
 
-def valid_sends(log: DataFrame) -> DataFrame:
-    """Valid transactions, one per producer send at its first position.
+def first_sends(log: DataFrame) -> DataFrame:
+    """Every producer send once, as its first appearance (least partition,
+    offset) says, with a validity flag ``_ok``.
 
-    Columns: ``name`` (the account key), ``partition``, ``offset``,
-    ``amount``, ``time``, ``timestamp``.  Null keys, null values and bad
-    payloads are left out.
+    Columns: ``producer_id``, ``producer_seq``, ``partition``, ``offset``,
+    ``_ok``, ``name`` (the account key), ``amount``, ``time``,
+    ``timestamp``.  A send is judged by its first appearance, so this
+    de-duplicates before anything is dropped; payloads are decoded first so
+    only typed columns cross the shuffle.
     """
     d = decode_transactions(log)
     ok = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
     d = d.select("producer_id", "producer_seq", "partition", "offset", "timestamp",
                  F.col("key_text").alias("name"), "amount", "time", ok.alias("_ok"))
-    # A send is judged by its first appearance, so de-duplicate before
-    # dropping invalid records; only typed columns cross the shuffle.
     firsts = (d.groupBy("producer_id", "producer_seq")
               .agg(F.min(F.struct("partition", "offset", "_ok", "name", "amount", "time",
                                   "timestamp")).alias("_r")))
-    return firsts.select("_r.*").filter(F.col("_ok")).drop("_ok")
+    return firsts.select("producer_id", "producer_seq", "_r.*")
+
+
+def valid_sends(log: DataFrame) -> DataFrame:
+    """Valid transactions, one per producer send at its first position.
+
+    Columns: ``partition``, ``offset``, ``name``, ``amount``, ``time``,
+    ``timestamp``.  Null keys, null values and bad payloads are left out.
+    """
+    return (first_sends(log).filter(F.col("_ok"))
+            .drop("_ok", "producer_id", "producer_seq"))
 
 
 def balances(sends: DataFrame) -> DataFrame:
@@ -186,6 +198,102 @@ def key_partitions(log: DataFrame) -> DataFrame:
                     "first_partition")
 
 
+def merge_balances(spark: SparkSession, store: str, batch_log: DataFrame, batch_id: str) -> DataFrame:
+    """Merge a batch of transaction records into a stored balance table.
+
+    ``store`` holds two things: ``balances/`` (versioned, see
+    :mod:`keyedlog.sinks.stored`) and ``sends/<batch id>/``, the producer
+    sends first seen in each batch.  A send already seen in an earlier batch
+    is not counted again; counts and amounts are added, the latest time
+    advances, new accounts are inserted.  A batch id already applied changes
+    nothing.  Returns the current stored table.
+    """
+    bal_path, sends_path = f"{store}/balances", f"{store}/sends"
+    if batch_id in stored.applied_batches(spark, bal_path):
+        return stored.current(spark, bal_path)
+    firsts = first_sends(batch_log)
+    earlier = [f"{sends_path}/{b}" for b in files.list_dirs(spark, sends_path)
+               if b != batch_id and files.committed(spark, f"{sends_path}/{b}")]
+    if earlier:
+        seen = spark.read.parquet(*earlier).select("producer_id", "producer_seq")
+        firsts = firsts.join(seen, ["producer_id", "producer_seq"], "left_anti")
+    # the batch's new sends are stored first (repeatable), then aggregated
+    firsts.write.mode("overwrite").parquet(f"{sends_path}/{batch_id}")
+    new_sends = spark.read.parquet(f"{sends_path}/{batch_id}")
+    add = balances(new_sends.filter(F.col("_ok")))
+    old = stored.current(spark, bal_path)
+    if old is None:
+        merged = add
+    else:
+        o, a = old.alias("o"), add.alias("a")
+        merged = o.join(a, F.col("o.name") == F.col("a.name"), "full_outer").select(
+            F.coalesce(F.col("o.name"), F.col("a.name")).alias("name"),
+            (F.coalesce(F.col("o.count"), F.lit(0)) + F.coalesce(F.col("a.count"), F.lit(0)))
+            .cast("long").alias("count"),
+            (F.coalesce(F.col("o.balance"), F.lit(0)) + F.coalesce(F.col("a.balance"), F.lit(0)))
+            .cast("long").alias("balance"),
+            F.greatest(F.col("o.time"), F.col("a.time")).alias("time"))
+    stored.commit(spark, bal_path, merged, batch_id)
+    return stored.current(spark, bal_path)
+
+
+# Reference SQL (DuckDB, tables as views) for the queries that need no JSON
+# checks; used to test the plans above.
+
+COUNT_RECORDS_BY_KEY_SQL = """
+SELECT decode(key) AS key, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value IS NOT NULL AS has_value FROM txn_log)
+WHERE key IS NOT NULL AND has_value
+GROUP BY key
+"""
+
+KEY_PARTITION_CHECK_SQL = """
+SELECT topic, decode(key) AS key, CAST(count(DISTINCT "partition") AS BIGINT) AS partitions,
+       CAST(count(*) AS BIGINT) AS records, min("partition") AS first_partition
+FROM (SELECT DISTINCT topic, "partition", "offset", key FROM txn_log)
+WHERE key IS NOT NULL
+GROUP BY topic, key
+"""
+
+DROP_TRANSACTION_REDELIVERIES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", timestamp_type, key, value, producer_id, producer_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
+                                   ORDER BY "partition", "offset") AS rn FROM txn_log)
+WHERE rn = 1
+"""
+
+REPLAY_FROM_OFFSETS_SQL = """
+WITH s AS (SELECT "partition", (min("offset") + max("offset")) // 2 AS start
+           FROM txn_log GROUP BY "partition")
+SELECT t.topic, t."partition", t."offset", t."timestamp", t.timestamp_type, t.key, t.value,
+       t.producer_id, t.producer_seq
+FROM txn_log t JOIN s ON t."partition" = s."partition"
+WHERE t."offset" >= s.start
+"""
+
+REPLAY_FROM_TIME_SQL = """
+WITH s AS (SELECT topic, "partition", min("offset") AS start FROM txn_log
+           WHERE "timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY topic, "partition")
+SELECT t.topic, t."partition", t."offset", t."timestamp", t.timestamp_type, t.key, t.value,
+       t.producer_id, t.producer_seq
+FROM txn_log t JOIN s ON t.topic = s.topic AND t."partition" = s."partition"
+WHERE t."offset" >= s.start
+"""
+
+COMPACT_TRANSACTION_LOG_SQL = """
+SELECT topic, "partition", "offset", "timestamp", timestamp_type, key, value, producer_id, producer_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "partition" DESC, "offset" DESC) AS rn
+      FROM txn_log WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+READ_TRANSACTION_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestamp_type AS "timestampType",
+       producer_id, producer_seq
+FROM txn_log
+"""
+
+
 # Entry points over a folder of stored topics -------------------------------------------
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def transaction_fields(j: Column) -> dict[str, Column]:
     name_type = variant_type(j, "$.name")
     time_text = F.variant_get(j, "$.time", "string")
     time_ts = instant_text_to_timestamp(time_text)
-    amount_ok = amount_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    amount_ok = F.coalesce(amount_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
     time_present = time_type.isNotNull() & (time_type != F.lit("VOID"))
     time_ok = ~time_present | ((time_type == F.lit("STRING")) & time_ts.isNotNull())
     reason = (F.when(j.isNull(), F.lit(MALFORMED))

@@ -42,12 +42,16 @@ def _col(c: str | Column) -> Column:
 
 def parse_json_object(value: str | Column) -> Column:
     """Binary or text payload to a VARIANT, or null when it is not valid
-    UTF-8 JSON text of an object."""
+    UTF-8 JSON text of an object.
+
+    The text is parsed once; a successful parse whose first non-blank
+    character is ``{`` is an object, so no second pass over the value is
+    needed to check its type.
+    """
     v = _col(value)
     text = F.decode(v, "UTF-8")
-    j = F.try_parse_json(text)
-    is_obj = F.schema_of_variant(j).startswith("OBJECT")
-    return F.when(F.is_valid_utf8(v) & is_obj, j)
+    is_obj = F.is_valid_utf8(v) & text.rlike(r"^[ \t\r\n]*\{")
+    return F.when(is_obj, F.try_parse_json(text))
 
 
 def variant_type(j: Column, path: str) -> Column:

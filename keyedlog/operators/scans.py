@@ -40,10 +40,6 @@ def _running(kind: str, c: Column, w) -> Column:
     raise ValueError(kind)
 
 
-def _total(kind: str, c: Column) -> Column:
-    return {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}[kind](c)
-
-
 def _combine(kind: str, prior: Column, cur: Column) -> Column:
     if kind in ("count", "sum"):
         return F.coalesce(prior, F.lit(0)) + cur
@@ -59,6 +55,17 @@ def _prior_over_blocks(kind: str, c: Column, w) -> Column:
     return _running(kind, c, w)
 
 
+def _with_block(df: DataFrame, key: list[str], block: Column) -> DataFrame:
+    # Keys and blocks are never null here; saying so up front keeps the two
+    # uses of the scanned rows identical (no filter is inferred for one side
+    # of the join only), so Spark shuffles the input once and reuses it.
+    d = df.withColumn(_BLK, block)
+    cond = F.col(_BLK).isNotNull()
+    for k in key:
+        cond = cond & F.col(k).isNotNull()
+    return d.filter(cond)
+
+
 def seq_block(c: str | Column, width: int) -> Column:
     """Block id for an integer order column: ``floor(c / width)``."""
     c = F.col(c) if isinstance(c, str) else c
@@ -94,12 +101,17 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
         base = [c for c in df.columns if c not in cols]
         return df.select(*base, *[_running(k, c, w).alias(n) for n, (k, c) in cols.items()])
 
-    d = df.withColumn(_BLK, block)
+    d = _with_block(df, key, block)
     w_in = (Window.partitionBy(*key, _BLK).orderBy(*order_by)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = d.select("*", *[_running(k, c, w_in).alias(f"_r_{n}") for n, (k, c) in cols.items()])
 
-    totals = d.groupBy(*key, _BLK).agg(*[_total(k, c).alias(f"_t_{n}") for n, (k, c) in cols.items()])
+    # Block totals are the running values at each block's last record, taken
+    # from the scanned rows themselves: the input is computed (and shuffled)
+    # once, and the totals need no further exchange on (key, block).
+    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order_by])
+    totals = inner.groupBy(*key, _BLK).agg(
+        *[F.max_by(F.col(f"_r_{n}"), order_struct).alias(f"_t_{n}") for n in cols])
     w_prior = (Window.partitionBy(*key).orderBy(_BLK)
                .rowsBetween(Window.unboundedPreceding, -1))
     prior = totals.select(*key, _BLK, *[_prior_over_blocks(k, F.col(f"_t_{n}"), w_prior).alias(f"_p_{n}")
@@ -107,7 +119,7 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
     joined = inner.join(prior, on=[*key, _BLK], how="left")
     base = [c for c in df.columns if c not in cols]
     out = joined.select(*base, *[_combine(k, F.col(f"_p_{n}"), F.col(f"_r_{n}")).alias(n)
-                                       for n, (k, c) in cols.items()])
+                                 for n, (k, c) in cols.items()])
     return out
 
 
@@ -126,12 +138,13 @@ def previous_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str |
         w = Window.partitionBy(*key).orderBy(*order_by)
         return df.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
 
-    d = df.withColumn(_BLK, block)
+    d = _with_block(df, key, block)
     w_in = Window.partitionBy(*key, _BLK).orderBy(*order_by)
     inner = d.select("*", F.row_number().over(w_in).alias("_rn"),
                      *[F.lag(v).over(w_in).alias(f"_l_{v}") for v in values])
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order_by])
-    last = d.groupBy(*key, _BLK).agg(
+    # the last record of each block, from the same shuffled rows as the lag
+    last = inner.groupBy(*key, _BLK).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), order_struct).alias("_last"))
     w_blk = Window.partitionBy(*key).orderBy(_BLK)
     prev_last = last.select(*key, _BLK, F.lag("_last").over(w_blk).alias("_pl"))

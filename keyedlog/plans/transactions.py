@@ -97,11 +97,16 @@ def balance_updates(sends: DataFrame, offset_block: int | None = None) -> DataFr
 
 
 def quarantine(log: DataFrame) -> DataFrame:
-    """Records whose non-null payload cannot be decoded, with the reason."""
-    d = decode_transactions(rec.distinct_positions(log).filter(F.col("value").isNotNull()))
-    return d.filter(F.col("reason").isNotNull()).select(
+    """Records whose non-null payload cannot be decoded, with the reason.
+
+    Copies of a position are identical, so records are decoded and filtered
+    first and only the quarantined ones are de-duplicated.
+    """
+    d = decode_transactions(log.filter(F.col("value").isNotNull()))
+    bad = d.filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", F.col("key_text").alias("key"),
         codecs.utf8_decode("value").alias("value"), "reason")
+    return rec.distinct_positions(bad)
 
 
 def decoded_records(log: DataFrame) -> DataFrame:
@@ -113,9 +118,9 @@ def decoded_records(log: DataFrame) -> DataFrame:
 
 def decoded_payloads(log: DataFrame) -> DataFrame:
     """Typed payload fields for null or valid values, one row per position."""
-    d = decode_transactions(rec.distinct_positions(log))
-    return d.filter(F.col("reason").isNull()).select(
-        "partition", "offset", F.col("key_text").alias("key"), "name", "amount", "time")
+    d = decode_transactions(log).filter(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", F.col("key_text").alias("key"), "name", "amount", "time")
+    return rec.distinct_positions(d).drop("topic")
 
 
 def records_per_key(log: DataFrame) -> DataFrame:
@@ -127,28 +132,30 @@ def records_per_key(log: DataFrame) -> DataFrame:
 
 def restamp_event_time(log: DataFrame) -> DataFrame:
     """Re-stamp records with the payload's time where it is valid."""
-    d = decode_transactions(rec.distinct_positions(log))
+    d = decode_transactions(log)
     use = F.col("reason").isNull() & F.col("time").isNotNull()
-    return d.select("partition", "offset",
-                    F.when(use, F.col("time")).otherwise(F.col("timestamp")).alias("timestamp"),
-                    F.lit(0).alias("timestamp_type"), use.alias("restamped"))
+    out = d.select("topic", "partition", "offset",
+                   F.when(use, F.col("time")).otherwise(F.col("timestamp")).alias("timestamp"),
+                   F.lit(0).alias("timestamp_type"), use.alias("restamped"))
+    return rec.distinct_positions(out).drop("topic")
 
 
 def stamp_append_time(log: DataFrame) -> DataFrame:
     """Stamp records with the job's clock as log-append time."""
-    d = rec.assign_timestamp(rec.distinct_positions(log), mode="append")
-    return d.select("partition", "offset", "timestamp", "timestamp_type")
+    d = rec.distinct_positions(log.select("topic", "partition", "offset", "timestamp", "timestamp_type"))
+    return rec.assign_timestamp(d, mode="append").select("partition", "offset", "timestamp", "timestamp_type")
 
 
 def late_records(log: DataFrame, allowed_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Valid records whose event time lags the record time by more than the
     allowed delay."""
-    d = decode_transactions(rec.distinct_positions(log))
+    d = decode_transactions(log)
     lag = timeframes.micros_between("timestamp", "time")
-    return (d.filter(F.col("reason").isNull() & F.col("time").isNotNull())
-            .select("partition", "offset", F.col("key_text").alias("key"),
+    late = (d.filter(F.col("reason").isNull() & F.col("time").isNotNull())
+            .select("topic", "partition", "offset", F.col("key_text").alias("key"),
                     F.col("time").alias("event_time"), "timestamp", lag.alias("lag_us"))
             .filter(F.col("lag_us") > F.lit(allowed_seconds * timeframes.MICROS_PER_SECOND)))
+    return rec.distinct_positions(late).drop("topic")
 
 
 def tumbling_windows(sends: DataFrame, size: str = "10 minutes", slide: str | None = None) -> DataFrame:
@@ -305,7 +312,10 @@ def account_balances_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_balance_updates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return balance_updates(valid_sends(_log(spark, folder)))
+    log = _log(spark, folder)
+    # block width from the raw offsets: one column, no decoding
+    width = scans.block_width(log.select("offset"), "offset")
+    return balance_updates(valid_sends(log), offset_block=width)
 
 
 def transaction_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,17 +104,47 @@ SCHEMAS = {
 }
 
 
+#: Columns to hash on when a small stored table is spread over more tasks.
+SPREAD_KEYS = {
+    "txn_log": ("partition", "offset"),
+    "text_lines": ("value",),
+    "vote_lines": ("seq",),
+    "keyed_votes": ("seq",),
+    "pos_invoices": ("source_topic", "partition", "offset"),
+    "inbox_files": ("file_path",),
+}
+
+
+def spread(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+    """Hash-repartition ``df`` when its scan yields fewer partitions than the
+    cluster runs tasks at once.
+
+    Large inputs already scan into many partitions and pass through
+    unchanged; a small input stored as a few large row groups would
+    otherwise leave most cores idle during CPU-heavy steps such as JSON
+    decoding.  Hashing on identifying columns needs no sort (unlike
+    round-robin) and is deterministic, so retried tasks see the same rows.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(k) for k in keys])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
                streaming: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               parallel: bool = True) -> DataFrame:
     """Read a stored topic ``<folder>/<name>.parquet`` with its explicit schema.
 
     With ``streaming=True`` the same location is read as a file stream, which
-    starts at the earliest file and resumes from a checkpoint.
+    starts at the earliest file and resumes from a checkpoint.  With
+    ``parallel`` a batch read narrower than the cluster is spread (see
+    :func:`spread`).
     """
     schema = SCHEMAS.get(name)
     path = table_path(folder, name)
@@ -126,7 +156,10 @@ def read_table(spark: SparkSession, folder: str, name: str,
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if parallel and name in SPREAD_KEYS:
+        df = spread(df, SPREAD_KEYS[name])
+    return df
 
 
 def read_records(spark: SparkSession, source: str | Mapping[str, str],

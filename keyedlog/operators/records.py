@@ -53,7 +53,8 @@ def encode_records(df: DataFrame, key: Column | str | None, value: Column | str,
     A ``None`` key gives null keys.  ``keep`` columns are carried along.
     """
     if value_format == "json":
-        opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
+        opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+                "ignoreNullFields": "true"}
         opts.update(json_options or {})
         v = F.col(value) if isinstance(value, str) else value
         value_col = codecs.utf8_encode(F.to_json(v, opts))

@@ -96,17 +96,28 @@ def balance_updates(sends: DataFrame, offset_block: int | None = None) -> DataFr
                       F.col("balance").cast("long").alias("balance"), "time")
 
 
+def _decoded_positions(log: DataFrame, *cols) -> DataFrame:
+    """Decode every record, then keep one row per log position.
+
+    Filters on decoded fields must come *after* this: the de-duplicating
+    aggregate stops Catalyst from pushing such a filter below the decoding
+    projection, where it would inline (and repeat) the JSON parse.  Only the
+    named typed columns cross the shuffle.
+    """
+    d = decode_transactions(log).select("topic", "partition", "offset", *cols)
+    return rec.distinct_positions(d)
+
+
 def quarantine(log: DataFrame) -> DataFrame:
     """Records whose non-null payload cannot be decoded, with the reason.
 
-    Copies of a position are identical, so records are decoded and filtered
-    first and only the quarantined ones are de-duplicated.
+    The raw text is carried through the shuffle for quarantined records only.
     """
-    d = decode_transactions(log.filter(F.col("value").isNotNull()))
-    bad = d.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("key_text").alias("key"),
-        codecs.utf8_decode("value").alias("value"), "reason")
-    return rec.distinct_positions(bad)
+    d = _decoded_positions(
+        log, F.col("key_text").alias("key"),
+        F.when(F.col("reason").isNotNull(), codecs.utf8_decode("value")).alias("value"), "reason")
+    return d.filter(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "key", "value", "reason")
 
 
 def decoded_records(log: DataFrame) -> DataFrame:
@@ -118,9 +129,9 @@ def decoded_records(log: DataFrame) -> DataFrame:
 
 def decoded_payloads(log: DataFrame) -> DataFrame:
     """Typed payload fields for null or valid values, one row per position."""
-    d = decode_transactions(log).filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", F.col("key_text").alias("key"), "name", "amount", "time")
-    return rec.distinct_positions(d).drop("topic")
+    d = _decoded_positions(log, F.col("key_text").alias("key"), "name", "amount", "time", "reason")
+    return d.filter(F.col("reason").isNull()).select(
+        "partition", "offset", "key", "name", "amount", "time")
 
 
 def records_per_key(log: DataFrame) -> DataFrame:
@@ -132,12 +143,10 @@ def records_per_key(log: DataFrame) -> DataFrame:
 
 def restamp_event_time(log: DataFrame) -> DataFrame:
     """Re-stamp records with the payload's time where it is valid."""
-    d = decode_transactions(log)
     use = F.col("reason").isNull() & F.col("time").isNotNull()
-    out = d.select("topic", "partition", "offset",
-                   F.when(use, F.col("time")).otherwise(F.col("timestamp")).alias("timestamp"),
-                   F.lit(0).alias("timestamp_type"), use.alias("restamped"))
-    return rec.distinct_positions(out).drop("topic")
+    d = _decoded_positions(log, F.when(use, F.col("time")).otherwise(F.col("timestamp")).alias("timestamp"),
+                           use.alias("restamped"))
+    return d.select("partition", "offset", "timestamp", F.lit(0).alias("timestamp_type"), "restamped")
 
 
 def stamp_append_time(log: DataFrame) -> DataFrame:
@@ -149,13 +158,12 @@ def stamp_append_time(log: DataFrame) -> DataFrame:
 def late_records(log: DataFrame, allowed_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Valid records whose event time lags the record time by more than the
     allowed delay."""
-    d = decode_transactions(log)
     lag = timeframes.micros_between("timestamp", "time")
-    late = (d.filter(F.col("reason").isNull() & F.col("time").isNotNull())
-            .select("topic", "partition", "offset", F.col("key_text").alias("key"),
-                    F.col("time").alias("event_time"), "timestamp", lag.alias("lag_us"))
-            .filter(F.col("lag_us") > F.lit(allowed_seconds * timeframes.MICROS_PER_SECOND)))
-    return rec.distinct_positions(late).drop("topic")
+    d = _decoded_positions(log, F.col("key_text").alias("key"), F.col("time").alias("event_time"),
+                           "timestamp", F.col("reason").isNull().alias("_valid"), lag.alias("lag_us"))
+    return (d.filter(F.col("_valid") & F.col("event_time").isNotNull()
+                     & (F.col("lag_us") > F.lit(allowed_seconds * timeframes.MICROS_PER_SECOND)))
+            .select("partition", "offset", "key", "event_time", "timestamp", "lag_us"))
 
 
 def tumbling_windows(sends: DataFrame, size: str = "10 minutes", slide: str | None = None) -> DataFrame:

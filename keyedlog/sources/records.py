@@ -125,8 +125,13 @@ def spread(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     decoding.  Hashing on identifying columns needs no sort (unlike
     round-robin) and is deterministic, so retried tasks see the same rows.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (e.g. Spark Connect) keep the scan as is
+        return df
+    if scanned >= target:
         return df
     return df.repartition(target, *[F.col(k) for k in keys])
 

@@ -37,6 +37,7 @@ JOBS = {
     "colour_counts_with_deletes": colours.colour_counts_with_deletes_job,
     "vote_table_changelog": colours.vote_table_changelog_job,
     "colour_counts_as_of": colours.colour_counts_as_of_job,
+    "favourite_colour_lines_as_of": colours.favourite_colour_lines_as_of_job,
     "vote_hourly_trend": colours.vote_hourly_trend_job,
     "union_vote_sources": colours.union_vote_sources_job,
     "approx_distinct_voters_daily": colours.approx_distinct_voters_daily_job,
@@ -44,6 +45,7 @@ JOBS = {
     "account_balances": transactions.account_balances_job,
     "account_balance_updates": transactions.account_balance_updates_job,
     "transaction_quarantine": transactions.transaction_quarantine_job,
+    "quarantine_by_reason_hourly": transactions.quarantine_by_reason_hourly_job,
     "decode_transaction_records": transactions.decode_transaction_records_job,
     "decode_transactions_json": transactions.decode_transactions_json_job,
     "count_records_by_key": transactions.count_records_by_key_job,
@@ -68,6 +70,7 @@ JOBS = {
     "loyalty_rewards": invoices.loyalty_rewards_job,
     "reward_point_totals": invoices.reward_point_totals_job,
     "store_hourly_sales": invoices.store_hourly_sales_job,
+    "item_sales_by_store": invoices.item_sales_by_store_job,
     "partition_invoices_by_customer": invoices.partition_invoices_by_customer_job,
     "end_offsets": logs.end_offsets_job,
     "partition_skew": logs.partition_skew_job,

@@ -304,6 +304,14 @@ def colour_counts_as_of_job(spark: SparkSession, folder: str,
     return colour_counts(keyed_votes(votes))
 
 
+def favourite_colour_lines_as_of_job(spark: SparkSession, folder: str,
+                                     cut: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """Line-based colour counts over the vote lines with ``ts`` at or before
+    the cut time."""
+    lines = _lines(spark, folder).filter(F.col("ts") <= F.lit(cut).cast("timestamp"))
+    return colour_counts(line_votes(lines))
+
+
 def vote_hourly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_trend(keyed_votes(_keyed(spark, folder)))
 

@@ -122,6 +122,17 @@ def hourly_sales(invoices: DataFrame) -> DataFrame:
                  F.sum("total_amount").cast("decimal(28,2)").alias("total")))
 
 
+def item_sales(invoices: DataFrame) -> DataFrame:
+    """Line-item sales per store and item code, each invoice counted once:
+    ``store_id, item_code, invoices, quantity, value`` (exact decimal)."""
+    firsts = first_invoices(invoices.select("invoice_number", "store_id", "line_items", *LOG_ORDER))
+    items = firsts.select("invoice_number", "store_id", F.explode("line_items").alias("li"))
+    return (items.groupBy("store_id", F.col("li.item_code").alias("item_code"))
+            .agg(F.countDistinct("invoice_number").alias("invoices"),
+                 F.sum("li.item_qty").cast("long").alias("quantity"),
+                 F.sum("li.total_value").cast("decimal(28,2)").alias("value")))
+
+
 def assign_customer_partitions(invoices: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     """Give each distinct position a ``target_partition`` from its customer."""
     d = rec.distinct_positions(invoices, POSITION)
@@ -228,6 +239,10 @@ def store_hourly_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_sales(_inv(spark, folder))
 
 
+def item_sales_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    return item_sales(_inv(spark, folder))
+
+
 def partition_invoices_by_customer_job(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
     return assign_customer_partitions(_inv(spark, folder), n).select(
         *POSITION, "customer_id", "target_partition")

@@ -120,6 +120,15 @@ def quarantine(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "key", "value", "reason")
 
 
+def quarantine_by_hour(log: DataFrame) -> DataFrame:
+    """Quarantined records per hour of record time and reason:
+    ``hour_start, reason, records``, to watch producer health."""
+    q = _decoded_positions(log.filter(F.col("value").isNotNull()), "timestamp", "reason")
+    return (q.filter(F.col("reason").isNotNull())
+            .groupBy(timeframes.floor_time("timestamp", 3600).alias("hour_start"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def decoded_records(log: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, one row per position."""
     return rec.distinct_positions(log).select(
@@ -330,6 +339,10 @@ def transaction_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(_log(spark, folder))
 
 
+def quarantine_by_reason_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_by_hour(_log(spark, folder))
+
+
 def decode_transaction_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return decoded_records(_log(spark, folder))
 

@@ -45,9 +45,11 @@ def word_count(folder):
 
 # colour votes ---------------------------------------------------------------------------
 
-def line_votes(folder, allowed=("green", "blue", "red")):
+def line_votes(folder, allowed=("green", "blue", "red"), cut=None):
     out = []
     for r in sorted(rows(folder, "vote_lines"), key=lambda r: r["seq"]):
+        if cut is not None and r["ts"] > cut:
+            continue
         v = r["value"]
         if v is None or "," not in v:
             continue

@@ -268,3 +268,35 @@ def test_schema_drift_counts(spark, folder):
         if r["value"] is not None and brute.parse_txn(r["value"])[0] == "malformed":
             malformed += 1
     assert got.get(("*", "malformed"), 0) == malformed
+
+
+def test_line_colour_counts_as_of(spark, folder):
+    cut = dt.datetime(2026, 3, 16, tzinfo=UTC)
+    got = {r.colour: r["count"] for r in colours.favourite_colour_lines_as_of_job(spark, folder).collect()}
+    assert got == brute.colour_counts(brute.line_votes(folder, cut=cut))
+
+
+def test_quarantine_by_hour(spark, folder):
+    exp = collections.Counter()
+    for r in brute.distinct_positions(brute.rows(folder, "txn_log")):
+        if r["value"] is not None:
+            reason = brute.parse_txn(r["value"])[0]
+            if reason:
+                hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+                exp[(hour, reason)] += 1
+    got = {(r.hour_start, r.reason): r.records
+           for r in transactions.quarantine_by_reason_hourly_job(spark, folder).collect()}
+    assert got == dict(exp)
+
+
+def test_item_sales(spark, folder):
+    exp = {}
+    for r in brute.first_invoices(folder):
+        for li in r["line_items"]:
+            k = (r["store_id"], li["item_code"])
+            inv, qty, val = exp.get(k, (set(), 0, decimal.Decimal(0)))
+            inv.add(r["invoice_number"])
+            exp[k] = (inv, qty + li["item_qty"], val + li["total_value"])
+    got = {(r.store_id, r.item_code): (r.invoices, r.quantity, r.value)
+           for r in invoices.item_sales_by_store_job(spark, folder).collect()}
+    assert got == {k: (len(v[0]), v[1], v[2]) for k, v in exp.items()}

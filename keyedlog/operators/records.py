@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +75,7 @@ def decode_json(df: DataFrame, schema: T.StructType | str, value: str = "value",
     """
     text = F.col(value).cast("string") if dict(df.dtypes)[value] == "binary" else F.col(value)
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = T.StructType.fromDDL(schema)
     if on_error == "fail":
         parsed = F.from_json(text, schema, {"mode": "FAILFAST"})
         return df.withColumn("_parsed", parsed).select("*", "_parsed.*").drop("_parsed")
@@ -174,6 +174,5 @@ def route(df: DataFrame, rules: Sequence[tuple[Column, str]], default: str,
 def tap(df: DataFrame, name: str, *metrics: Column):
     """Observe a stream without changing it: named metrics computed as a side
     output of whatever action runs the result (``observe``)."""
-    from pyspark.sql import Observation
     obs = Observation(name)
     return df.observe(obs, *metrics), obs

@@ -72,13 +72,31 @@ def seq_block(c: str | Column, width: int) -> Column:
     return F.floor(c / F.lit(max(1, int(width)))).cast("long")
 
 
-def block_width(df: DataFrame, c: str, target_blocks: int = 1024) -> int:
-    """A width that cuts the range of integer column ``c`` into about
-    ``target_blocks`` blocks (one small aggregate)."""
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
-    if row is None or row["lo"] is None:
+#: Target number of records per block of a blocked scan.
+ROWS_PER_BLOCK = 500_000
+
+
+def block_width(df: DataFrame, c: str | Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """A width for integer order column ``c`` such that a block holds about
+    ``rows_per_block`` records (one small aggregate: min, max, count).
+
+    With values spread evenly, a block of this width holds at most that many
+    records of any single key, however hot the key is, and the number of
+    blocks grows with the data.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
+    if row is None or row["lo"] is None or not row["n"]:
         return 1
-    return max(1, (int(row["hi"]) - int(row["lo"]) + 1) // max(1, target_blocks) + 1)
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return max(1, span * rows_per_block // int(row["n"]))
+
+
+def time_block_seconds(df: DataFrame, ts: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Block length in whole seconds for a timestamp-ordered scan, sized like
+    :func:`block_width`."""
+    micros = block_width(df, F.unix_micros(F.col(ts)), rows_per_block)
+    return max(1, micros // 1_000_000)
 
 
 def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str | Column],

@@ -8,7 +8,8 @@ Sessions in batch are computed with ordered scans rather than
 ``session_window``: Spark's session merge sorts each key's rows in one task,
 which does not survive a key holding a large share of the log.  Here a gap
 flag comes from the previous time of the key and the session start is a
-running maximum of flagged times, both blocked by hour (see
+running maximum of flagged times, both blocked by time ranges sized to the
+data (see
 :mod:`keyedlog.operators.scans`).  Streams use ``session_window`` with a
 watermark, where state is bounded by the watermark instead.
 """
@@ -43,7 +44,7 @@ def window_aggregate(df: DataFrame, key: Sequence[str], ts: str, size: str,
 
 def session_aggregate(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: int,
                       aggs: Sequence[Column], tiebreak: Sequence[str] = (),
-                      watermark: str | None = None, block_seconds: int = 3600) -> DataFrame:
+                      watermark: str | None = None, block_seconds: int | None = None) -> DataFrame:
     """Aggregate per key and session of activity.
 
     Two consecutive times of a key at most ``gap_seconds`` apart are in the
@@ -60,6 +61,8 @@ def session_aggregate(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
                         F.col("_s.end").alias("session_end"), *rest)
 
     order = [ts, *tiebreak]
+    if block_seconds is None:
+        block_seconds = scans.time_block_seconds(df.select(ts), ts)
     block = timeframes.floor_time(ts, block_seconds)
     with_prev = scans.previous_values(df, key, order, [ts], prefix="_prev_", block=block)
     gap_us = gap_seconds * timeframes.MICROS_PER_SECOND

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.functions import text, timeframes
-from keyedlog.operators import sketches, tables
+from keyedlog.operators import scans, sketches, tables
 from keyedlog.session import scratch_path
 from keyedlog.sinks import stored, writers
 from keyedlog.sources import records as src
@@ -266,7 +266,8 @@ def favourite_colour_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def favourite_colour_lines_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
-    return colour_changelog(line_votes(_lines(spark, folder)))
+    lines = _lines(spark, folder)
+    return colour_changelog(line_votes(lines), block_width=scans.block_width(lines.select("seq"), "seq"))
 
 
 def allowed_colour_votes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +279,8 @@ def favourite_colour_keyed_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def favourite_colour_keyed_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
-    return colour_changelog(keyed_votes(_keyed(spark, folder)))
+    votes = _keyed(spark, folder)
+    return colour_changelog(keyed_votes(votes), block_width=scans.block_width(votes.select("seq"), "seq"))
 
 
 def latest_vote_per_user_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,9 +293,8 @@ def colour_counts_with_deletes_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def vote_table_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
-    from keyedlog.operators import scans
     votes = _keyed(spark, folder)
-    width = scans.block_width(votes, "seq")
+    width = scans.block_width(votes.select("seq"), "seq")
     out = tables.table_changelog(votes, "key", ["seq"], "value", block=scans.seq_block("seq", width))
     return out.select("key", "seq", "old_value", "new_value")
 

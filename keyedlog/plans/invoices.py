@@ -81,13 +81,16 @@ def reward_points(invoices: DataFrame, customer_type: str = "PRIME",
     return kept.withColumn("points", points)
 
 
-def loyalty_notifications(rewarded: DataFrame, block_seconds: int = 3600) -> DataFrame:
+def loyalty_notifications(rewarded: DataFrame, block_seconds: int | None = None) -> DataFrame:
     """One notification per rewarded invoice with the customer's running
     point total in log order.
 
-    The running sum is blocked by hour of record time, so a hot customer is
-    spread over many tasks (see :mod:`keyedlog.operators.scans`).
+    The running sum is blocked by ranges of record time sized to the data,
+    so a hot customer is spread over many tasks (see
+    :mod:`keyedlog.operators.scans`).
     """
+    if block_seconds is None:
+        block_seconds = scans.time_block_seconds(rewarded.select("timestamp"), "timestamp")
     out = scans.running_aggregate(
         rewarded, ["customer_id"], list(LOG_ORDER),
         {"total_points": ("sum", F.col("points"))},
@@ -228,7 +231,10 @@ def drop_invoice_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def loyalty_rewards_job(spark: SparkSession, folder: str) -> DataFrame:
-    return loyalty_notifications(reward_points(_inv(spark, folder)))
+    inv = _inv(spark, folder)
+    # block length from the raw record times: one column, no de-duplication
+    seconds = scans.time_block_seconds(inv.select("timestamp"), "timestamp")
+    return loyalty_notifications(reward_points(inv), block_seconds=seconds)
 
 
 def reward_point_totals_job(spark: SparkSession, folder: str) -> DataFrame:

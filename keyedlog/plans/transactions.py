@@ -182,12 +182,12 @@ def tumbling_windows(sends: DataFrame, size: str = "10 minutes", slide: str | No
         [F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("amount")], slide=slide)
 
 
-def sessions(sends: DataFrame, gap_seconds: int = 300) -> DataFrame:
+def sessions(sends: DataFrame, gap_seconds: int = 300, block_seconds: int | None = None) -> DataFrame:
     d = sends.filter(F.col("time").isNotNull())
     return windows.session_aggregate(
         d, ["name"], "time", gap_seconds,
         [F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("amount")],
-        tiebreak=["partition", "offset"])
+        tiebreak=["partition", "offset"], block_seconds=block_seconds)
 
 
 def encode_balances(bal: DataFrame) -> DataFrame:
@@ -383,7 +383,11 @@ def transaction_sliding_windows_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def account_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions(valid_sends(_log(spark, folder)))
+    log = _log(spark, folder)
+    # block length sized from record times, which track event times closely;
+    # it only balances the work, results do not depend on it
+    seconds = scans.time_block_seconds(log.select("timestamp"), "timestamp")
+    return sessions(valid_sends(log), block_seconds=seconds)
 
 
 def late_transactions_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -300,3 +300,21 @@ def test_item_sales(spark, folder):
     got = {(r.store_id, r.item_code): (r.invoices, r.quantity, r.value)
            for r in invoices.item_sales_by_store_job(spark, folder).collect()}
     assert got == {k: (len(v[0]), v[1], v[2]) for k, v in exp.items()}
+
+
+def test_blocked_scans_with_small_blocks(spark, folder):
+    """Many small blocks (hot keys split over many tasks) give the same rows."""
+    log = src.read_table(spark, folder, "txn_log")
+    rows = transactions.balance_updates(transactions.valid_sends(log), offset_block=97).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
+        last[r.name] = (r["count"], r.balance, aware(r.time))
+    assert last == brute.balances(brute.sends(folder))
+    kept = colours.line_votes(src.read_table(spark, folder, "vote_lines"))
+    log = [tuple(r) for r in colours.colour_changelog(kept, block_width=7).orderBy("seq", "step").collect()]
+    assert log == brute.colour_changelog(brute.line_votes(folder))
+    inv = src.read_table(spark, folder, "pos_invoices")
+    small = {r.invoice_number: r.total_points
+             for r in invoices.loyalty_notifications(invoices.reward_points(inv), block_seconds=600).collect()}
+    whole = {r.invoice_number: r.total_points for r in invoices.loyalty_rewards_job(spark, folder).collect()}
+    assert small == whole

@@ -76,9 +76,10 @@ def seq_block(c: str | Column, width: int) -> Column:
 ROWS_PER_BLOCK = 500_000
 
 
-def block_width(df: DataFrame, c: str | Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+def block_width(df: DataFrame, c: str | Column, rows_per_block: int = ROWS_PER_BLOCK) -> int | None:
     """A width for integer order column ``c`` such that a block holds about
-    ``rows_per_block`` records (one small aggregate: min, max, count).
+    ``rows_per_block`` records (one small aggregate: min, max, count), or
+    None when all records fit in one block and no blocking is needed.
 
     With values spread evenly, a block of this width holds at most that many
     records of any single key, however hot the key is, and the number of
@@ -86,17 +87,17 @@ def block_width(df: DataFrame, c: str | Column, rows_per_block: int = ROWS_PER_B
     """
     c = F.col(c) if isinstance(c, str) else c
     row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    if row is None or row["lo"] is None or not row["n"]:
-        return 1
+    if row is None or row["lo"] is None or int(row["n"]) <= rows_per_block:
+        return None
     span = int(row["hi"]) - int(row["lo"]) + 1
     return max(1, span * rows_per_block // int(row["n"]))
 
 
-def time_block_seconds(df: DataFrame, ts: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+def time_block_seconds(df: DataFrame, ts: str, rows_per_block: int = ROWS_PER_BLOCK) -> int | None:
     """Block length in whole seconds for a timestamp-ordered scan, sized like
-    :func:`block_width`."""
+    :func:`block_width` (None when one block holds everything)."""
     micros = block_width(df, F.unix_micros(F.col(ts)), rows_per_block)
-    return max(1, micros // 1_000_000)
+    return None if micros is None else max(1, micros // 1_000_000)
 
 
 def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str | Column],

@@ -111,11 +111,12 @@ def regroup_changelog(df: DataFrame, key: str, group: str, seq: str,
     The counts are a running sum of +1/-1 deltas per group ordered by
     ``(seq, step)``.  There are few groups and each is hot, so both the
     per-key lag and the per-group running sum are blocked by ranges of
-    ``seq`` of ``block_width`` (computed from the data when not given).
+    ``seq`` of ``block_width`` (computed from the data when not given; no
+    blocking when the input fits in one block).
     """
     d = df.filter(F.col(key).isNotNull()).select(key, group, seq)
     width = block_width or scans.block_width(d, seq)
-    blk = scans.seq_block(seq, width)
+    blk = scans.seq_block(seq, width) if width else None
     with_old = scans.previous_values(d, [key], [seq], [group], prefix="_old_", block=blk)
     old = F.col(f"_old_{group}")
     deltas = with_old.select(
@@ -127,6 +128,6 @@ def regroup_changelog(df: DataFrame, key: str, group: str, seq: str,
         )).alias("_e")).filter(F.col("_e").isNotNull()).select(seq, "_e.*")
     scanned = scans.running_aggregate(
         deltas, ["g"], [seq, "step"], {count_name: ("sum", F.col("d"))},
-        block=scans.seq_block(seq, width))
+        block=scans.seq_block(seq, width) if width else None)
     return scanned.select(F.col(seq), F.col("step").cast("int").alias("step"),
                           F.col("g").alias(group), F.col(count_name).cast("long").alias(count_name))

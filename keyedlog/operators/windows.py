@@ -63,7 +63,7 @@ def session_aggregate(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
     order = [ts, *tiebreak]
     if block_seconds is None:
         block_seconds = scans.time_block_seconds(df.select(ts), ts)
-    block = timeframes.floor_time(ts, block_seconds)
+    block = timeframes.floor_time(ts, block_seconds) if block_seconds else None
     with_prev = scans.previous_values(df, key, order, [ts], prefix="_prev_", block=block)
     gap_us = gap_seconds * timeframes.MICROS_PER_SECOND
     starts = with_prev.withColumn(
@@ -73,7 +73,7 @@ def session_aggregate(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
     sessions = scans.running_aggregate(
         starts.drop(f"_prev_{ts}"), key, order,
         {"session_start": ("max", F.col("_start_mark"))},
-        block=timeframes.floor_time(ts, block_seconds))
+        block=block)
     g = sessions.groupBy(*key, "session_start").agg(F.max(ts).alias("_last"), *aggs)
     rest = [c for c in g.columns if c not in (*key, "session_start", "_last")]
     return g.select(*key, "session_start",

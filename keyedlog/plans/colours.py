@@ -295,7 +295,8 @@ def colour_counts_with_deletes_job(spark: SparkSession, folder: str) -> DataFram
 def vote_table_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     votes = _keyed(spark, folder)
     width = scans.block_width(votes.select("seq"), "seq")
-    out = tables.table_changelog(votes, "key", ["seq"], "value", block=scans.seq_block("seq", width))
+    block = scans.seq_block("seq", width) if width else None
+    out = tables.table_changelog(votes, "key", ["seq"], "value", block=block)
     return out.select("key", "seq", "old_value", "new_value")
 
 

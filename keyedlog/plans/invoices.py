@@ -94,7 +94,7 @@ def loyalty_notifications(rewarded: DataFrame, block_seconds: int | None = None)
     out = scans.running_aggregate(
         rewarded, ["customer_id"], list(LOG_ORDER),
         {"total_points": ("sum", F.col("points"))},
-        block=timeframes.floor_time("timestamp", block_seconds))
+        block=timeframes.floor_time("timestamp", block_seconds) if block_seconds else None)
     return out.select("invoice_number", "customer_id", "points",
                       F.col("total_points").cast("decimal(38,4)").alias("total_points"))
 

@@ -87,7 +87,7 @@ def balance_updates(sends: DataFrame, offset_block: int | None = None) -> DataFr
     blocked by offset ranges so a hot account is spread over many tasks.
     """
     width = offset_block or scans.block_width(sends, "offset")
-    block = F.struct(F.col("partition"), scans.seq_block("offset", width))
+    block = F.struct(F.col("partition"), scans.seq_block("offset", width)) if width else None
     out = scans.running_aggregate(
         sends, ["name"], ["partition", "offset"],
         {"count": ("count", F.lit(1)), "balance": ("sum", F.col("amount")), "time": ("max", F.col("time"))},

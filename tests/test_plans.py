@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from keyedlog.plans import colours, invoices, transactions, words
+from keyedlog.sources import records as src
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "MapInArrow", "PythonUDF")
@@ -48,6 +49,15 @@ def test_changelog_windows_are_partitioned(spark, sf001):
     for df in (colours.favourite_colour_lines_changelog_job(spark, sf001),
                transactions.account_balance_updates_job(spark, sf001),
                invoices.loyalty_rewards_job(spark, sf001)):
+        assert "SinglePartition" not in plan(df)
+
+
+def test_large_inputs_are_scanned_in_blocks(spark, sf001):
+    log = src.read_table(spark, sf001, "txn_log")
+    inv = src.read_table(spark, sf001, "pos_invoices")
+    kept = colours.line_votes(src.read_table(spark, sf001, "vote_lines"))
+    for df in (colours.colour_changelog(kept, block_width=100),
+               transactions.balance_updates(transactions.valid_sends(log), offset_block=1000),
+               invoices.loyalty_notifications(invoices.reward_points(inv), block_seconds=3600)):
         p = plan(df)
-        assert "SinglePartition" not in p
-        assert "_blk" in p
+        assert "_blk" in p and "SinglePartition" not in p

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedlog.functions import codecs
+from keyedlog.functions import codecs, text
 
 _DECODERS = {
     "string": codecs.utf8_decode,
@@ -85,6 +85,14 @@ def decode_json(df: DataFrame, schema: T.StructType | str, value: str = "value",
     return df.withColumn("_parsed", parsed).select("*", "_parsed.*").drop("_parsed")
 
 
+def parse_keyed_lines(df: DataFrame, col: str = "value", sep: str = ",", key: str = "key") -> DataFrame:
+    """Split text records into key and value at the first ``sep``, as a
+    console producer with key parsing does; a value without ``sep`` keeps a
+    null key and stays whole."""
+    k, v = text.split_first(F.col(col), sep)
+    return df.withColumn(key, k).withColumn(col, v)
+
+
 def first_per_id(df: DataFrame, id_cols: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per id: the row with the least ``order_by``; all columns kept.
 

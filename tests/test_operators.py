@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.operators import audit, records as rec, scans, tables
+from keyedlog.operators import audit, scans, state, tables
+from keyedlog.operators import records as rec
 from keyedlog.sources import records as src
 
 UTC = dt.timezone.utc
@@ -97,3 +100,58 @@ def test_double_codec_through_records(spark):
     enc = rec.encode_records(df, None, "x", value_format="double", keep=("x",))
     back = rec.decode_records(enc.select("key", "value", "x"), key_type="bytes", value_type="double")
     assert all(r.value == r.x for r in back.collect())
+
+
+def running_total():
+    """A user fold: running sum of v per key, skipping already applied seqs.
+
+    Built inside a function so it is shipped to Python workers by value.
+    """
+    def fold(state_, rows):
+        total, last = state_ if state_ is not None else (0, None)
+        out = []
+        for seq, v in zip(rows["seq"], rows["v"]):
+            if last is not None and seq <= last:
+                continue
+            total += int(v)
+            last = int(seq)
+            out.append((rows["k"][0], int(seq), total))
+        return (total, last), pd.DataFrame(out, columns=["k", "seq", "total"])
+    return fold
+
+
+def test_stateful_map_batch_equals_scan(spark):
+    rows = [("hot" if i % 4 else f"k{i % 9}", i, (i * 5) % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, seq long, v int").repartition(5)
+    got = {tuple(r) for r in state.stateful_map(
+        df, ["k"], ["seq"], running_total(), "total long, last long",
+        "k string, seq long, total long").collect()}
+    exp = {(r.k, r.seq, r.total) for r in scans.running_aggregate(
+        df, ["k"], ["seq"], {"total": ("sum", F.col("v"))}).collect()}
+    assert got == exp
+
+
+def test_stateful_map_on_a_stream(spark, scratch):
+    schema = "k string, seq long, v int"
+    src_dir = os.path.join(scratch, "src")
+    rows = [(f"k{i % 3}", i, i % 5) for i in range(60)]
+    for part in range(3):
+        spark.createDataFrame(rows[part * 20:(part + 1) * 20], schema).coalesce(1) \
+            .write.mode("append").parquet(src_dir)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src_dir)
+    out = state.stateful_map(stream, ["k"], ["seq"], running_total(), "total long, last long",
+                             "k string, seq long, total long")
+    q = (out.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck"))
+         .trigger(availableNow=True).start(os.path.join(scratch, "out")))
+    q.awaitTermination()
+    got = {tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    batch = spark.createDataFrame(rows, schema)
+    exp = {(r.k, r.seq, r.total) for r in scans.running_aggregate(
+        batch, ["k"], ["seq"], {"total": ("sum", F.col("v"))}).collect()}
+    assert got == exp
+
+
+def test_parse_keyed_lines(spark):
+    df = spark.createDataFrame([("a,b,c",), ("nokey",), (None,), (",x",)], "value string")
+    got = [(r.key, r.value) for r in rec.parse_keyed_lines(df).collect()]
+    assert got == [("a", "b,c"), (None, "nokey"), (None, None), ("", "x")]

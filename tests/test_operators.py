@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.operators import audit, scans, state, tables
 from keyedlog.operators import records as rec
+from keyedlog.sinks import writers
 from keyedlog.sources import records as src
 
 UTC = dt.timezone.utc
@@ -155,3 +156,30 @@ def test_parse_keyed_lines(spark):
     df = spark.createDataFrame([("a,b,c",), ("nokey",), (None,), (",x",)], "value string")
     got = [(r.key, r.value) for r in rec.parse_keyed_lines(df).collect()]
     assert got == [("a", "b,c"), (None, "nokey"), (None, None), ("", "x")]
+
+
+def test_for_each_runs_on_every_record(spark):
+    seen = spark.sparkContext.accumulator(0)
+    df = spark.createDataFrame([(i,) for i in range(25)], "x int").repartition(3)
+
+    def action(row, acc=seen):
+        acc.add(row.x)
+    writers.for_each(df, action)
+    assert seen.value == sum(range(25))
+
+
+def test_create_time_stamping(spark):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    df = spark.createDataFrame([(t0, 1, t0 + dt.timedelta(hours=1)), (t0, 1, None)],
+                               "timestamp timestamp, timestamp_type int, event timestamp")
+    out = rec.assign_timestamp(df, mode="create", col="event").collect()
+    assert [r.timestamp.replace(tzinfo=None) for r in out] == [dt.datetime(2026, 3, 1, 1), dt.datetime(2026, 3, 1)]
+    assert all(r.timestamp_type == 0 for r in out)
+
+
+def test_read_records_from_a_stored_topic(spark, sf001):
+    log = src.read_records(spark, os.path.join(sf001, "txn_log.parquet"))
+    env = src.as_envelope(log)
+    assert env.columns[:7] == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    stream = src.read_records(spark, os.path.join(sf001, "txn_log.parquet"), streaming=True)
+    assert stream.isStreaming

@@ -122,3 +122,19 @@ def test_ingest_stream_reads_each_file_once(spark, scratch):
     batch = files.ingest(spark, source)
     assert same(got.select("file_path", "key", "value"), batch)
     assert got.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_dead_letter_stream(spark, scratch):
+    source = os.path.join(scratch, "src")
+    os.makedirs(source)
+    lines = {"a.txt": "short\n" + "x" * 50 + "\nok", "b.txt": "é" * 30}
+    for n, text in lines.items():
+        with open(os.path.join(source, n), "w", newline="") as fh:
+            fh.write(text)
+    sink, dead = os.path.join(scratch, "sink"), os.path.join(scratch, "dead")
+    q = streams.dead_letter_stream(spark, source, sink, dead, os.path.join(scratch, "ck"), NOW, max_bytes=40)
+    q.awaitTermination()
+    ok = sorted(r.value for r in writers.read_batches(spark, sink).collect())
+    bad = sorted((r.value, r.reason) for r in writers.read_batches(spark, dead).collect())
+    assert ok == ["ok", "short"]
+    assert bad == [("x" * 50, "too_large"), ("é" * 30, "too_large")]

@@ -50,13 +50,16 @@ def build_session(master: str | None = None, app_name: str = "keyedlog",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session; it must be set by the cluster (or
-    by the caller, e.g. a test) because local temporary folders are not
-    visible to other executors.
+    The setting is read from the session (or, failing that, the folder given
+    to ``SparkContext.setCheckpointDir``); it must be set by the cluster or
+    the caller, because local temporary folders are not visible to other
+    executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")

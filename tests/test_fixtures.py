@@ -19,6 +19,9 @@ from keyedlog.sources import records as src
 UTC = dt.timezone.utc
 
 
+# Names, words and votes below are made up for the tests.
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(
         [(s, dt.datetime(2026, 3, 1, tzinfo=UTC) + dt.timedelta(seconds=s), v) for s, v in rows],
@@ -26,10 +29,10 @@ def _lines(spark, rows):
 
 
 def test_word_count_small(spark):
-    df = _lines(spark, [(0, "kafka Kafka Streams"), (1, "a  b "), (2, ""), (3, "  "), (4, "A, b"),
+    df = _lines(spark, [(0, "log Log Tables"), (1, "a  b "), (2, ""), (3, "  "), (4, "A, b"),
                         (5, None)])
     got = {r.word: r["count"] for r in words.word_count(df).collect()}
-    assert got == {"kafka": 2, "streams": 1, "a": 1, "a,": 1, "b": 2, "": 2}
+    assert got == {"log": 2, "tables": 1, "a": 1, "a,": 1, "b": 2, "": 2}
 
 
 def test_word_positions_and_unicode_case(spark):
@@ -38,8 +41,8 @@ def test_word_positions_and_unicode_case(spark):
     assert got == [(0, 0, ""), (0, 1, "i̇"), (0, 2, "οδος\tx"), (1, 0, "σας")]
 
 
-VOTE_LINES = [(0, "Roman,Blue"), (1, "Peter,GREEN"), (2, "roman,red"), (3, "Sven,red,extra"),
-              (4, "Peter,purple"), (5, "Sven,red"), (6, "Ella, red"), (7, "no comma"), (8, "Gast,")]
+VOTE_LINES = [(0, "Nadia,Blue"), (1, "Otto,GREEN"), (2, "nadia,red"), (3, "Pia,red,extra"),
+              (4, "Otto,purple"), (5, "Pia,red"), (6, "Quinn, red"), (7, "no comma"), (8, "Guest,")]
 
 
 def test_favourite_colour_lines_small(spark):
@@ -57,8 +60,8 @@ def _keyed(spark, rows):
 
 
 def test_favourite_colour_keyed_small(spark):
-    df = _keyed(spark, [(0, "Roman", "Black"), (1, "roman", "YELLOW"), (2, None, "red"),
-                        (3, "Roman", "blue"), (4, "Ella", "white")])
+    df = _keyed(spark, [(0, "Nadia", "Black"), (1, "nadia", "YELLOW"), (2, None, "red"),
+                        (3, "Nadia", "blue"), (4, "Quinn", "white")])
     got = {r.colour: r["count"] for r in colours.colour_counts(colours.keyed_votes(df)).collect()}
     assert got == {"black": 0, "blue": 1, "yellow": 1}
 
@@ -87,16 +90,16 @@ def txn_frame(spark, rows):
 
 def test_transactions_small(spark):
     log = txn_frame(spark, [
-        (0, "Roman", '{"name":"Roman","amount":10,"time":"2024-01-01T00:00:02Z"}'),
-        (1, "Ella", '{"name":"Ella","amount":0,"time":"2024-01-01T00:00:03Z"}'),
-        (2, "Roman", '{"name":"Roman","amount":99,"time":"2024-01-01T00:00:01.123456Z"}'),
-        (3, "Gast", "{broken"),
-        (4, "Gast", None)])
+        (0, "Nadia", '{"name":"Nadia","amount":10,"time":"2024-01-01T00:00:02Z"}'),
+        (1, "Quinn", '{"name":"Quinn","amount":0,"time":"2024-01-01T00:00:03Z"}'),
+        (2, "Nadia", '{"name":"Nadia","amount":99,"time":"2024-01-01T00:00:01.123456Z"}'),
+        (3, "Guest", "{broken"),
+        (4, "Guest", None)])
     got = sorted((r.name, r["count"], r.balance, r.time.replace(tzinfo=None) if r.time else None)
                  for r in transactions.balances(transactions.valid_sends(log)).collect())
     # the session runs in UTC, so collected times are naive UTC
-    assert got == [("Ella", 1, 0, dt.datetime(2024, 1, 1, 0, 0, 3)),
-                   ("Roman", 2, 109, dt.datetime(2024, 1, 1, 0, 0, 2))]
+    assert got == [("Nadia", 2, 109, dt.datetime(2024, 1, 1, 0, 0, 2)),
+                   ("Quinn", 1, 0, dt.datetime(2024, 1, 1, 0, 0, 3))]
     q = [(r.offset, r.reason) for r in transactions.quarantine(log).collect()]
     assert q == [(3, "malformed")]
 

@@ -292,6 +292,15 @@ def colour_counts_with_deletes_job(spark: SparkSession, folder: str) -> DataFram
     return tables.regroup_count(_keyed(spark, folder), "key", "value", ["seq"])
 
 
+def colour_changelog_with_deletes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every intermediate count of :func:`colour_counts_with_deletes_job`:
+    keys exact, values unchanged, a null value deletes the key and emits only
+    the subtraction.  Columns ``seq, step, value, count``."""
+    votes = _keyed(spark, folder)
+    width = scans.block_width(votes.select("seq"), "seq")
+    return tables.regroup_changelog(votes, "key", "value", "seq", block_width=width)
+
+
 def vote_table_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     votes = _keyed(spark, folder)
     width = scans.block_width(votes.select("seq"), "seq")

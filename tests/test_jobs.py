@@ -318,3 +318,21 @@ def test_blocked_scans_with_small_blocks(spark, folder):
              for r in invoices.loyalty_notifications(invoices.reward_points(inv), block_seconds=600).collect()}
     whole = {r.invoice_number: r.total_points for r in invoices.loyalty_rewards_job(spark, folder).collect()}
     assert small == whole
+
+
+def test_changelog_with_deletes(spark, folder):
+    current, counts, exp = {}, collections.Counter(), []
+    for r in sorted(brute.rows(folder, "keyed_votes"), key=lambda r: r["seq"]):
+        k, v = r["key"], r["value"]
+        if k is None:
+            continue
+        old = current.get(k)
+        if old is not None:
+            counts[old] -= 1
+            exp.append((r["seq"], 0, old, counts[old]))
+        current[k] = v
+        if v is not None:
+            counts[v] += 1
+            exp.append((r["seq"], 1, v, counts[v]))
+    got = [tuple(r) for r in colours.colour_changelog_with_deletes_job(spark, folder).orderBy("seq", "step").collect()]
+    assert got == exp

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyedlog.sinks import files
 
 BATCH_PREFIX = "batch_id="
+SNAPSHOT_PREFIX = "snapshot_upto="
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -106,13 +107,20 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> str:
     return out
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All committed batch folders of ``path`` with a ``batch_id`` column.
+def _committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    base = path.rstrip("/")
+    out = []
+    for n in files.list_dirs(spark, base):
+        if n.startswith(prefix) and files.committed(spark, f"{base}/{n}"):
+            out.append((int(n[len(prefix):]), f"{base}/{n}"))
+    return sorted(out)
 
-    Folders whose write did not finish are skipped.
-    """
-    names = [n for n in files.list_dirs(spark, path) if n.startswith(BATCH_PREFIX)]
-    done = [f"{path.rstrip('/')}/{n}" for n in names if files.committed(spark, f"{path.rstrip('/')}/{n}")]
+
+def read_batches(spark: SparkSession, path: str, schema=None, after: int | None = None) -> DataFrame | None:
+    """Committed batch folders of ``path`` (those after batch ``after``)
+    with a ``batch_id`` column.  Folders whose write did not finish are
+    skipped."""
+    done = [p for b, p in _committed_dirs(spark, path, BATCH_PREFIX) if after is None or b > after]
     if not done:
         return None
     reader = spark.read.option("basePath", path)
@@ -141,15 +149,42 @@ def write_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
 
 def read_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
     """The current table of a stored changelog: the row of the latest batch
-    per key (a partial-then-final ``max_by``)."""
-    d = read_batches(spark, path)
-    if d is None:
+    per key (a partial-then-final ``max_by``).
+
+    When a snapshot exists (:func:`snapshot_changelog`), it stands for every
+    batch up to its id and only later batches are read.
+    """
+    snaps = _committed_dirs(spark, path, SNAPSHOT_PREFIX)
+    upto = snaps[-1][0] if snaps else None
+    parts = []
+    if snaps:
+        parts.append(spark.read.parquet(snaps[-1][1]).withColumn("batch_id", F.lit(upto).cast("long")))
+    later = read_batches(spark, path, after=upto)
+    if later is not None:
+        parts.append(later)
+    if not parts:
         return None
+    d = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in d.columns if c != "batch_id"]
     latest = d.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return latest.select("_r.*")
 
 
+def snapshot_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> int | None:
+    """Fold every committed batch into ``<path>/snapshot_upto=N`` so readers
+    no longer scan old batches (they are kept, not deleted).  Returns N."""
+    batches = _committed_dirs(spark, path, BATCH_PREFIX)
+    if not batches:
+        return None
+    upto = batches[-1][0]
+    current = read_changelog(spark, path, key)
+    snaps = _committed_dirs(spark, path, SNAPSHOT_PREFIX)
+    if snaps and snaps[-1][0] >= upto:
+        return snaps[-1][0]
+    current.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{upto:012d}")
+    return upto
+
+
 def stage(df: DataFrame, location: str) -> DataFrame:
     """Write an intermediate result and read it back as the next input.
 

@@ -115,9 +115,10 @@ SPREAD_KEYS = {
 }
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] | list[str], fan_out: int = 8) -> DataFrame:
     """Hash-repartition ``df`` when its scan yields fewer partitions than the
-    cluster runs tasks at once.
+    cluster runs tasks at once (each scanned partition goes to at most
+    ``fan_out`` tasks, and never more tasks than the cluster's cores).
 
     Large inputs already scan into many partitions and pass through
     unchanged; a small input stored as a few large row groups would
@@ -131,6 +132,7 @@ def spread(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
     except Exception:
         # sessions without RDD access (e.g. Spark Connect) keep the scan as is
         return df
+    target = min(target, scanned * fan_out)
     if scanned >= target:
         return df
     return df.repartition(target, *[F.col(k) for k in keys])

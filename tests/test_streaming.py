@@ -138,3 +138,13 @@ def test_dead_letter_stream(spark, scratch):
     bad = sorted((r.value, r.reason) for r in writers.read_batches(spark, dead).collect())
     assert ok == ["ok", "short"]
     assert bad == [("x" * 50, "too_large"), ("é" * 30, "too_large")]
+
+
+def test_snapshot_keeps_the_current_table(spark, sf001, scratch):
+    out = run(spark, sf001, scratch, "text_lines", ["seq"], streams.word_count_stream)
+    before = writers.read_changelog(spark, out, ["word"]).select("word", "count")
+    upto = writers.snapshot_changelog(spark, out, ["word"])
+    assert upto is not None
+    after = writers.read_changelog(spark, out, ["word"]).select("word", "count")
+    assert same(before, after)
+    assert same(after, words.word_count_job(spark, sf001))

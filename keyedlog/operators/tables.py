@@ -64,17 +64,32 @@ def latest_by_key(df: DataFrame, key: str, order_by: Sequence[str | Column],
 
 
 def regroup_count(df: DataFrame, key: str, group: str, order_by: Sequence[str | Column],
-                  keep_zero: bool = True, count_name: str = "count") -> DataFrame:
+                  keep_zero: bool = True, count_name: str = "count",
+                  bounded_groups: bool = False) -> DataFrame:
     """Count keys by their current ``group`` value, with retraction.
 
     A key's current group is the ``group`` of its latest record (null means
     deleted).  With ``keep_zero`` every group that was ever some key's value
-    stays in the result, with 0 once emptied.  Two shuffles: latest per key,
-    then count per group; the zero rows come from a distinct of the groups,
-    merged map-side before their shuffle.
+    stays in the result, with 0 once emptied.
+
+    Two shuffles: latest per key, then count per group.  The zero rows come
+    either from a distinct of the groups over the input (a second read of
+    it), or, with ``bounded_groups`` (the caller guarantees few possible
+    groups, e.g. an allow-list), from the set of groups each key ever held,
+    gathered in the same per-key aggregation (one read).
     """
-    current = latest_by_key(df.select(key, group, *[o for o in order_by if isinstance(o, str)]),
-                            key, order_by, values=[group])
+    orders = [o for o in order_by if isinstance(o, str)]
+    if keep_zero and bounded_groups:
+        per_key = (df.select(key, group, *orders).filter(F.col(key).isNotNull())
+                   .groupBy(key)
+                   .agg(F.max_by(F.col(group), F.struct(*_cols(order_by))).alias("_cur"),
+                        F.collect_set(group).alias("_seen")))
+        marks = F.concat(
+            F.array(F.struct(F.col("_cur").alias("g"), F.lit(1).alias("n"))),
+            F.transform("_seen", lambda g: F.struct(g.alias("g"), F.lit(0).alias("n"))))
+        rows = per_key.select(F.explode(marks).alias("_m")).select("_m.*").filter(F.col("g").isNotNull())
+        return rows.groupBy(F.col("g").alias(group)).agg(F.sum("n").cast("long").alias(count_name))
+    current = latest_by_key(df.select(key, group, *orders), key, order_by, values=[group])
     counted = current.select(F.col(group), F.lit(1).alias("_n"))
     if keep_zero:
         seen = (df.filter(F.col(key).isNotNull() & F.col(group).isNotNull())

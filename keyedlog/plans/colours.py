@@ -97,8 +97,12 @@ def keyed_votes(votes: DataFrame, allowed: Sequence[str] = KEYED_COLOURS) -> Dat
 
 
 def colour_counts(kept: DataFrame) -> DataFrame:
-    """``colour, count`` of users by current colour, zeros kept."""
-    return tables.regroup_count(kept, "user", "colour", ["seq"])
+    """``colour, count`` of users by current colour, zeros kept.
+
+    Kept votes only carry allow-listed colours, so the colours each user
+    ever chose form a small set and the counts need one read of the votes.
+    """
+    return tables.regroup_count(kept, "user", "colour", ["seq"], bounded_groups=True)
 
 
 def colour_changelog(kept: DataFrame, block_width: int | None = None) -> DataFrame:

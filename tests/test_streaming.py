@@ -148,3 +148,36 @@ def test_snapshot_keeps_the_current_table(spark, sf001, scratch):
     after = writers.read_changelog(spark, out, ["word"]).select("word", "count")
     assert same(before, after)
     assert same(after, words.word_count_job(spark, sf001))
+
+
+def test_batch_replayed_after_a_failure_changes_nothing(spark, sf001, scratch):
+    """A micro-batch fails after writing its output; the restarted query
+    replays it from the checkpoint and the stored counts stay exact."""
+    parts = ordered_parts(spark, sf001, "text_lines", ["seq"], 4, os.path.join(scratch, "parts"))
+    source, out, ckpt = (os.path.join(scratch, s) for s in ("src", "out", "ckpt"))
+    marker = os.path.join(scratch, "failed-once")
+    os.makedirs(source)
+    for p in parts:
+        shutil.copy2(p, os.path.join(source, os.path.basename(p)))
+
+    def save(batch, batch_id, out=out, marker=marker):
+        writers.write_batch(batch, out, batch_id)
+        if batch_id == 1 and not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("injected failure after the write")
+
+    def start():
+        lines = spark.readStream.schema(src.TEXT_LINES).option("maxFilesPerTrigger", 1).parquet(source)
+        return (words.word_count(lines).writeStream.outputMode("update")
+                .option("checkpointLocation", ckpt).foreachBatch(save).trigger(availableNow=True).start())
+
+    q = start()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert os.path.exists(marker)
+    q = start()
+    q.awaitTermination()
+    got = writers.read_changelog(spark, out, ["word"]).select("word", "count")
+    assert same(got, words.word_count_job(spark, sf001))

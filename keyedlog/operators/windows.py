@@ -8,9 +8,9 @@ Sessions in batch are computed with ordered scans rather than
 ``session_window``: Spark's session merge sorts each key's rows in one task,
 which does not survive a key holding a large share of the log.  Here a gap
 flag comes from the previous time of the key and the session start is a
-running maximum of flagged times, both blocked by time ranges sized to the
-data (see
-:mod:`keyedlog.operators.scans`).  Streams use ``session_window`` with a
+running maximum of flagged times, computed within time blocks sized to the
+data and stitched across blocks through one small per-block table (see
+:mod:`keyedlog.operators.scans` for the same idea on running aggregates).  Streams use ``session_window`` with a
 watermark, where state is bounded by the watermark instead.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedlog.functions import timeframes
@@ -63,18 +63,59 @@ def session_aggregate(df: DataFrame, key: Sequence[str], ts: str, gap_seconds: i
     order = [ts, *tiebreak]
     if block_seconds is None:
         block_seconds = scans.time_block_seconds(df.select(ts), ts)
-    block = timeframes.floor_time(ts, block_seconds) if block_seconds else None
-    with_prev = scans.previous_values(df, key, order, [ts], prefix="_prev_", block=block)
     gap_us = gap_seconds * timeframes.MICROS_PER_SECOND
-    starts = with_prev.withColumn(
-        "_start_mark",
-        F.when(F.col(f"_prev_{ts}").isNull()
-               | (timeframes.micros_between(ts, f"_prev_{ts}") > F.lit(gap_us)), F.col(ts)))
-    sessions = scans.running_aggregate(
-        starts.drop(f"_prev_{ts}"), key, order,
-        {"session_start": ("max", F.col("_start_mark"))},
-        block=block)
-    g = sessions.groupBy(*key, "session_start").agg(F.max(ts).alias("_last"), *aggs)
+    if block_seconds:
+        starts = _session_starts_blocked(df, key, order, ts, gap_us, block_seconds)
+    else:
+        w = Window.partitionBy(*key).orderBy(*order)
+        prev = F.lag(ts).over(w)
+        mark = F.when(prev.isNull() | (timeframes.micros_between(F.col(ts), prev) > F.lit(gap_us)), F.col(ts))
+        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        starts = (df.withColumn("_mark", mark)
+                  .withColumn("session_start", F.max("_mark").over(run)).drop("_mark"))
+    g = starts.groupBy(*key, "session_start").agg(F.max(ts).alias("_last"), *aggs)
     rest = [c for c in g.columns if c not in (*key, "session_start", "_last")]
     return g.select(*key, "session_start",
                     timeframes.add_seconds("_last", gap_seconds).alias("session_end"), *rest)
+
+
+def _session_starts_blocked(df: DataFrame, key: list[str], order: list[str], ts: str,
+                            gap_us: int, block_seconds: int) -> DataFrame:
+    """``session_start`` for every record, in one shuffle of the records.
+
+    Within each (key, time block) a window gives each record its previous
+    time and the running maximum of known session starts.  A block's first
+    record is compared with the previous block's last time through a small
+    per-block table taken from the same windowed rows; the start carried
+    into a block is the greatest start of the earlier blocks or of its own
+    first record.
+    """
+    blk = "_sblk"
+    d = df.withColumn(blk, timeframes.floor_time(ts, block_seconds))
+    cond = F.col(blk).isNotNull()
+    for k in key:
+        cond = cond & F.col(k).isNotNull()
+    d = d.filter(cond)
+    w_in = Window.partitionBy(*key, blk).orderBy(*order)
+    run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(ts).over(w_in)
+    known = F.when(prev.isNotNull() & (timeframes.micros_between(F.col(ts), prev) > F.lit(gap_us)),
+                   F.col(ts))
+    inner = d.withColumn("_known", known).withColumn("_run", F.max("_known").over(run))
+    order_struct = F.struct(*[F.col(o) for o in order])
+    per_block = inner.groupBy(*key, blk).agg(
+        F.min_by(F.col(ts), order_struct).alias("_first"),
+        F.max_by(F.col(ts), order_struct).alias("_lastt"),
+        F.max("_known").alias("_bmax"))
+    w_blk = Window.partitionBy(*key).orderBy(blk)
+    prev_last = F.lag("_lastt").over(w_blk)
+    first_mark = F.when(prev_last.isNull()
+                        | (timeframes.micros_between(F.col("_first"), prev_last) > F.lit(gap_us)),
+                        F.col("_first"))
+    carry = (per_block.withColumn("_fmark", first_mark)
+             .withColumn("_best", F.greatest("_fmark", "_bmax"))
+             .withColumn("_prior", F.max("_best").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*key, blk, F.greatest("_prior", "_fmark").alias("_carry")))
+    joined = inner.join(carry, on=[*key, blk], how="left")
+    return joined.withColumn("session_start", F.greatest("_carry", "_run")).drop(
+        "_known", "_run", "_carry", blk)

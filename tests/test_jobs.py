@@ -336,3 +336,13 @@ def test_changelog_with_deletes(spark, folder):
             exp.append((r["seq"], 1, v, counts[v]))
     got = [tuple(r) for r in colours.colour_changelog_with_deletes_job(spark, folder).orderBy("seq", "step").collect()]
     assert got == exp
+
+
+def test_sessions_in_small_time_blocks(spark, folder):
+    """Sessions spanning many small time blocks equal the unblocked result."""
+    log = src.read_table(spark, folder, "txn_log")
+    sends = transactions.valid_sends(log)
+    for seconds in (60, 301, 3600):
+        small = {tuple(r) for r in transactions.sessions(sends, block_seconds=seconds).collect()}
+        whole = {tuple(r) for r in transactions.sessions(sends, block_seconds=None).collect()}
+        assert small == whole

@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, root: str, streaming: bool = False, mode: st
     """One row per line of every file below ``root``: ``file_path``, ``value``.
 
     ``file_path`` is relative to ``root`` (with a leading ``/``) when
-    ``relative``, else the full URI.  ``streaming`` picks up new files as
+    ``relative``, else the full path (decoded from the file URI).  ``streaming`` picks up new files as
     they appear and never reads a file twice across restarts (the file
     source records processed files in its checkpoint).
     """
@@ -56,12 +56,15 @@ def read_lines(spark: SparkSession, root: str, streaming: bool = False, mode: st
     reader = reader.option("recursiveFileLookup", "true")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # file metadata holds a URI: undo its percent-escapes (keeping '+')
+    uri = F.col("_metadata.file_path")
+    source = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     if mode == "exact":
         raw = reader.text(root, wholetext=True)
-        lines = raw.select(F.col("_metadata.file_path").alias("_path"),
+        lines = raw.select(source.alias("_path"),
                            F.explode(split_lines(F.col("value"))).alias("value"))
     elif mode == "split":
-        lines = reader.text(root).select(F.col("_metadata.file_path").alias("_path"), "value")
+        lines = reader.text(root).select(source.alias("_path"), "value")
     else:
         raise ValueError(mode)
     if relative:

@@ -242,3 +242,11 @@ def test_balance_records_round_trip(spark):
     got = {r.name: json.loads(bytes(r.value).decode()) for r in transactions.encode_balances(bal).collect()}
     assert got["Ann"] == {"count": 2, "balance": 7, "time": "2026-03-01T00:00:00.123456Z"}
     assert got["Bo"] == {"count": 1, "balance": 0}
+
+
+def test_file_names_with_escaped_characters(spark, scratch):
+    for name in ("a b.txt", "c+d.txt", "e%20f.txt", "ü.txt"):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("x\n")
+    got = sorted(r.file_path for r in file_src.read_lines(spark, scratch).collect())
+    assert got == sorted(["/a b.txt", "/c+d.txt", "/e%20f.txt", "/ü.txt"])

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedlog.sinks import files
+
 #: The record envelope, as Spark's Kafka source produces it.
 ENVELOPE = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -203,6 +205,22 @@ def as_envelope(df: DataFrame, extra: tuple[str, ...] = ("producer_id", "produce
     return df.select(*cols, *[F.col(c) for c in extra if c in df.columns])
 
 
+def save_progress(spark: SparkSession, records: DataFrame, location: str) -> None:
+    """Save the read position reached: the greatest offset per (topic,
+    partition) of ``records`` (one small row per topic partition), replacing
+    an earlier save at ``location``."""
+    pos = records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+    pos.write.mode("overwrite").parquet(location)
+
+
+def load_progress(spark: SparkSession, location: str) -> DataFrame | None:
+    """The saved read position at ``location``, or None when nothing was
+    saved yet (reads then start at the earliest record)."""
+    if not files.committed(spark, location):
+        return None
+    return spark.read.schema("topic string, partition int, offset long").parquet(location)
+
+
 def after_saved_progress(df: DataFrame, progress: DataFrame | None) -> DataFrame:
     """Drop rows at or before a saved read position per (topic, partition).
 

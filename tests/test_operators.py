@@ -183,3 +183,17 @@ def test_read_records_from_a_stored_topic(spark, sf001):
     assert env.columns[:7] == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     stream = src.read_records(spark, os.path.join(sf001, "txn_log.parquet"), streaming=True)
     assert stream.isStreaming
+
+
+def test_resume_from_saved_progress(spark, sf001, scratch):
+    log = src.read_table(spark, sf001, "txn_log")
+    where = os.path.join(scratch, "progress")
+    assert src.load_progress(spark, where) is None
+    first = log.filter(F.col("offset") < 100000)
+    src.save_progress(spark, first, where)
+    rest = src.after_saved_progress(log, src.load_progress(spark, where))
+    saved = {(r.topic, r.partition): r.offset for r in src.load_progress(spark, where).collect()}
+    for r in rest.select("topic", "partition", "offset").collect():
+        assert r.offset > saved.get((r.topic, r.partition), -1)
+    assert rest.count() == log.count() - sum(
+        log.filter((F.col("partition") == p) & (F.col("offset") <= o)).count() for (_t, p), o in saved.items())

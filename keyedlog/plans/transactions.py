@@ -239,10 +239,21 @@ def merge_balances(spark: SparkSession, store: str, batch_log: DataFrame, batch_
     earlier = [f"{sends_path}/{b}" for b in files.list_dirs(spark, sends_path)
                if b != batch_id and files.committed(spark, f"{sends_path}/{b}")]
     if earlier:
-        seen = spark.read.parquet(*earlier).select("producer_id", "producer_seq")
+        # Only stored sends inside the batch's sequence range of their
+        # producer can repeat a batch send; pruning the stored ids to those
+        # ranges (one row per producer, joined as adaptive execution sees
+        # fit) keeps each merge from shuffling every send ever seen.
+        ranges = firsts.groupBy("producer_id").agg(F.min("producer_seq").alias("_lo"),
+                                                   F.max("producer_seq").alias("_hi"))
+        seen = (spark.read.parquet(*earlier).select("producer_id", "producer_seq")
+                .join(ranges, "producer_id")
+                .filter(F.col("producer_seq").between(F.col("_lo"), F.col("_hi")))
+                .select("producer_id", "producer_seq"))
         firsts = firsts.join(seen, ["producer_id", "producer_seq"], "left_anti")
-    # the batch's new sends are stored first (repeatable), then aggregated
-    firsts.write.mode("overwrite").parquet(f"{sends_path}/{batch_id}")
+    # the batch's new sends are stored first (repeatable), sorted so that
+    # row-group statistics on the sequence numbers can skip old ranges
+    (firsts.sortWithinPartitions("producer_id", "producer_seq")
+     .write.mode("overwrite").parquet(f"{sends_path}/{batch_id}"))
     new_sends = spark.read.parquet(f"{sends_path}/{batch_id}")
     add = balances(new_sends.filter(F.col("_ok")))
     old = stored.current(spark, bal_path)

@@ -197,3 +197,49 @@ def test_resume_from_saved_progress(spark, sf001, scratch):
         assert r.offset > saved.get((r.topic, r.partition), -1)
     assert rest.count() == log.count() - sum(
         log.filter((F.col("partition") == p) & (F.col("offset") <= o)).count() for (_t, p), o in saved.items())
+
+
+def test_schema_drift_issues(spark):
+    # made-up payloads, one per kind of drift
+    rows = [(1, '{"name":"a","amount":1,"time":"2026-03-01T00:00:00Z"}'),
+            (2, '{"name":"a","amount":"1","time":"2026-03-01T00:00:00Z","extra":1}'),
+            (3, '{"name":null,"amount":2}'),
+            (4, '{"Name":"a","amount":2.5,"time":7}'),
+            (5, 'not json'),
+            (6, '[1]'),
+            (7, None)]
+    df = spark.createDataFrame(rows, "offset long, value string")
+    got = {(r.field, r.issue): (r.records, r.example_offset)
+           for r in audit.schema_drift(df, {"name": ("STRING",), "amount": ("BIGINT",), "time": ("STRING",)})
+           .collect()}
+    assert got == {("amount", "retyped"): (2, 2), ("extra", "extra"): (1, 2), ("name", "retyped"): (1, 3),
+                   ("time", "missing"): (1, 3), ("name", "missing"): (1, 4), ("Name", "extra"): (1, 4),
+                   ("time", "retyped"): (1, 4), ("*", "malformed"): (2, 5)}
+
+
+def test_end_offsets_with_gaps_and_copies(spark):
+    df = spark.createDataFrame([("t", 0, 5), ("t", 0, 9), ("t", 0, 9), ("t", 1, 0), ("u", 0, 100)],
+                               "topic string, partition int, offset long")
+    got = {(r.topic, r.partition): (r.first_offset, r.end_offset, r.records)
+           for r in audit.end_offsets(df).collect()}
+    assert got == {("t", 0): (5, 10, 2), ("t", 1): (0, 1, 1), ("u", 0): (100, 101, 1)}
+
+
+def test_stage_is_repeatable(spark, scratch):
+    df = spark.createDataFrame([(i, f"u{i % 3}", "red") for i in range(10)], "seq long, user string, colour string")
+    where = os.path.join(scratch, "stage")
+    writers.stage(df, where)
+    back = writers.stage(df, where)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_integer_and_uuid_codecs_through_records(spark):
+    df = spark.createDataFrame([(-7, 2 ** 40, "3f0c1d8e-0000-4000-8000-000000000001"), (0, -1, "")],
+                               "i int, l long, u string")
+    enc = rec.encode_records(df, "i", "l", key_type="int", value_format="long", keep=("i", "l"))
+    assert [len(r.key) for r in enc.collect()] == [4, 4] and [len(r.value) for r in enc.collect()] == [8, 8]
+    back = rec.decode_records(enc, key_type="int", value_type="long").collect()
+    assert [(r.key, r.value) for r in back] == [(r.i, r.l) for r in back]
+    u = rec.decode_records(rec.encode_records(df, "u", "u", key_type="uuid", value_format="uuid"),
+                           key_type="uuid", value_type="uuid").collect()
+    assert [r.key for r in u] == ["3f0c1d8e-0000-4000-8000-000000000001", ""]

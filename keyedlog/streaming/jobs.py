@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyedlog.operators import windows
 from keyedlog.plans import colours, invoices, transactions, words
 from keyedlog.plans import files as file_jobs
 from keyedlog.sinks import writers
@@ -121,6 +122,46 @@ def drop_redeliveries_stream(spark: SparkSession, source: str, output: str, chec
     return writers.write_records(d, output, checkpoint, trigger)
 
 
+def _valid_timed_sends(log: DataFrame, delay: str) -> DataFrame:
+    """Valid transactions with a payload time, first arrival of each send
+    within the event-time watermark."""
+    d = transactions.decode_transactions(log)
+    ok = (F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
+          & F.col("time").isNotNull())
+    return (d.filter(ok)
+            .select("producer_id", "producer_seq", F.col("key_text").alias("name"), "amount", "time")
+            .withWatermark("time", delay)
+            .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"]))
+
+
+def transaction_windows_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                               trigger: Trigger = None, max_files: int | None = None,
+                               size: str = "10 minutes", slide: str | None = None,
+                               delay: str = "10 minutes"):
+    """Count and amount per account and event-time window; each window is
+    appended once, when the watermark (``delay`` behind the latest payload
+    time) passes its end.  Records later than the watermark are dropped."""
+    log = _stream(spark, source, "txn_log", max_files)
+    sends = _valid_timed_sends(log, delay)
+    out = windows.window_aggregate(
+        sends, ["name"], "time", size,
+        [F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("amount")], slide=slide)
+    return writers.write_records(out, output, checkpoint, trigger)
+
+
+def account_sessions_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                            trigger: Trigger = None, max_files: int | None = None,
+                            gap_seconds: int = 300, delay: str = "10 minutes"):
+    """Sessions per account (gap ``gap_seconds``) appended once each, when
+    the watermark closes them."""
+    log = _stream(spark, source, "txn_log", max_files)
+    sends = _valid_timed_sends(log, delay)
+    out = windows.session_aggregate(
+        sends, ["name"], "time", gap_seconds,
+        [F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("amount")])
+    return writers.write_records(out, output, checkpoint, trigger)
+
+
 # invoices ------------------------------------------------------------------------
 
 def _reward_totals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

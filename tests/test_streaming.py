@@ -8,6 +8,7 @@ resumes from its checkpoint for the second round.
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 import shutil
 
@@ -181,3 +182,44 @@ def test_batch_replayed_after_a_failure_changes_nothing(spark, sf001, scratch):
     q.awaitTermination()
     got = writers.read_changelog(spark, out, ["word"]).select("word", "count")
     assert same(got, words.word_count_job(spark, sf001))
+
+
+def _txn_files(spark, folder, batches):
+    """Write each batch of (offset, minute) transactions as one file, in order.
+
+    The account names and amounts are made up for the test.
+    """
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    os.makedirs(folder)
+    for i, batch in enumerate(batches):
+        rows = []
+        for off, minute in batch:
+            at = t0 + dt.timedelta(minutes=minute)
+            value = f'{{"name":"acct","amount":{off},"time":"{at.strftime("%Y-%m-%dT%H:%M:%SZ")}"}}'
+            rows.append(("t", 0, off, at, 0, b"acct", value.encode(), 1, off))
+        part = os.path.join(folder, f"_p{i}")
+        spark.createDataFrame(rows, src.TXN_LOG).coalesce(1).write.parquet(part)
+        f = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
+        shutil.copyfile(os.path.join(part, f), os.path.join(folder, f"b{i}.parquet"))
+        os.utime(os.path.join(folder, f"b{i}.parquet"), (1_700_000_000 + i,) * 2)
+    return t0
+
+
+def test_window_and_session_streams(spark, scratch):
+    # offset 1 is retried in the second batch; offset 4 (minute 2) is too late
+    batches = [[(0, 0), (1, 5)], [(1, 5), (2, 30)], [(3, 31)], [(4, 2), (5, 59)]]
+    source = os.path.join(scratch, "src")
+    t0 = _txn_files(spark, source, batches)
+    q = streams.transaction_windows_stream(spark, source, os.path.join(scratch, "w"),
+                                           os.path.join(scratch, "wck"), NOW, max_files=1)
+    q.awaitTermination()
+    got = sorted((int((r.window_start.timestamp() - t0.timestamp()) // 60), r["count"], r.amount)
+                 for r in spark.read.parquet(os.path.join(scratch, "w")).collect())
+    assert got == [(0, 2, 1), (30, 2, 5)]
+    q = streams.account_sessions_stream(spark, source, os.path.join(scratch, "s"),
+                                        os.path.join(scratch, "sck"), NOW, max_files=1)
+    q.awaitTermination()
+    got = sorted((int((r.session_start.timestamp() - t0.timestamp()) // 60),
+                  int((r.session_end.timestamp() - t0.timestamp()) // 60), r["count"])
+                 for r in spark.read.parquet(os.path.join(scratch, "s")).collect())
+    assert got == [(0, 10, 2), (30, 36, 2)]

@@ -190,8 +190,11 @@ def merge_latest_votes(spark: SparkSession, store: str, batch: DataFrame, batch_
     return stored.current(spark, store)
 
 
-# Reference SQL (DuckDB, tables as views) for the queries that need no case
-# mapping; used to test the plans above.
+# Reference SQL (DuckDB, tables as views) used to test the plans above.  The
+# keyed colour queries lower-case only the colour: DuckDB's simple case
+# mapping and the full mapping agree on every string whose lower-case form is
+# an allow-listed colour, so those queries have SQL; queries that lower-case
+# users or words (final sigma, dotted capital I) do not.
 
 COMMA_LINES_SQL = """
 SELECT seq, value FROM vote_lines WHERE contains(value, ',')
@@ -238,6 +241,40 @@ UNION ALL
 SELECT 'keyed_votes' AS source, seq, key, value, ts FROM keyed_votes
 """
 
+KEPT_KEYED_VOTES_SQL = """
+SELECT seq, ts, key, lower(value) AS colour FROM keyed_votes
+WHERE key IS NOT NULL AND lower(value) IN ('green', 'blue', 'red', 'black', 'yellow')
+"""
+
+ALLOWED_COLOUR_VOTES_SQL = """
+SELECT seq, key, lower(value) AS colour FROM keyed_votes
+WHERE lower(value) IN ('green', 'blue', 'red', 'black', 'yellow')
+"""
+
+
+def _colour_counts_sql(kept: str) -> str:
+    """Users per current colour over the kept votes ``kept``, zeros kept."""
+    return f"""
+WITH kept AS ({kept}),
+cur AS (SELECT key, arg_max(colour, seq) AS colour FROM kept GROUP BY key),
+named AS (SELECT DISTINCT colour FROM kept)
+SELECT n.colour, CAST(count(c.key) AS BIGINT) AS count
+FROM named n LEFT JOIN cur c ON n.colour = c.colour
+GROUP BY n.colour
+"""
+
+
+FAVOURITE_COLOUR_KEYED_SQL = _colour_counts_sql(KEPT_KEYED_VOTES_SQL)
+
+COLOUR_COUNTS_AS_OF_SQL = _colour_counts_sql(
+    f"SELECT * FROM ({KEPT_KEYED_VOTES_SQL}) WHERE ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00'")
+
+VOTE_HOURLY_TREND_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour_start, colour,
+       CAST(count(*) AS BIGINT) AS votes, CAST(count(DISTINCT key) AS BIGINT) AS voters
+FROM ({KEPT_KEYED_VOTES_SQL}) GROUP BY 1, 2
+"""
+
 
 # Entry points over a folder of stored topics -------------------------------------------
 

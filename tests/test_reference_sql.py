@@ -20,6 +20,10 @@ CASES = {
                                    colours.COLOUR_COUNTS_WITH_DELETES_SQL),
     "vote_table_changelog": (colours.vote_table_changelog_job, colours.VOTE_TABLE_CHANGELOG_SQL),
     "union_vote_sources": (colours.union_vote_sources_job, colours.UNION_VOTE_SOURCES_SQL),
+    "allowed_colour_votes": (colours.allowed_colour_votes_job, colours.ALLOWED_COLOUR_VOTES_SQL),
+    "favourite_colour_keyed": (colours.favourite_colour_keyed_job, colours.FAVOURITE_COLOUR_KEYED_SQL),
+    "colour_counts_as_of": (colours.colour_counts_as_of_job, colours.COLOUR_COUNTS_AS_OF_SQL),
+    "vote_hourly_trend": (colours.vote_hourly_trend_job, colours.VOTE_HOURLY_TREND_SQL),
     "count_records_by_key": (transactions.count_records_by_key_job, transactions.COUNT_RECORDS_BY_KEY_SQL),
     "key_partition_check": (transactions.key_partition_check_job, transactions.KEY_PARTITION_CHECK_SQL),
     "drop_transaction_redeliveries": (transactions.drop_transaction_redeliveries_job,

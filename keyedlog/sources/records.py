@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedlog.operators.joins import join_small
 from keyedlog.sinks import files
 
 #: The record envelope, as Spark's Kafka source produces it.
@@ -225,8 +226,9 @@ def after_saved_progress(df: DataFrame, progress: DataFrame | None) -> DataFrame
     """Drop rows at or before a saved read position per (topic, partition).
 
     ``progress`` holds ``topic, partition, offset`` of the last processed
-    record.  It has one row per topic partition, so it is broadcast; the join
-    is a left anti join, which keeps unknown partitions whole.
+    record.  It has one row per topic partition, so it is broadcast once its
+    size is checked; the join is a left anti join, which keeps unknown
+    partitions whole.
     """
     if progress is None:
         return df
@@ -234,7 +236,7 @@ def after_saved_progress(df: DataFrame, progress: DataFrame | None) -> DataFrame
                         F.col("offset").alias("_o"))
     cond = ((df["topic"] == p["_t"]) & (df["partition"] == p["_p"])
             & (df["offset"] <= p["_o"]))
-    return df.join(F.broadcast(p), cond, "left_anti")
+    return join_small(df, p, cond, "left_anti")
 
 
 def replay_from_offsets(df: DataFrame, start_offsets: Mapping[int, int]) -> DataFrame:
@@ -259,13 +261,13 @@ def replay_from_time(df: DataFrame, start_time: str | Column,
 
     The start offset per partition is the smallest offset with
     ``timestamp >= T`` (a small aggregate, one row per partition, broadcast
-    back); later records are returned even when their timestamp is below T,
+    back once its size is checked); later records are returned even when their timestamp is below T,
     as a seek by time does.  A partition with no such record yields nothing.
     """
     t = F.lit(start_time).cast("timestamp") if isinstance(start_time, str) else start_time
     starts = (df.filter(F.col("timestamp") >= t)
               .groupBy(*partition_cols).agg(F.min("offset").alias("_start")))
-    joined = df.join(F.broadcast(starts), list(partition_cols), "inner")
+    joined = join_small(df, starts, list(partition_cols), "inner")
     return joined.filter(F.col("offset") >= F.col("_start")).drop("_start")
 
 
@@ -279,10 +281,11 @@ def replay_from_offset_table(df: DataFrame, starts: DataFrame) -> DataFrame:
     """As :func:`replay_from_offsets`, with starts given as a small table.
 
     ``starts`` has ``partition, start_offset``; it has one row per partition
-    and is broadcast.  Partitions without a start are read whole.
+    and is broadcast once its size is checked.  Partitions without a start
+    are read whole.
     """
     s = starts.select(F.col("partition").alias("_p"), F.col("start_offset").alias("_s"))
-    joined = df.join(F.broadcast(s), df["partition"] == s["_p"], "left")
+    joined = join_small(df, s, df["partition"] == s["_p"], "left")
     return joined.filter(F.col("_s").isNull() | (F.col("offset") >= F.col("_s"))).drop("_p", "_s")
 
 

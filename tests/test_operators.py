@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.operators import audit, scans, state, tables
+from keyedlog.operators import audit, joins, scans, state, tables
 from keyedlog.operators import records as rec
 from keyedlog.sinks import writers
 from keyedlog.sources import records as src
@@ -60,6 +60,18 @@ def test_replays_and_saved_progress(spark):
     assert got == {(0, 3), (1, 5), (1, 6), (2, 1)}
 
 
+def test_join_small_broadcasts_only_within_its_bound(spark, capsys):
+    big = spark.createDataFrame([(p, o) for p in range(4) for o in range(5)], "partition int, offset long")
+    small = spark.createDataFrame([(0, 3), (2, 1), (2, 1), (9, 0)], "partition int, start long")
+    expected = sorted((p, o, s) for p, o in [(p, o) for p in range(4) for o in range(5)]
+                      for q, s in [(0, 3), (2, 1), (2, 1), (9, 0)] if p == q)
+    for bound, hinted in ((10, True), (3, False)):
+        out = joins.join_small(big, small, "partition", "inner", max_rows=bound)
+        assert sorted(tuple(r) for r in out.collect()) == expected
+        out.explain("extended")
+        assert ("broadcast" in capsys.readouterr().out.lower().split("== optimized")[0]) == hinted
+
+
 def test_union_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "seq long, value string")
     b = spark.createDataFrame([("k", 1, "x")], "key string, seq long, value string")

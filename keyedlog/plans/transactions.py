@@ -272,8 +272,7 @@ def merge_balances(spark: SparkSession, store: str, batch_log: DataFrame, batch_
     return stored.current(spark, bal_path)
 
 
-# Reference SQL (DuckDB, tables as views) for the queries that need no JSON
-# checks; used to test the plans above.
+# Reference SQL (DuckDB, tables as views) used to test the plans above.
 
 COUNT_RECORDS_BY_KEY_SQL = """
 SELECT decode(key) AS key, CAST(count(*) AS BIGINT) AS count
@@ -329,6 +328,66 @@ FROM txn_log
 """
 
 
+def _valid_sends_sql(where: str = "") -> str:
+    """Valid transactions, once per producer send: ``name, amount, time``.
+
+    A payload is valid when it is UTF-8 JSON text of an object whose amount
+    is an integer and whose time, when present and not null, is an ISO-8601
+    instant.  ``where`` filters the log before the de-duplication.
+    """
+    return rf"""
+WITH sends AS (
+  SELECT key, try(decode(value)) AS v FROM (
+    SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
+                                 ORDER BY "partition", "offset") AS rn
+    FROM txn_log {where})
+  WHERE rn = 1 AND key IS NOT NULL AND value IS NOT NULL),
+checked AS (
+  SELECT key, v,
+         CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT'
+                   AND json_type(v, '$.amount') IN ('UBIGINT', 'BIGINT')
+              THEN CASE WHEN json_type(v, '$.time') IS NULL OR json_type(v, '$.time') = 'NULL' THEN 'no time'
+                        WHEN json_type(v, '$.time') = 'VARCHAR'
+                             AND regexp_full_match(json_extract_string(v, '$.time'),
+                                 '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})')
+                        THEN 'time' END END AS ok
+  FROM sends)
+SELECT decode(key) AS name, CAST(json_extract(v, '$.amount') AS BIGINT) AS amount,
+       CASE WHEN ok = 'time' THEN CAST(json_extract_string(v, '$.time') AS TIMESTAMPTZ) END AS time
+FROM checked WHERE ok IS NOT NULL
+"""
+
+
+def _balances_sql(where: str = "") -> str:
+    return f"""
+SELECT name, CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS balance, max(time) AS time
+FROM ({_valid_sends_sql(where)}) GROUP BY name
+"""
+
+
+ACCOUNT_BALANCES_SQL = _balances_sql()
+
+BALANCE_AS_OF_TIME_SQL = _balances_sql(
+    """WHERE "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00'""")
+
+TRANSACTION_WINDOWS_SQL = f"""
+SELECT name, time_bucket(INTERVAL 10 MINUTE, time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, time) + INTERVAL 10 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS amount
+FROM ({_valid_sends_sql()}) WHERE time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TRANSACTION_SLIDING_WINDOWS_SQL = f"""
+WITH t AS (SELECT * FROM ({_valid_sends_sql()}) WHERE time IS NOT NULL),
+w AS (SELECT name, amount, time_bucket(INTERVAL 5 MINUTE, time) AS window_start FROM t
+      UNION ALL
+      SELECT name, amount, time_bucket(INTERVAL 5 MINUTE, time) - INTERVAL 5 MINUTE FROM t)
+SELECT name, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS amount
+FROM w GROUP BY 1, 2, 3
+"""
+
+
 # Entry points over a folder of stored topics -------------------------------------------
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,11 @@ CASES = {
     "replay_from_offsets": (transactions.replay_from_offsets_job, transactions.REPLAY_FROM_OFFSETS_SQL),
     "replay_from_time": (transactions.replay_from_time_job, transactions.REPLAY_FROM_TIME_SQL),
     "read_transaction_log": (transactions.read_transaction_log_job, transactions.READ_TRANSACTION_LOG_SQL),
+    "account_balances": (transactions.account_balances_job, transactions.ACCOUNT_BALANCES_SQL),
+    "balance_as_of_time": (transactions.balance_as_of_time_job, transactions.BALANCE_AS_OF_TIME_SQL),
+    "transaction_windows": (transactions.transaction_windows_job, transactions.TRANSACTION_WINDOWS_SQL),
+    "transaction_sliding_windows": (transactions.transaction_sliding_windows_job,
+                                    transactions.TRANSACTION_SLIDING_WINDOWS_SQL),
     "route_invoices": (invoices.route_invoices_job, invoices.ROUTE_INVOICES_SQL),
     "invoice_validity_by_store": (invoices.invoice_validity_by_store_job,
                                   invoices.INVOICE_VALIDITY_BY_STORE_SQL),

@@ -328,33 +328,56 @@ FROM txn_log
 """
 
 
-def _valid_sends_sql(where: str = "") -> str:
-    """Valid transactions, once per producer send: ``name, amount, time``.
-
-    A payload is valid when it is UTF-8 JSON text of an object whose amount
-    is an integer and whose time, when present and not null, is an ISO-8601
-    instant.  ``where`` filters the log before the de-duplication.
+def _checked_sql(records: str) -> str:
+    """Each row of ``records`` (a query over txn_log) with its payload
+    checked: ``reason`` is null for a valid value, else 'malformed',
+    'bad_amount' or 'bad_time' (first that applies); ``amount`` and ``time``
+    are decoded for valid values.
+
+    A value is valid when it is UTF-8 JSON text of an object whose amount is
+    an integer and whose time, when present and not null, is an ISO-8601
+    instant.
     """
     return rf"""
-WITH sends AS (
-  SELECT key, try(decode(value)) AS v FROM (
-    SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
-                                 ORDER BY "partition", "offset") AS rn
-    FROM txn_log {where})
-  WHERE rn = 1 AND key IS NOT NULL AND value IS NOT NULL),
-checked AS (
-  SELECT key, v,
-         CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT'
-                   AND json_type(v, '$.amount') IN ('UBIGINT', 'BIGINT')
-              THEN CASE WHEN json_type(v, '$.time') IS NULL OR json_type(v, '$.time') = 'NULL' THEN 'no time'
-                        WHEN json_type(v, '$.time') = 'VARCHAR'
-                             AND regexp_full_match(json_extract_string(v, '$.time'),
-                                 '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})')
-                        THEN 'time' END END AS ok
-  FROM sends)
-SELECT decode(key) AS name, CAST(json_extract(v, '$.amount') AS BIGINT) AS amount,
-       CASE WHEN ok = 'time' THEN CAST(json_extract_string(v, '$.time') AS TIMESTAMPTZ) END AS time
-FROM checked WHERE ok IS NOT NULL
+WITH r AS (SELECT *, try(decode(value)) AS v FROM ({records})),
+c AS (
+  SELECT *,
+         CASE WHEN value IS NULL THEN NULL
+              WHEN v IS NULL OR NOT json_valid(v) THEN 'malformed'
+              WHEN json_type(v) <> 'OBJECT' THEN 'malformed'
+              WHEN coalesce(json_type(v, '$.amount') NOT IN ('UBIGINT', 'BIGINT'), true) THEN 'bad_amount'
+              WHEN json_type(v, '$.time') IS NULL OR json_type(v, '$.time') = 'NULL' THEN NULL
+              WHEN json_type(v, '$.time') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(v, '$.time'),
+                       '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})')
+              THEN NULL
+              ELSE 'bad_time' END AS reason
+  FROM r)
+SELECT *,
+       CASE WHEN value IS NOT NULL AND reason IS NULL
+            THEN CAST(json_extract(v, '$.amount') AS BIGINT) END AS amount,
+       CASE WHEN value IS NOT NULL AND reason IS NULL AND json_type(v, '$.time') = 'VARCHAR'
+            THEN CAST(json_extract_string(v, '$.time') AS TIMESTAMPTZ) END AS time
+FROM c
+"""
+
+
+#: Records at distinct log positions (exact copies once).
+_POSITIONS_SQL = "SELECT DISTINCT * FROM txn_log"
+
+
+def _valid_sends_sql(where: str = "") -> str:
+    """Valid transactions, once per producer send (first appearance):
+    ``name, partition, offset, amount, time``.  ``where`` filters the log
+    before the de-duplication."""
+    sends = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
+                               ORDER BY "partition", "offset") AS rn
+  FROM txn_log {where}) WHERE rn = 1"""
+    return f"""
+SELECT decode(key) AS name, "partition", "offset", amount, time
+FROM ({_checked_sql(sends)}) WHERE key IS NOT NULL AND value IS NOT NULL AND reason IS NULL
 """
 
 
@@ -387,6 +410,33 @@ SELECT name, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
 FROM w GROUP BY 1, 2, 3
 """
 
+ACCOUNT_BALANCE_UPDATES_SQL = f"""
+SELECT name, "partition", "offset",
+       CAST(count(*) OVER w AS BIGINT) AS count, CAST(sum(amount) OVER w AS BIGINT) AS balance,
+       max(time) OVER w AS time
+FROM ({_valid_sends_sql()})
+WINDOW w AS (PARTITION BY name ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING)
+"""
+
+TRANSACTION_QUARANTINE_SQL = f"""
+SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, reason
+FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NOT NULL
+"""
+
+LATE_TRANSACTIONS_SQL = f"""
+SELECT "partition", "offset", decode(key) AS key, time AS event_time, "timestamp",
+       CAST(epoch_us("timestamp") - epoch_us(time) AS BIGINT) AS lag_us
+FROM ({_checked_sql(_POSITIONS_SQL)})
+WHERE value IS NOT NULL AND reason IS NULL AND time IS NOT NULL
+  AND "timestamp" - time > INTERVAL 10 MINUTE
+"""
+
+STAMP_EVENT_TIME_SQL = f"""
+SELECT "partition", "offset", coalesce(time, "timestamp") AS "timestamp", 0 AS timestamp_type,
+       time IS NOT NULL AS restamped
+FROM ({_checked_sql(_POSITIONS_SQL)})
+"""
+
 
 # Entry points over a folder of stored topics -------------------------------------------
 

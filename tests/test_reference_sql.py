@@ -36,6 +36,11 @@ CASES = {
     "transaction_windows": (transactions.transaction_windows_job, transactions.TRANSACTION_WINDOWS_SQL),
     "transaction_sliding_windows": (transactions.transaction_sliding_windows_job,
                                     transactions.TRANSACTION_SLIDING_WINDOWS_SQL),
+    "account_balance_updates": (transactions.account_balance_updates_job,
+                                transactions.ACCOUNT_BALANCE_UPDATES_SQL),
+    "transaction_quarantine": (transactions.transaction_quarantine_job, transactions.TRANSACTION_QUARANTINE_SQL),
+    "late_transactions": (transactions.late_transactions_job, transactions.LATE_TRANSACTIONS_SQL),
+    "stamp_event_time": (transactions.stamp_event_time_job, transactions.STAMP_EVENT_TIME_SQL),
     "route_invoices": (invoices.route_invoices_job, invoices.ROUTE_INVOICES_SQL),
     "invoice_validity_by_store": (invoices.invoice_validity_by_store_job,
                                   invoices.INVOICE_VALIDITY_BY_STORE_SQL),

@@ -437,6 +437,29 @@ SELECT "partition", "offset", coalesce(time, "timestamp") AS "timestamp", 0 AS t
 FROM ({_checked_sql(_POSITIONS_SQL)})
 """
 
+ACCOUNT_SESSIONS_SQL = f"""
+WITH t AS (SELECT name, amount, time FROM ({_valid_sends_sql()}) WHERE time IS NOT NULL),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER (PARTITION BY name ORDER BY time) <= INTERVAL 5 MINUTE
+                     THEN 0 ELSE 1 END AS opens FROM t),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY name ORDER BY time) AS session FROM g)
+SELECT name, min(time) AS session_start, max(time) + INTERVAL 5 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS amount
+FROM s GROUP BY name, session
+"""
+
+DECODE_TRANSACTIONS_JSON_SQL = f"""
+SELECT "partition", "offset", decode(key) AS key,
+       CASE WHEN reason IS NULL AND value IS NOT NULL AND json_type(v, '$.name') = 'VARCHAR'
+            THEN json_extract_string(v, '$.name') END AS name,
+       CAST(amount AS INTEGER) AS amount, time
+FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NULL
+"""
+
+DECODE_TRANSACTION_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(key) AS key, decode(value) AS value
+FROM txn_log
+"""
+
 
 # Entry points over a folder of stored topics -------------------------------------------
 

@@ -41,6 +41,11 @@ CASES = {
     "transaction_quarantine": (transactions.transaction_quarantine_job, transactions.TRANSACTION_QUARANTINE_SQL),
     "late_transactions": (transactions.late_transactions_job, transactions.LATE_TRANSACTIONS_SQL),
     "stamp_event_time": (transactions.stamp_event_time_job, transactions.STAMP_EVENT_TIME_SQL),
+    "account_sessions": (transactions.account_sessions_job, transactions.ACCOUNT_SESSIONS_SQL),
+    "decode_transactions_json": (transactions.decode_transactions_json_job,
+                                 transactions.DECODE_TRANSACTIONS_JSON_SQL),
+    "decode_transaction_records": (transactions.decode_transaction_records_job,
+                                   transactions.DECODE_TRANSACTION_RECORDS_SQL),
     "route_invoices": (invoices.route_invoices_job, invoices.ROUTE_INVOICES_SQL),
     "invoice_validity_by_store": (invoices.invoice_validity_by_store_job,
                                   invoices.INVOICE_VALIDITY_BY_STORE_SQL),

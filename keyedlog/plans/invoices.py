@@ -203,6 +203,13 @@ FROM (""" + FIRST_INVOICES_SQL + """)
 GROUP BY ALL
 """
 
+ITEM_SALES_BY_STORE_SQL = """
+SELECT store_id, li.item_code AS item_code, CAST(count(DISTINCT invoice_number) AS BIGINT) AS invoices,
+       CAST(sum(li.item_qty) AS BIGINT) AS quantity, CAST(sum(li.total_value) AS DECIMAL(28,2)) AS value
+FROM (SELECT invoice_number, store_id, unnest(line_items) AS li FROM (""" + FIRST_INVOICES_SQL + """))
+GROUP BY ALL
+"""
+
 
 # Entry points over a folder of stored topics -------------------------------------------
 

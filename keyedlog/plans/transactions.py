@@ -423,6 +423,11 @@ SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value,
 FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NOT NULL
 """
 
+QUARANTINE_BY_REASON_HOURLY_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, reason, CAST(count(*) AS BIGINT) AS records
+FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
 LATE_TRANSACTIONS_SQL = f"""
 SELECT "partition", "offset", decode(key) AS key, time AS event_time, "timestamp",
        CAST(epoch_us("timestamp") - epoch_us(time) AS BIGINT) AS lag_us

@@ -40,6 +40,8 @@ CASES = {
                                 transactions.ACCOUNT_BALANCE_UPDATES_SQL),
     "transaction_quarantine": (transactions.transaction_quarantine_job, transactions.TRANSACTION_QUARANTINE_SQL),
     "late_transactions": (transactions.late_transactions_job, transactions.LATE_TRANSACTIONS_SQL),
+    "quarantine_by_reason_hourly": (transactions.quarantine_by_reason_hourly_job,
+                                    transactions.QUARANTINE_BY_REASON_HOURLY_SQL),
     "stamp_event_time": (transactions.stamp_event_time_job, transactions.STAMP_EVENT_TIME_SQL),
     "account_sessions": (transactions.account_sessions_job, transactions.ACCOUNT_SESSIONS_SQL),
     "decode_transactions_json": (transactions.decode_transactions_json_job,
@@ -55,6 +57,7 @@ CASES = {
     "reward_point_totals": (invoices.reward_point_totals_job, invoices.REWARD_POINT_TOTALS_SQL),
     "loyalty_rewards": (invoices.loyalty_rewards_job, invoices.LOYALTY_REWARDS_SQL),
     "store_hourly_sales": (invoices.store_hourly_sales_job, invoices.STORE_HOURLY_SALES_SQL),
+    "item_sales_by_store": (invoices.item_sales_by_store_job, invoices.ITEM_SALES_BY_STORE_SQL),
     "end_offsets": (logs.end_offsets_job, logs.END_OFFSETS_SQL),
     "partition_skew": (logs.partition_skew_job, logs.PARTITION_SKEW_SQL),
 }

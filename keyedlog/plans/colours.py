@@ -269,6 +269,26 @@ FAVOURITE_COLOUR_KEYED_SQL = _colour_counts_sql(KEPT_KEYED_VOTES_SQL)
 COLOUR_COUNTS_AS_OF_SQL = _colour_counts_sql(
     f"SELECT * FROM ({KEPT_KEYED_VOTES_SQL}) WHERE ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00'")
 
+def _changelog_sql(votes: str, value: str) -> str:
+    """Running count per ``value`` after each vote in seq order: step 0 takes
+    the user off the old value, step 1 adds them to the new one (a null new
+    value only subtracts)."""
+    return f"""
+WITH v AS (SELECT seq, {value} AS new, lag({value}) OVER (PARTITION BY key ORDER BY seq) AS old FROM ({votes})),
+d AS (SELECT seq, 0 AS step, old AS {value}, -1 AS delta FROM v WHERE old IS NOT NULL
+      UNION ALL
+      SELECT seq, 1 AS step, new AS {value}, 1 AS delta FROM v WHERE new IS NOT NULL)
+SELECT seq, step, {value},
+       CAST(sum(delta) OVER (PARTITION BY {value} ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM d
+"""
+
+
+FAVOURITE_COLOUR_KEYED_CHANGELOG_SQL = _changelog_sql(KEPT_KEYED_VOTES_SQL, "colour")
+
+COLOUR_CHANGELOG_WITH_DELETES_SQL = _changelog_sql(
+    "SELECT seq, key, value FROM keyed_votes WHERE key IS NOT NULL", "value")
+
 VOTE_HOURLY_TREND_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour_start, colour,
        CAST(count(*) AS BIGINT) AS votes, CAST(count(DISTINCT key) AS BIGINT) AS voters

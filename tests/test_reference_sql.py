@@ -24,6 +24,10 @@ CASES = {
     "favourite_colour_keyed": (colours.favourite_colour_keyed_job, colours.FAVOURITE_COLOUR_KEYED_SQL),
     "colour_counts_as_of": (colours.colour_counts_as_of_job, colours.COLOUR_COUNTS_AS_OF_SQL),
     "vote_hourly_trend": (colours.vote_hourly_trend_job, colours.VOTE_HOURLY_TREND_SQL),
+    "favourite_colour_keyed_changelog": (colours.favourite_colour_keyed_changelog_job,
+                                         colours.FAVOURITE_COLOUR_KEYED_CHANGELOG_SQL),
+    "colour_changelog_with_deletes": (colours.colour_changelog_with_deletes_job,
+                                      colours.COLOUR_CHANGELOG_WITH_DELETES_SQL),
     "count_records_by_key": (transactions.count_records_by_key_job, transactions.COUNT_RECORDS_BY_KEY_SQL),
     "key_partition_check": (transactions.key_partition_check_job, transactions.KEY_PARTITION_CHECK_SQL),
     "drop_transaction_redeliveries": (transactions.drop_transaction_redeliveries_job,

@@ -84,3 +84,32 @@ SELECT t.topic, t."partition", CAST(t.records AS BIGINT) AS records, CAST(t.keys
        CAST(coalesce(r.n, 0) AS DOUBLE) / t.records AS top_key_share
 FROM tot t LEFT JOIN ranked r ON t.topic = r.topic AND t."partition" = r."partition" AND r.rn = 1
 """
+
+
+def _field_issue_sql(field: str, accepted: str) -> str:
+    """``missing`` or ``retyped`` rows for one expected payload field."""
+    t = f"json_type(v, '$.{field}')"
+    return f"""
+SELECT '{field}' AS field, CASE WHEN {t} IS NULL THEN 'missing' ELSE 'retyped' END AS issue, "offset"
+FROM objects WHERE {t} IS NULL OR NOT ({accepted})"""
+
+
+#: A JSON integer counts as an integer field only if it fits a 64-bit long.
+_LONG_TYPE = ("json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT') "
+              "AND try_cast(json_extract(v, '$.amount') AS BIGINT) IS NOT NULL")
+
+TRANSACTION_SCHEMA_DRIFT_SQL = f"""
+WITH c AS (SELECT "offset", v, reason FROM ({txn._checked_sql(txn._POSITIONS_SQL)}) WHERE value IS NOT NULL),
+objects AS (SELECT "offset", v FROM c WHERE reason IS DISTINCT FROM 'malformed'),
+issues AS (
+  SELECT '*' AS field, 'malformed' AS issue, "offset" FROM c WHERE reason = 'malformed'
+  UNION ALL {_field_issue_sql('name', "json_type(v, '$.name') = 'VARCHAR'")}
+  UNION ALL {_field_issue_sql('amount', _LONG_TYPE)}
+  UNION ALL {_field_issue_sql('time', "json_type(v, '$.time') = 'VARCHAR'")}
+  UNION ALL
+  SELECT k AS field, 'extra' AS issue, "offset"
+  FROM (SELECT "offset", unnest(json_keys(v)) AS k FROM objects)
+  WHERE k NOT IN ('name', 'amount', 'time'))
+SELECT field, issue, CAST(count(*) AS BIGINT) AS records, CAST(min("offset") AS BIGINT) AS example_offset
+FROM issues GROUP BY field, issue
+"""

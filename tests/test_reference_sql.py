@@ -64,6 +64,7 @@ CASES = {
     "item_sales_by_store": (invoices.item_sales_by_store_job, invoices.ITEM_SALES_BY_STORE_SQL),
     "end_offsets": (logs.end_offsets_job, logs.END_OFFSETS_SQL),
     "partition_skew": (logs.partition_skew_job, logs.PARTITION_SKEW_SQL),
+    "transaction_schema_drift": (logs.transaction_schema_drift_job, logs.TRANSACTION_SCHEMA_DRIFT_SQL),
 }
 
 

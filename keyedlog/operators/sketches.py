@@ -74,15 +74,18 @@ def frequent_items(df: DataFrame, c: str, support: float, error: float,
     Guarantees, for ``N`` non-null values of ``c``: every item with count
     ``>= support * N`` is returned; none with count ``< (support - error) * N``
     is; each ``estimate`` lies in ``[count - error * N, count]``.  ``total``
-    (``N``) is counted when not given.
+    (``N``) is taken from the per-task summaries when not given.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = math.ceil(1.0 / error)
     items = df.select(F.col(c).cast("string").alias("item")).filter(F.col("item").isNotNull())
-    if total is None:
-        total = items.count()
     partial = items.mapInPandas(_misra_gries(k, "item"), "item string, estimate long, n long")
+    if total is None:
+        # Each task also reports how many items it read, so N comes from the
+        # kept summaries (at most k + 1 rows per task) without a second scan.
+        partial = partial.persist()
+        total = partial.agg(F.sum("n")).first()[0] or 0
     summary = (partial.filter(F.col("item").isNotNull())
                .groupBy("item").agg(F.sum("estimate").alias("estimate")))
     threshold = (support - error) * total

@@ -124,14 +124,20 @@ def drop_redeliveries_stream(spark: SparkSession, source: str, output: str, chec
 
 def _valid_timed_sends(log: DataFrame, delay: str) -> DataFrame:
     """Valid transactions with a payload time, first arrival of each send
-    within the event-time watermark."""
+    within the event-time watermark.
+
+    Each send is judged by its first arrival, and the validity filter stays
+    above the de-duplication: pushed below it, the filter would inline (and
+    repeat) the JSON parse of every payload.
+    """
     d = transactions.decode_transactions(log)
     ok = (F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
           & F.col("time").isNotNull())
-    return (d.filter(ok)
-            .select("producer_id", "producer_seq", F.col("key_text").alias("name"), "amount", "time")
+    return (d.select("producer_id", "producer_seq", F.col("key_text").alias("name"), "amount", "time",
+                     ok.alias("_ok"))
             .withWatermark("time", delay)
-            .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"]))
+            .dropDuplicatesWithinWatermark(["producer_id", "producer_seq"])
+            .filter(F.col("_ok")).drop("_ok"))
 
 
 def transaction_windows_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

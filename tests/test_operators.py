@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.operators import audit, joins, scans, state, tables
+from keyedlog.operators import audit, joins, scans, sketches, state, tables
 from keyedlog.operators import records as rec
 from keyedlog.sinks import writers
 from keyedlog.sources import records as src
@@ -255,3 +255,20 @@ def test_integer_and_uuid_codecs_through_records(spark):
     u = rec.decode_records(rec.encode_records(df, "u", "u", key_type="uuid", value_format="uuid"),
                            key_type="uuid", value_type="uuid").collect()
     assert [r.key for r in u] == ["3f0c1d8e-0000-4000-8000-000000000001", ""]
+
+
+def test_frequent_items_bounds_and_empty_input(spark):
+    # Skewed items spread over several partitions, plus nulls that are not counted.
+    items = ["a"] * 400 + ["b"] * 150 + ["c"] * 40 + [f"x{i}" for i in range(400)] + [None] * 30
+    df = spark.createDataFrame([(v,) for v in items], "item string").repartition(5)
+    exact = pd.Series([v for v in items if v is not None]).value_counts().to_dict()
+    n = sum(exact.values())
+    got = {r.item: r.estimate for r in sketches.frequent_items(df, "item", 0.1, 0.02).collect()}
+    assert {w for w, c in exact.items() if c >= 0.1 * n} <= set(got)
+    for w, e in got.items():
+        assert exact[w] >= (0.1 - 0.02) * n
+        assert exact[w] - 0.02 * n <= e <= exact[w]
+    given = {r.item: r.estimate for r in sketches.frequent_items(df, "item", 0.1, 0.02, total=n).collect()}
+    assert given == got
+    empty = spark.createDataFrame([], "item string")
+    assert sketches.frequent_items(empty, "item", 0.1, 0.02).collect() == []

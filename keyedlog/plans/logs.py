@@ -99,7 +99,7 @@ _LONG_TYPE = ("json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT') "
               "AND try_cast(json_extract(v, '$.amount') AS BIGINT) IS NOT NULL")
 
 TRANSACTION_SCHEMA_DRIFT_SQL = f"""
-WITH c AS (SELECT "offset", v, reason FROM ({txn._checked_sql(txn._POSITIONS_SQL)}) WHERE value IS NOT NULL),
+WITH c AS (SELECT "offset", v, reason FROM ({txn.checked_payloads_sql(txn.POSITIONS_SQL)}) WHERE value IS NOT NULL),
 objects AS (SELECT "offset", v FROM c WHERE reason IS DISTINCT FROM 'malformed'),
 issues AS (
   SELECT '*' AS field, 'malformed' AS issue, "offset" FROM c WHERE reason = 'malformed'

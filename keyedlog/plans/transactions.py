@@ -328,7 +328,7 @@ FROM txn_log
 """
 
 
-def _checked_sql(records: str) -> str:
+def checked_payloads_sql(records: str) -> str:
     """Each row of ``records`` (a query over txn_log) with its payload
     checked: ``reason`` is null for a valid value, else 'malformed',
     'bad_amount' or 'bad_time' (first that applies); ``amount`` and ``time``
@@ -363,7 +363,7 @@ FROM c
 
 
 #: Records at distinct log positions (exact copies once).
-_POSITIONS_SQL = "SELECT DISTINCT * FROM txn_log"
+POSITIONS_SQL = "SELECT DISTINCT * FROM txn_log"
 
 
 def _valid_sends_sql(where: str = "") -> str:
@@ -377,7 +377,7 @@ SELECT * EXCLUDE (rn) FROM (
   FROM txn_log {where}) WHERE rn = 1"""
     return f"""
 SELECT decode(key) AS name, "partition", "offset", amount, time
-FROM ({_checked_sql(sends)}) WHERE key IS NOT NULL AND value IS NOT NULL AND reason IS NULL
+FROM ({checked_payloads_sql(sends)}) WHERE key IS NOT NULL AND value IS NOT NULL AND reason IS NULL
 """
 
 
@@ -420,18 +420,18 @@ WINDOW w AS (PARTITION BY name ORDER BY "partition", "offset" ROWS UNBOUNDED PRE
 
 TRANSACTION_QUARANTINE_SQL = f"""
 SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, reason
-FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NOT NULL
+FROM ({checked_payloads_sql(POSITIONS_SQL)}) WHERE reason IS NOT NULL
 """
 
 QUARANTINE_BY_REASON_HOURLY_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour_start, reason, CAST(count(*) AS BIGINT) AS records
-FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NOT NULL GROUP BY 1, 2
+FROM ({checked_payloads_sql(POSITIONS_SQL)}) WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 
 LATE_TRANSACTIONS_SQL = f"""
 SELECT "partition", "offset", decode(key) AS key, time AS event_time, "timestamp",
        CAST(epoch_us("timestamp") - epoch_us(time) AS BIGINT) AS lag_us
-FROM ({_checked_sql(_POSITIONS_SQL)})
+FROM ({checked_payloads_sql(POSITIONS_SQL)})
 WHERE value IS NOT NULL AND reason IS NULL AND time IS NOT NULL
   AND "timestamp" - time > INTERVAL 10 MINUTE
 """
@@ -439,7 +439,7 @@ WHERE value IS NOT NULL AND reason IS NULL AND time IS NOT NULL
 STAMP_EVENT_TIME_SQL = f"""
 SELECT "partition", "offset", coalesce(time, "timestamp") AS "timestamp", 0 AS timestamp_type,
        time IS NOT NULL AS restamped
-FROM ({_checked_sql(_POSITIONS_SQL)})
+FROM ({checked_payloads_sql(POSITIONS_SQL)})
 """
 
 ACCOUNT_SESSIONS_SQL = f"""
@@ -457,7 +457,7 @@ SELECT "partition", "offset", decode(key) AS key,
        CASE WHEN reason IS NULL AND value IS NOT NULL AND json_type(v, '$.name') = 'VARCHAR'
             THEN json_extract_string(v, '$.name') END AS name,
        CAST(amount AS INTEGER) AS amount, time
-FROM ({_checked_sql(_POSITIONS_SQL)}) WHERE reason IS NULL
+FROM ({checked_payloads_sql(POSITIONS_SQL)}) WHERE reason IS NULL
 """
 
 DECODE_TRANSACTION_RECORDS_SQL = """

@@ -9,9 +9,10 @@ Pairs whose estimate is clearly too low are dropped, and the others are
 confirmed by comparing the full sets.
 
 Only one document of each distinct set takes part.  Within a band's bucket
-every set is first compared with one centre.  Sets that this leaves in
-different components are then compared across components, so large groups of
-copies never meet in pairs, and no link that a bucket holds is lost.
+every set is first compared with one centre, and centres differ between
+bands.  Sets that this leaves in different components are then compared
+across components, so large groups of copies do not meet in pairs, and no
+link that a bucket holds is lost.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ from keyedlog.llm.hashing import BASE, INVERSE, mix, powers
 SHINGLE_WORDS, SIMILARITY = 5, 80
 #: At a similarity of 0.8, one pair in 150,000 agrees on no band.
 BANDS, BAND_ROWS = 30, 5
+#: Sets that the members of a large group are compared with at first.
+CENTRES = 8
 #: Minima whose lowest two bits are kept, 32 to a number.
 PACKED = 128
-#: Five standard deviations of the estimate, by which a candidate may miss the threshold.
-TOLERANCE = 0.22
+#: Four standard deviations of the estimate, by which a candidate may miss the threshold.
+TOLERANCE = 0.16
+#: Shingles of recently compared texts that a task remembers.
+REMEMBERED = 4_000_000
 
 _RNG = np.random.default_rng(2024)
 _BYTE = _RNG.integers(0, 2 ** 64, 256, np.uint64)
@@ -162,16 +167,18 @@ def _similar(width: int, similarity: int):
     @F.arrow_udf(BooleanType())
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         sets: dict[str, np.ndarray] = {}
-        out = []
+        out, held = [], 0
         for pair in zip(a.to_pylist(), b.to_pylist()):
+            if held > REMEMBERED:
+                sets, held = {}, 0
             for text in pair:
                 if text not in sets:
-                    if len(sets) > 200:
-                        sets = {t: sets[t] for t in pair if t in sets}
                     sets[text] = np.concatenate([h for *_, h in shingle_sets(pa.array([text]), width)])
+                    held += len(sets[text])
             x, y = (sets[t] for t in pair)
-            either = len(np.union1d(x, y))
-            out.append(100 * (len(x) + len(y) - either) >= similarity * either)
+            both = np.sort(np.concatenate((x, y)))
+            both = int((both[1:] == both[:-1]).sum())
+            out.append(100 * both >= similarity * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
     return similar
 
@@ -193,7 +200,7 @@ def _confirmed(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Dat
     near = (pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
             .where(estimate(F.col("a_bits"), F.col("b_bits")) >= similarity / 100 - TOLERANCE).select("a", "b"))
     near = saved(spark, near, "near-pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = near.select(F.col("a").alias("key")).unionAll(near.select("b")).distinct()
     wanted = saved(spark, wanted.join(sets.select("key", "first_id"), "key"), "wanted-sets")
     ids = small(wanted.select("first_id").distinct(), 1_000_000)
     texts = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
@@ -214,12 +221,16 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHI
     signed = saved(spark, _signed(docs, width), "signatures")
     sets = saved(spark, signed.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "sets")
-    places = sets.select("key", F.explode("bands").alias("bucket"))
-    centres = (places.groupBy("bucket").agg(F.min("key").alias("centre"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
+    places = (sets.select("key", F.posexplode("bands").alias("band", "bucket"))
+              .withColumn("turn", F.xxhash64(F.col("band") % CENTRES)).drop("band"))
+    # a large group of copies shares every bucket; the turn makes its centres differ
+    centres = (places.groupBy("bucket", "turn").agg(F.min(F.col("key").bitwiseXOR(F.col("turn"))).alias("least"),
+                                                    F.count(F.lit(1)).alias("n")).where("n > 1")
+               .select("bucket", F.col("least").bitwiseXOR(F.col("turn")).alias("centre")))
+    places = places.drop("turn")
     members = saved(spark, places.join(centres, "bucket"), "buckets")
     links = _confirmed(spark, docs, sets, members.where("key <> centre").select(
-        F.col("key").alias("a"), F.col("centre").alias("b")).distinct(), width, similarity)
+        F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), width, similarity)
     groups = saved(spark, connected_components(spark, links), "components")
 
     placed = (members.select("bucket", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -232,7 +243,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHI
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket"))
                     & ((F.col("b.root") == F.col("b.main")) | (F.col("a.root") < F.col("b.root")))
                     & (estimate(F.col("a.bits"), F.col("b.bits")) >= similarity / 100 - TOLERANCE))
-    more = across.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
+    more = across.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
     more = _confirmed(spark, docs, sets, more.join(links, ["a", "b"], "left_anti"), width, similarity)
     if not more.isEmpty():
         groups = saved(spark, connected_components(spark, links.unionAll(more)), "components")

@@ -23,8 +23,13 @@ def _col(c: str | Column) -> Column:
 
 
 def utf8_decode(c: str | Column) -> Column:
-    """Bytes to text; null stays null, empty bytes give ''."""
-    return F.decode(_col(c), "UTF-8")
+    """Bytes to text; null stays null, empty bytes give ''.
+
+    Bytes that are not UTF-8 give U+FFFD followed by their hexadecimal digits,
+    so different keys stay different.
+    """
+    c = _col(c)
+    return F.when(F.is_valid_utf8(c), c.cast("string")).otherwise(F.concat(F.lit("\ufffd"), F.hex(c)))
 
 
 def utf8_encode(c: str | Column) -> Column:

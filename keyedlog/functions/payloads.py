@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: of 1 to 9 digits, and 'Z' or a numeric UTC offset.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 MALFORMED = "malformed"
@@ -44,14 +44,17 @@ def parse_json_object(value: str | Column) -> Column:
     """Binary or text payload to a VARIANT, or null when it is not valid
     UTF-8 JSON text of an object.
 
-    The text is parsed once; a successful parse whose first non-blank
-    character is ``{`` is an object, so no second pass over the value is
-    needed to check its type.
+    The text is parsed once, as the first element of an array whose second
+    one is a hash of the text.  Anything after the object, which the parser
+    would ignore, makes the array invalid or moves the hash.
     """
     v = _col(value)
-    text = F.decode(v, "UTF-8")
+    text = v.cast("string")
+    mark = F.xxhash64(v)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     is_obj = F.is_valid_utf8(v) & text.rlike(r"^[ \t\r\n]*\{")
-    return F.when(is_obj, F.try_parse_json(text))
+    whole = F.try_variant_get(pair, "$[1]", "long") == mark
+    return F.when(is_obj & whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def variant_type(j: Column, path: str) -> Column:
@@ -70,7 +73,7 @@ def transaction_fields(j: Column) -> dict[str, Column]:
 
     ``j`` is the result of :func:`parse_json_object` (null = malformed).
     Returns columns ``reason`` (null when valid), ``name``, ``amount``
-    (INT), ``time`` (TIMESTAMP).
+    (BIGINT), ``time`` (TIMESTAMP).
     """
     amount_type = variant_type(j, "$.amount")
     time_type = variant_type(j, "$.time")
@@ -86,6 +89,6 @@ def transaction_fields(j: Column) -> dict[str, Column]:
     return {
         "reason": reason,
         "name": F.when(name_type == F.lit("STRING"), F.variant_get(j, "$.name", "string")),
-        "amount": F.when(amount_ok, F.try_variant_get(j, "$.amount", "int")),
+        "amount": F.when(amount_ok, F.try_variant_get(j, "$.amount", "long")),
         "time": F.when(time_present & (time_type == F.lit("STRING")), time_ts),
     }

@@ -38,9 +38,8 @@ def split_keep_leading(c: str | Column, sep: str) -> Column:
     """
     c = _col(c)
     pat = re.escape(sep)
-    # Strip trailing separators with an end-of-input anchor (\z), so a final
-    # line terminator in the value is not mistaken for the end.
-    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    # A single character is trimmed in one pass, however long its runs are.
+    stripped = F.rtrim(c, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (F.when(c.isNull(), F.lit(None))
             .when((c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pat, -1)))

@@ -55,15 +55,14 @@ def _prior_over_blocks(kind: str, c: Column, w) -> Column:
     return _running(kind, c, w)
 
 
-def _with_block(df: DataFrame, key: list[str], block: Column) -> DataFrame:
-    # Keys and blocks are never null here; saying so up front keeps the two
-    # uses of the scanned rows identical (no filter is inferred for one side
-    # of the join only), so Spark shuffles the input once and reuses it.
-    d = df.withColumn(_BLK, block)
-    cond = F.col(_BLK).isNotNull()
-    for k in key:
-        cond = cond & F.col(k).isNotNull()
-    return d.filter(cond)
+def join_per_block(rows: DataFrame, per_block: DataFrame, columns: list[str]) -> DataFrame:
+    """Left join on ``columns``, where a null key or block equals itself."""
+    names = {c: f"_on_{c}" for c in columns}
+    right = per_block.withColumnsRenamed(names)
+    same = F.lit(True)
+    for c, name in names.items():
+        same = same & F.col(c).eqNullSafe(F.col(name))
+    return rows.join(right, same, "left").drop(*names.values())
 
 
 def seq_block(c: str | Column, width: int) -> Column:
@@ -78,18 +77,19 @@ ROWS_PER_BLOCK = 500_000
 
 def block_width(df: DataFrame, c: str | Column, rows_per_block: int = ROWS_PER_BLOCK) -> int | None:
     """A width for integer order column ``c`` such that a block holds about
-    ``rows_per_block`` records (one small aggregate: min, max, count), or
-    None when all records fit in one block and no blocking is needed.
+    ``rows_per_block`` records (one small aggregate: two percentiles and a
+    count), or None when all records fit in one block and no blocking is needed.
 
     With values spread evenly, a block of this width holds at most that many
     records of any single key, however hot the key is, and the number of
-    blocks grows with the data.
+    blocks grows with the data.  The width comes from the middle 98% of the
+    values, so a few stray ones do not make all blocks wide.
     """
     c = F.col(c) if isinstance(c, str) else c
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).first()
-    if row is None or row["lo"] is None or int(row["n"]) <= rows_per_block:
+    row = df.agg(F.percentile_approx(c, [0.01, 0.99], 1000).alias("ends"), F.count(c).alias("n")).first()
+    if row is None or row["ends"] is None or int(row["n"]) <= rows_per_block:
         return None
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    span = int(row["ends"][1]) - int(row["ends"][0]) + 1
     return max(1, span * rows_per_block // int(row["n"]))
 
 
@@ -120,7 +120,7 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
         base = [c for c in df.columns if c not in cols]
         return df.select(*base, *[_running(k, c, w).alias(n) for n, (k, c) in cols.items()])
 
-    d = _with_block(df, key, block)
+    d = df.withColumn(_BLK, block)
     w_in = (Window.partitionBy(*key, _BLK).orderBy(*order_by)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = d.select("*", *[_running(k, c, w_in).alias(f"_r_{n}") for n, (k, c) in cols.items()])
@@ -135,7 +135,7 @@ def running_aggregate(df: DataFrame, key: Sequence[str], order_by: Sequence[str
                .rowsBetween(Window.unboundedPreceding, -1))
     prior = totals.select(*key, _BLK, *[_prior_over_blocks(k, F.col(f"_t_{n}"), w_prior).alias(f"_p_{n}")
                                         for n, (k, c) in cols.items()])
-    joined = inner.join(prior, on=[*key, _BLK], how="left")
+    joined = join_per_block(inner, prior, [*key, _BLK])
     base = [c for c in df.columns if c not in cols]
     out = joined.select(*base, *[_combine(k, F.col(f"_p_{n}"), F.col(f"_r_{n}")).alias(n)
                                  for n, (k, c) in cols.items()])
@@ -157,7 +157,7 @@ def previous_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str |
         w = Window.partitionBy(*key).orderBy(*order_by)
         return df.select("*", *[F.lag(v).over(w).alias(f"{prefix}{v}") for v in values])
 
-    d = _with_block(df, key, block)
+    d = df.withColumn(_BLK, block)
     w_in = Window.partitionBy(*key, _BLK).orderBy(*order_by)
     inner = d.select("*", F.row_number().over(w_in).alias("_rn"),
                      *[F.lag(v).over(w_in).alias(f"_l_{v}") for v in values])
@@ -167,7 +167,7 @@ def previous_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str |
         F.max_by(F.struct(*[F.col(v) for v in values]), order_struct).alias("_last"))
     w_blk = Window.partitionBy(*key).orderBy(_BLK)
     prev_last = last.select(*key, _BLK, F.lag("_last").over(w_blk).alias("_pl"))
-    joined = inner.join(prev_last, on=[*key, _BLK], how="left")
+    joined = join_per_block(inner, prev_last, [*key, _BLK])
     return joined.select(*df.columns, *[
         F.when(F.col("_rn") == 1, F.col(f"_pl.{v}")).otherwise(F.col(f"_l_{v}")).alias(f"{prefix}{v}")
         for v in values])

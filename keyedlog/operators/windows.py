@@ -92,10 +92,6 @@ def _session_starts_blocked(df: DataFrame, key: list[str], order: list[str], ts:
     """
     blk = "_sblk"
     d = df.withColumn(blk, timeframes.floor_time(ts, block_seconds))
-    cond = F.col(blk).isNotNull()
-    for k in key:
-        cond = cond & F.col(k).isNotNull()
-    d = d.filter(cond)
     w_in = Window.partitionBy(*key, blk).orderBy(*order)
     run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(ts).over(w_in)
@@ -116,6 +112,6 @@ def _session_starts_blocked(df: DataFrame, key: list[str], order: list[str], ts:
              .withColumn("_best", F.greatest("_fmark", "_bmax"))
              .withColumn("_prior", F.max("_best").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)))
              .select(*key, blk, F.greatest("_prior", "_fmark").alias("_carry")))
-    joined = inner.join(carry, on=[*key, blk], how="left")
+    joined = scans.join_per_block(inner, carry, [*key, blk])
     return joined.withColumn("session_start", F.greatest("_carry", "_run")).drop(
         "_known", "_run", "_carry", blk)

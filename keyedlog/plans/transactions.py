@@ -140,7 +140,7 @@ def decoded_payloads(log: DataFrame) -> DataFrame:
     """Typed payload fields for null or valid values, one row per position."""
     d = _decoded_positions(log, F.col("key_text").alias("key"), "name", "amount", "time", "reason")
     return d.filter(F.col("reason").isNull()).select(
-        "partition", "offset", "key", "name", "amount", "time")
+        "partition", "offset", "key", "name", F.col("amount").try_cast("int").alias("amount"), "time")
 
 
 def records_per_key(log: DataFrame) -> DataFrame:

@@ -64,9 +64,10 @@ def word_count_records(counts: DataFrame) -> DataFrame:
         codecs.bytes_to_long(value).alias("decoded"))
 
 
-def approx_distinct_words(lines: DataFrame, value: str = "value", lg_k: int = 14) -> DataFrame:
-    """One row ``distinct_words``: an HLL estimate of the distinct words."""
-    return sketches.approx_distinct(line_words(lines, value), "word", lg_k, name="distinct_words")
+def approx_distinct_words(lines: DataFrame, value: str = "value", error: float = 0.01) -> DataFrame:
+    """One row ``distinct_words``: an estimate of the distinct words that does
+    not depend on how the lines are divided over tasks."""
+    return line_words(lines, value).agg(F.approx_count_distinct("word", error).alias("distinct_words"))
 
 
 def approx_word_frequencies(lines: DataFrame, support: float = 0.001, error: float = 0.0001,

@@ -170,10 +170,20 @@ def account_sessions_stream(spark: SparkSession, source: str, output: str, check
 
 # invoices ------------------------------------------------------------------------
 
+_LOG_ORDER = ["timestamp", "source_topic", "partition", "offset"]
+
+
+def _first_copy(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The copy of an invoice that is first in log order, once for all batches."""
+    copies = pd.concat(list(pdfs), ignore_index=True)
+    if not state.exists:
+        state.update((True,))
+        yield copies.sort_values(_LOG_ORDER).head(1)
+
+
 def _reward_totals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per customer: running point total over rewarded invoices in log order."""
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(
-        ["timestamp", "source_topic", "partition", "offset"])
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(_LOG_ORDER)
     total = state.get[0] if state.exists else None
     total = decimal.Decimal(0) if total is None else total
     rows = []
@@ -191,7 +201,11 @@ def loyalty_rewards_stream(spark: SparkSession, source: str, output: str, checkp
     across batches so a redelivery earns nothing, and totals are durable
     per-customer state."""
     inv = _stream(spark, source, "pos_invoices", max_files)
-    firsts = inv.dropDuplicates(["invoice_number"])
+    columns = ["invoice_number", "customer_type", "customer_id", "total_amount", *_LOG_ORDER]
+    copies = inv.select(*columns)
+    firsts = copies.groupBy("invoice_number").applyInPandasWithState(
+        _first_copy, outputStructType=copies.schema, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     kept = invoices.prime_invoices(firsts, customer_type)
     points = (F.col("total_amount") * F.lit(invoices.POINTS_RATE).cast("decimal(3,2)")).cast("decimal(38,4)")
     rewarded = kept.select("invoice_number", "customer_id", "timestamp", "source_topic", "partition",

@@ -265,20 +265,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     groups = saved(spark, near_duplicate_groups(spark, docs), "duplicate-groups")
     stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    tied = saved(spark, stay.where("root is not null").groupBy("root").agg(
-        F.count(F.lit(1)).alias("n"), F.first("component_id").alias("tied_id")).where("n > 1"), "tied-documents")
+    repeated = saved(spark, groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        F.col("doc_id").alias("__twice")), "repeated-ids")
     gone = saved(spark, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-                 .select(F.col("doc_id").alias("gone_id")).distinct(), "near-duplicates")
+                 .select(F.col("doc_id").alias("__gone")).distinct(), "near-duplicates")
     same = lambda other: F.col("doc_id").eqNullSafe(F.col(other))
-    if tied.isEmpty():
-        return docs.join(small(gone, 1_000_000), same("gone_id"), "left_anti")
+    if repeated.isEmpty():
+        return docs.join(small(gone, 1_000_000), same("__gone"), "left_anti")
     # ids that occur twice: tell rows apart by their sets and keep one row for each component
-    ids = small(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        F.col("doc_id").alias("twice")), 1_000_000)
-    once = docs.join(ids, same("twice"), "left_anti").join(small(gone, 1_000_000), same("gone_id"), "left_anti")
-    roots = stay.select("key", "root", F.col("doc_id").alias("stay_id")).where("key is not null").distinct()
-    twice = docs.join(ids, same("twice"), "left_semi").withColumn("__key", _set_key(SHINGLE_WORDS)("text"))
-    kept = (twice.join(roots, (F.col("__key") == F.col("key")) & same("stay_id")).dropDuplicates(["root"])
+    ids = small(repeated, 1_000_000)
+    once = docs.join(ids, same("__twice"), "left_anti").join(small(gone, 1_000_000), same("__gone"), "left_anti")
+    roots = (stay.where("key is not null").select(F.col("key").alias("__set"), F.col("root").alias("__root"),
+                                                  F.col("doc_id").alias("__stay")).distinct())
+    twice = docs.join(ids, same("__twice"), "left_semi").withColumn("__key", _set_key(SHINGLE_WORDS)("text"))
+    kept = (twice.join(roots, (F.col("__key") == F.col("__set")) & same("__stay")).dropDuplicates(["__root"])
             .select(*docs.columns))
     wordless = twice.where("__key = 0").select(*docs.columns)
     return once.unionAll(kept).unionAll(wordless)

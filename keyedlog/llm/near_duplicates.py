@@ -12,7 +12,9 @@ Only one document of each distinct set takes part.  Within a band's bucket
 every set is first compared with one centre, and centres differ between
 bands.  Sets that this leaves in different components are then compared
 across components, so large groups of copies do not meet in pairs, and no
-link that a bucket holds is lost.
+link that a bucket holds is lost.  Groups whose members are just too different
+to link would leave many such pairs, so these sets get longer signatures,
+which estimate closely.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ CENTRES = 8
 PACKED = 128
 #: Four standard deviations of the estimate, by which a candidate may miss the threshold.
 TOLERANCE = 0.16
+#: The same for the longer signatures: at least four standard deviations again.
+LONG_PACKED, LONG_TOLERANCE = 2048, 0.045
 #: Shingles of recently compared texts that a task remembers.
 REMEMBERED = 4_000_000
 
@@ -49,6 +53,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _A = _RNG.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
 _B = _RNG.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint64).astype(np.uint32)
+_LONG_A = _RNG.integers(0, 2 ** 32, LONG_PACKED, np.uint64).astype(np.uint32) | np.uint32(1)
+_LONG_B = _RNG.integers(0, 2 ** 32, LONG_PACKED, np.uint64).astype(np.uint32)
 _PIECE = 1 << 20
 
 
@@ -193,21 +199,51 @@ def _set_key(width: int):
     return key
 
 
-def _confirmed(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame,
-               width: int, similarity: int) -> DataFrame:
-    """The pairs ``a, b`` of set keys that are similar by their full sets."""
-    bits = sets.select("key", "bits")
-    near = (pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
-            .where(estimate(F.col("a_bits"), F.col("b_bits")) >= similarity / 100 - TOLERANCE).select("a", "b"))
-    near = saved(spark, near, "near-pairs")
-    wanted = near.select(F.col("a").alias("key")).unionAll(near.select("b")).distinct()
-    wanted = saved(spark, wanted.join(sets.select("key", "first_id"), "key"), "wanted-sets")
+def _long_bits(width: int):
+    """Two bits of each of many minima of a text's set, packed 32 to a number."""
+    @F.arrow_udf("array<long>")
+    def bits(texts: pa.Array) -> pa.Array:
+        places = np.arange(32, dtype=np.uint64) * np.uint64(2)
+        out = []
+        for _, sizes, hashes in shingle_sets(texts, width):
+            packed = np.zeros((len(sizes), LONG_PACKED // 32), np.uint64)
+            full = sizes > 0
+            if full.any():
+                starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                minima = np.stack([np.minimum.reduceat(short * a + b, starts) for a, b in zip(_LONG_A, _LONG_B)], 1)
+                # scrambled first, as the lowest bits of a minimum depend on its shingle alone
+                low = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(30)).astype(np.uint64)
+                packed[full] = (low.reshape(len(starts), -1, 32) << places).sum(2)
+            out += packed.view(np.int64).tolist()
+        return pa.array(out, pa.list_(pa.int64()))
+    return bits
+
+
+def _long_estimate(a: Column, b: Column) -> Column:
+    """:func:`estimate` for the longer signatures."""
+    def differing(x: Column, y: Column) -> Column:
+        z = x.bitwiseXOR(y)
+        return F.bit_count(z.bitwiseOR(F.shiftrightunsigned(z, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    total = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda n, x: n + x)
+    return 1 - total / F.lit(LONG_PACKED * 0.75)
+
+
+def _texts_of(spark: SparkSession, docs: DataFrame, sets: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """``key, text``: a text for each of the set ``keys``."""
+    wanted = saved(spark, keys.join(sets.select("key", "first_id"), "key"), "wanted-sets")
     ids = small(wanted.select("first_id").distinct(), 1_000_000)
     texts = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
              .select(_set_key(width)("text").alias("key"), "text"))
-    texts = saved(spark, texts.join(small(wanted.select("key"), 1_000_000), "key", "left_semi"), "wanted-texts")
+    return saved(spark, texts.join(small(wanted.select("key"), 1_000_000), "key", "left_semi")
+                 .dropDuplicates(["key"]), "wanted-texts")
+
+
+def _confirmed(spark: SparkSession, near: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
+    """The pairs ``a, b`` of set keys that are similar by their full sets."""
     checked = near.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return saved(spark, checked.where(_similar(width, similarity)("a_text", "b_text")).select("a", "b").distinct(), "links")
+    return saved(spark, checked.where(_similar(width, similarity)("a_text", "b_text")).select("a", "b"), "links")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS,
@@ -229,8 +265,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHI
                .select("bucket", F.col("least").bitwiseXOR(F.col("turn")).alias("centre")))
     places = places.drop("turn")
     members = saved(spark, places.join(centres, "bucket"), "buckets")
-    links = _confirmed(spark, docs, sets, members.where("key <> centre").select(
-        F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct(), width, similarity)
+    bits = sets.select("key", "bits")
+    near = (members.where("key <> centre")
+            .select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+            .join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
+            .where(estimate(F.col("a_bits"), F.col("b_bits")) >= similarity / 100 - TOLERANCE).select("a", "b"))
+    near = saved(spark, near, "near-pairs")
+    texts = _texts_of(spark, docs, sets, near.select(F.col("a").alias("key")).unionAll(near.select("b")).distinct(), width)
+    links = _confirmed(spark, near, texts, width, similarity)
     groups = saved(spark, connected_components(spark, links), "components")
 
     placed = (members.select("bucket", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -238,13 +280,20 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHI
     mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
              .where("roots > 1").drop("roots"))
-    left = saved(spark, placed.join(mixed, "bucket").join(sets.select("key", "bits"), "key"), "mixed-buckets")
+    left = saved(spark, placed.join(mixed, "bucket"), "mixed-buckets")
+    texts = _texts_of(spark, docs, sets, left.select("key").distinct(), width)
+    signed_again = saved(spark, texts.select("key", _long_bits(width)("text").alias("long_bits"))
+                         .join(sets.select("key", "bits", "bands"), "key"), "long-signatures")
+    left = left.join(signed_again, "key")
     a, b = left.where("root <> main").alias("a"), left.alias("b")
+    first_shared = F.array_min(F.array_intersect("a.bands", "b.bands"))
     across = a.join(b, (F.col("a.bucket") == F.col("b.bucket"))
                     & ((F.col("b.root") == F.col("b.main")) | (F.col("a.root") < F.col("b.root")))
-                    & (estimate(F.col("a.bits"), F.col("b.bits")) >= similarity / 100 - TOLERANCE))
-    more = across.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
-    more = _confirmed(spark, docs, sets, more.join(links, ["a", "b"], "left_anti"), width, similarity)
+                    & (estimate(F.col("a.bits"), F.col("b.bits")) >= similarity / 100 - TOLERANCE)
+                    & (F.col("a.bucket") == first_shared)
+                    & (_long_estimate(F.col("a.long_bits"), F.col("b.long_bits")) >= similarity / 100 - LONG_TOLERANCE))
+    across = saved(spark, across.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), "near-pairs")
+    more = _confirmed(spark, across, texts, width, similarity)
     if not more.isEmpty():
         groups = saved(spark, connected_components(spark, links.unionAll(more)), "components")
 

@@ -18,6 +18,7 @@ at zero.  The changelog forms replay every intermediate count.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +30,8 @@ from keyedlog.session import scratch_path
 from keyedlog.sinks import stored, writers
 from keyedlog.sources import records as src
 
+LOG = logging.getLogger(__name__)
+
 #: Colours the line-based job allows.
 LINE_COLOURS = ("green", "blue", "red")
 #: Colours the keyed job allows.
@@ -322,26 +325,32 @@ def split_vote_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_vote_lines(_lines(spark, folder))
 
 
-def favourite_colour_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return colour_counts(line_votes(_lines(spark, folder)))
+def favourite_colour_lines_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Users per current colour, written to a table with one row per colour."""
+    return writers.publish(colour_counts(line_votes(_lines(spark, folder))), "colour-counts", output)
 
 
-def favourite_colour_lines_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+def favourite_colour_lines_changelog_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every update of the colour counts, written to a changelog in order."""
     lines = _lines(spark, folder)
-    return colour_changelog(line_votes(lines), block_width=scans.block_width(lines.select("seq"), "seq"))
+    changes = colour_changelog(line_votes(lines), block_width=scans.block_width(lines.select("seq"), "seq"))
+    return writers.publish(changes.orderBy("seq", "step"), "colour-changelog", output)
 
 
 def allowed_colour_votes_job(spark: SparkSession, folder: str) -> DataFrame:
     return allowed_colour_votes(_keyed(spark, folder))
 
 
-def favourite_colour_keyed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return colour_counts(keyed_votes(_keyed(spark, folder)))
+def favourite_colour_keyed_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """As :func:`favourite_colour_lines_job`, from the keyed votes."""
+    return writers.publish(colour_counts(keyed_votes(_keyed(spark, folder))), "colour-counts", output)
 
 
-def favourite_colour_keyed_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
+def favourite_colour_keyed_changelog_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """As :func:`favourite_colour_lines_changelog_job`, from the keyed votes."""
     votes = _keyed(spark, folder)
-    return colour_changelog(keyed_votes(votes), block_width=scans.block_width(votes.select("seq"), "seq"))
+    changes = colour_changelog(keyed_votes(votes), block_width=scans.block_width(votes.select("seq"), "seq"))
+    return writers.publish(changes.orderBy("seq", "step"), "colour-changelog", output)
 
 
 def latest_vote_per_user_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,6 +415,9 @@ def stage_user_votes_job(spark: SparkSession, folder: str) -> DataFrame:
     return stage_votes(line_votes(_lines(spark, folder)), scratch_path(spark, "user-votes"))
 
 
-def tap_vote_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = tap_metrics(_lines(spark, folder))
-    return out.select("seq", "value")
+def tap_vote_metrics_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The vote lines, unchanged; their metrics are logged once the lines are written."""
+    tapped, metrics = tap_metrics(_lines(spark, folder))
+    lines = writers.publish(tapped.select("seq", "value"), "vote-lines", output)
+    LOG.info("vote metrics: %s", metrics.get)
+    return lines

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from keyedlog.functions import timeframes
 from keyedlog.operators import records as rec
 from keyedlog.operators import scans
+from keyedlog.session import scratch_path
+from keyedlog.sinks import writers
 from keyedlog.sources import records as src
 
 POSITION = ("source_topic", "partition", "offset")
@@ -54,7 +56,7 @@ def write_routes(routes: DataFrame, output: str) -> None:
         "route", F.encode(F.col("store_id"), "UTF-8").alias("key"),
         F.encode(F.to_json(F.struct(*payload)), "UTF-8").alias("value"),
         F.col("source_topic").alias("topic"), "partition", "offset", "timestamp")
-    recs.write.mode("overwrite").partitionBy("route").parquet(output)
+    recs.write.partitionBy("route").parquet(output)
 
 
 def first_invoices(invoices: DataFrame) -> DataFrame:
@@ -217,8 +219,15 @@ def _inv(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_table(spark, folder, "pos_invoices")
 
 
-def route_invoices_job(spark: SparkSession, folder: str) -> DataFrame:
-    return routed(_inv(spark, folder)).select(*POSITION, "invoice_number", "store_id", "route")
+def route_invoices_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The route of every invoice record, read back from the valid and invalid outputs."""
+    output = output or scratch_path(spark, "invoice-routes")
+    write_routes(routed(_inv(spark, folder)), output)
+    written = spark.read.schema("value binary, topic string, partition int, offset long, route string").parquet(output)
+    payload = F.from_json(F.decode("value", "UTF-8"), "invoice_number long, store_id string")
+    return (written.withColumn("payload", payload)
+            .select(F.col("topic").alias("source_topic"), "partition", "offset",
+                    "payload.invoice_number", "payload.store_id", "route"))
 
 
 def invoice_validity_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,11 +246,13 @@ def drop_invoice_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame
                                       "total_amount")
 
 
-def loyalty_rewards_job(spark: SparkSession, folder: str) -> DataFrame:
+def loyalty_rewards_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Reward notifications, written to an output with the customer as key."""
     inv = _inv(spark, folder)
     # block length from the raw record times: one column, no de-duplication
     seconds = scans.time_block_seconds(inv.select("timestamp"), "timestamp")
-    return loyalty_notifications(reward_points(inv), block_seconds=seconds)
+    notifications = loyalty_notifications(reward_points(inv), block_seconds=seconds)
+    return writers.publish(notifications, "reward-notifications", output)
 
 
 def reward_point_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +267,9 @@ def item_sales_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return item_sales(_inv(spark, folder))
 
 
-def partition_invoices_by_customer_job(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    return assign_customer_partitions(_inv(spark, folder), n).select(
+def partition_invoices_by_customer_job(spark: SparkSession, folder: str, n: int = 8,
+                                       output: str | None = None) -> DataFrame:
+    """Write the invoices to ``n`` partitions, each customer to one; any number of tasks may write to each."""
+    placed = assign_customer_partitions(_inv(spark, folder), n, shuffle=False)
+    return writers.publish(placed, "customer-partitions", output, ["target_partition"]).select(
         *POSITION, "customer_id", "target_partition")

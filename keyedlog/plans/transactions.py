@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions import codecs, payloads, timeframes
 from keyedlog.operators import records as rec
 from keyedlog.operators import scans, windows
-from keyedlog.sinks import files, stored
+from keyedlog.sinks import files, stored, writers
 from keyedlog.sources import records as src
 
 #: Cut time used by the as-of and upsert examples.
@@ -138,8 +138,18 @@ def decoded_records(log: DataFrame) -> DataFrame:
 
 def decoded_payloads(log: DataFrame) -> DataFrame:
     """Typed payload fields for null or valid values, one row per position."""
-    d = _decoded_positions(log, F.col("key_text").alias("key"), "name", "amount", "time", "reason")
-    return d.filter(F.col("reason").isNull()).select(
+    return valid_payloads(checked_payloads(log))
+
+
+def checked_payloads(log: DataFrame) -> DataFrame:
+    """Typed fields of every position, with ``reason`` and the raw ``value`` where it cannot be decoded."""
+    return _decoded_positions(
+        log, F.col("key_text").alias("key"), "name", "amount", "time", "reason",
+        F.when(F.col("reason").isNotNull(), codecs.utf8_decode("value")).alias("value"))
+
+
+def valid_payloads(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNull()).select(
         "partition", "offset", "key", "name", F.col("amount").try_cast("int").alias("amount"), "time")
 
 
@@ -472,8 +482,15 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_table(spark, folder, "txn_log")
 
 
-def account_balances_job(spark: SparkSession, folder: str) -> DataFrame:
-    return balances(valid_sends(_log(spark, folder)))
+def account_balances_job(spark: SparkSession, folder: str, output: str | None = None,
+                         rejected: str | None = None) -> DataFrame:
+    """Balances, written to a table with one row per account.
+
+    Records with bad payloads go to the folder ``rejected`` with their position and reason.
+    """
+    log = _log(spark, folder)
+    writers.publish(quarantine(log), "quarantine", rejected)
+    return writers.publish(balances(valid_sends(log)), "balances", output)
 
 
 def account_balance_updates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,8 +512,11 @@ def decode_transaction_records_job(spark: SparkSession, folder: str) -> DataFram
     return decoded_records(_log(spark, folder))
 
 
-def decode_transactions_json_job(spark: SparkSession, folder: str) -> DataFrame:
-    return decoded_payloads(_log(spark, folder))
+def decode_transactions_json_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Decoded payloads.  One pass writes them below ``valid=true`` and
+    undecodable ones, with their reason and raw text, below ``valid=false``."""
+    checked = checked_payloads(_log(spark, folder)).withColumn("valid", F.col("reason").isNull())
+    return valid_payloads(writers.publish(checked, "decoded-payloads", output, ["valid"]).where("valid"))
 
 
 def count_records_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -542,21 +562,28 @@ def late_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_records(_log(spark, folder))
 
 
-def encode_balance_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return encode_balances(account_balances_job(spark, folder))
+def encode_balance_records_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Balances as JSON records, written to an output folder."""
+    records = encode_balances(balances(valid_sends(_log(spark, folder))))
+    return writers.publish(records, "balance-records", output)
 
 
 def key_partition_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return key_partitions(_log(spark, folder))
 
 
-def read_transaction_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    return src.as_envelope(_log(spark, folder))
+def read_transaction_log_job(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """The log from its earliest record, or after the positions saved in the
+    table ``progress`` (``topic, partition, offset`` of the last record read)."""
+    saved = spark.read.parquet(progress) if progress else None
+    return src.after_saved_progress(src.as_envelope(_log(spark, folder)), saved)
 
 
 def replay_from_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
-    return src.replay_from_offset_table(log, src.start_offsets_midpoint(log)).select(*log.columns)
+    # one row per topic partition; as literals the offsets reach the scan
+    starts = {r["partition"]: r["start_offset"] for r in src.start_offsets_midpoint(log).collect()}
+    return src.replay_from_offsets(log, starts)
 
 
 def replay_from_time_job(spark: SparkSession, folder: str, start: str = DEFAULT_CUT) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions import codecs, text, timeframes
 from keyedlog.operators import sketches
+from keyedlog.sinks import writers
 from keyedlog.sources import records as src
 
 
@@ -79,8 +80,9 @@ def approx_word_frequencies(lines: DataFrame, support: float = 0.001, error: flo
 
 # Entry points over a folder of stored topics -------------------------------------------
 
-def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(src.read_table(spark, folder, "text_lines"))
+def word_count_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Word counts, written to a table with one row per word."""
+    return writers.publish(word_count(src.read_table(spark, folder, "text_lines")), "word-counts", output)
 
 
 def tokenize_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,7 @@ def hourly_word_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_word_count_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count_records(word_count_job(spark, folder))
+    return word_count_records(word_count(src.read_table(spark, folder, "text_lines")))
 
 
 def approx_distinct_words_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ cut and intermediate tables are written only under the folder named by
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,15 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session (or, failing that, the folder given
-    to ``SparkContext.setCheckpointDir``); it must be set by the cluster or
-    the caller, because local temporary folders are not visible to other
-    executors.
+    to ``SparkContext.setCheckpointDir``).  A cluster must set it, because
+    local temporary folders are not visible to other executors; a session in
+    local mode gets a fresh temporary folder where it is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedlog.session import scratch_path
 from keyedlog.sinks import files
 
 BATCH_PREFIX = "batch_id="
@@ -195,6 +196,19 @@ def stage(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def publish(df: DataFrame, name: str, output: str | None = None,
+            partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a job's output and return the written rows.
+
+    They go to the new folder ``output``, or to a fresh one called ``name``
+    below the shared checkpoint folder.  An existing folder is never replaced.
+    """
+    spark = df.sparkSession
+    location = output or scratch_path(spark, name)
+    write_table(df, location, mode="errorifexists", partition_by=partition_by)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
+
+
 def for_each(df: DataFrame, action: Callable, checkpoint: str | None = None):
     """Run a terminal action per record (``foreachPartition`` /
     ``writeStream.foreach``)."""

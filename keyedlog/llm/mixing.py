@@ -83,15 +83,15 @@ def with_copies(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", tex
 def mix_sources(spark: SparkSession, docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, each document as often as the mix takes it.
 
-    Documents without words add nothing to a mix and are left out only if
-    their source has no words at all.  An empty table stays empty.
+    Documents drawn no times are left out.  Documents without words are drawn
+    like the others of their source, and left out if the source has no words
+    at all.  An empty table stays empty.
     """
     targets = saved(spark, source_targets(docs), "mix-targets")
     mixed = with_copies(docs, targets, seed=seed)
     mix = mixed.columns[-1]
     times = free_name(mixed, "copy")
-    return (mixed.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(mix)["copies"].cast("int"))))
-            .where(F.col(times) <= F.col(mix)["copies"]).drop(mix, times))
+    return mixed.withColumn(times, F.explode(F.array_repeat(F.lit(1), F.col(mix)["copies"].cast("int")))).drop(mix, times)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_mix_targets(spark):
     mixed = mixing.mix_sources(spark, docs)
     assert mixed.columns == docs.columns and mixed.where("source = 'x'").count() == 30
     assert abs(mixed.where("source = 'z'").count() * 3 - targets["z"]) < 100
+    assert mixed.where("source is null").count() == 0
+
+
+def test_mix_thins_sources_above_their_target(spark):
+    docs = documents(spark, ["a b c"] * 3000, ["x"] * 2400 + ["y"] * 600)
+    targets = {r.source: r.target for r in mixing.source_targets(docs).collect()}
+    mixed = mixing.mix_sources(spark, docs)
+    assert targets["x"] < 0.6 * 7200 and mixed.where("source = 'x'").groupBy("doc_id").count().where("count > 1").count() == 0
+    assert abs(mixed.where("source = 'x'").count() * 3 - targets["x"]) < 0.1 * targets["x"]
 
 
 def test_contained_items(spark):

@@ -6,8 +6,11 @@ neighbour that a nearer neighbour already leads to (robust pruning); a
 vector's lists from all its shards are joined into one graph.  Then every
 vector searches: greedily from the shard's medoid towards itself, and from
 there outwards for as long as vectors in range turn up.  What is found is
-verified in double precision.  A sample compared with all vectors audits the
-recall; if it is too low, the graph is built anew with more overlap.
+verified in double precision and joins vectors into groups.  All links of a
+vector lie inside its group, so they are counted by comparing the group's
+members, block by block.  A sample compared with all vectors audits the
+recall; if it is too low, the graph is built anew with more overlap, and at
+last all vectors are compared as one group.
 """
 
 from __future__ import annotations
@@ -25,12 +28,18 @@ from keyedlog.llm.components import connected_components
 COSINE = 0.9
 #: Vectors in a shard on average, in half of a task at most, and centres at most.
 SHARD_ROWS, BLOCK_ROWS, MOST_CENTRES = 600, 1500, 8192
+#: Shards that share a vector: at first, and at most.
+OVERLAP, MOST_OVERLAP = 3, 24
+#: A group's blocks have the first number of rows at least and the second at
+#: most; in between there are as many blocks as the third says.
+LEAST_BLOCK, LARGEST_BLOCK, GROUP_BLOCKS = 256, 20_000, 16
 #: Near vectors considered, neighbours kept, and how much nearer a neighbour
 #: must be to another one to stand in for it.
 CANDIDATES, DEGREE, ALPHA = 48, 24, 1.2
 #: The search goes on through vectors a little out of range.
 SLACK = 0.05
-#: Vectors that audit the recall, and the recall they must find.
+#: Vectors that audit the recall, and the recall they must find: of all their
+#: links, and of each one's links on average.
 AUDIT_ROWS, RECALL = 400, 0.98
 
 
@@ -65,11 +74,12 @@ def _assigned(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
         assign, f"node long, copies long, vector {kind}, shards array<int>")
 
 
-def _tasks(assigned: DataFrame) -> DataFrame:
+def _tasks(placed: DataFrame, block_rows: Column) -> DataFrame:
     """A row for each vector and task.  A large shard is cut into blocks, and
-    a task takes each pair of blocks, so tasks stay small and no pair is lost."""
-    placed = assigned.withColumn("shard", F.explode("shards"))
-    blocks = (placed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")))
+    a task takes each pair of blocks, so tasks stay small and no pair is lost.
+    ``block_rows`` is an expression over ``n``, the rows of the shard."""
+    blocks = (placed.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+              .select("shard", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     return (placed.join(F.broadcast(blocks), "shard").withColumn("block", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -139,10 +149,7 @@ def range_search(x: np.ndarray, query: int, start: int, neighbours: list[np.ndar
 
 
 def _search(table_: pa.Table) -> pa.Table:
-    """Links of every vector of one task and its component among them.
-
-    A pair that shares several shards counts in the first one only.
-    """
+    """The component of every vector of one task by the links found there."""
     table_ = table_.sort_by("node")
     nodes, exact = table_.column("node").to_numpy(), _matrix(table_.column("vector"))
     x, n = exact.astype(np.float32), len(nodes)
@@ -162,14 +169,6 @@ def _search(table_: pa.Table) -> pa.Table:
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
-    copies, shards = table_.column("copies").to_numpy(), np.array(table_.column("shards").to_pylist())
-    shard, block = table_.column("shard")[0].as_py(), table_.column("block").to_numpy()
-    across = table_.column("low")[0].as_py() != table_.column("high")[0].as_py()
-    links = np.zeros(n, np.int64)
-    for i in np.flatnonzero(linked.any(1)):
-        j = np.flatnonzero(linked[i] & ((block != block[i]) == across))
-        common = np.where((shards[j][:, :, None] == shards[i]).any(2), shards[j], np.iinfo(np.int32).max).min(1)
-        links[i] = copies[j[common == shard]].sum()
     root = np.arange(n)
     some = np.flatnonzero(linked.any(1))
     part = linked[np.ix_(some, some)]
@@ -179,26 +178,63 @@ def _search(table_: pa.Table) -> pa.Table:
             break
         root[some] = least
         root[some] = root[root[some]]
-    return pa.table({"node": nodes, "links": links, "root": nodes[root]})
+    return pa.table({"node": nodes, "root": nodes[root]})
 
 
-def find_links(spark: SparkSession, nodes: DataFrame, count: int, overlap: int) -> DataFrame:
-    """``node, links, root`` once per task for a stored table ``node, copies, vector``."""
+def find_groups(spark: SparkSession, nodes: DataFrame, count: int, overlap: int) -> DataFrame:
+    """``node, root`` once per task for a stored table ``node, copies, vector``."""
     wanted = int(np.clip(np.ceil(count * overlap / SHARD_ROWS), 1, MOST_CENTRES))
     chosen = nodes.orderBy(F.xxhash64("node", F.lit("centre")), "node").limit(wanted).select("vector").toArrow()
-    tasks = saved(spark, _tasks(_assigned(nodes, _matrix(chosen.column(0)), overlap)), "vector-shards")
+    placed = _assigned(nodes, _matrix(chosen.column(0)), overlap).withColumn("shard", F.explode("shards")).drop("shards")
+    tasks = saved(spark, _tasks(placed, F.lit(BLOCK_ROWS)), "vector-shards")
     task = ["shard", "low", "high"]
     lists = tasks.groupBy(*task).applyInArrow(_build, "node long, neighbours array<long>")
     graph = saved(spark, lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")), "vector-graph")
     return saved(spark, tasks.join(graph, "node").groupBy(*task).applyInArrow(
-        _search, "node long, links long, root long"), "vector-links")
+        _search, "node long, root long"), "vector-components")
+
+
+def _compare(table_: pa.Table) -> pa.Table:
+    """Links between the blocks of one task, and the components they form."""
+    nodes, x, block = table_.column("node").to_numpy(), _matrix(table_.column("vector")), table_.column("block").to_numpy()
+    group, copies = table_.column("root").to_numpy(), table_.column("copies").to_numpy().astype(float)
+    low, high = (table_.column(c)[0].as_py() for c in ("low", "high"))
+    rows, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    y, links, root = x[others], np.zeros(len(nodes)), np.arange(len(nodes))
+    for start in range(0, len(rows), 256):
+        some = rows[start:start + 256]
+        linked = (x[some] @ y.T >= COSINE) & (group[some, None] == group[others]) & (some[:, None] != others)
+        links[some] += linked @ copies[others]
+        if low != high:
+            links[others] += copies[some] @ linked
+        for i in np.flatnonzero(linked.any(1)):
+            near = np.append(root[others[linked[i]]], root[some[i]])
+            if (near != near[0]).any():
+                root[np.isin(root, near)] = near.min()
+    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[root]})
+
+
+def count_links(spark: SparkSession, grouped: DataFrame) -> DataFrame:
+    """``node, links, root`` once per task for a table ``node, copies, vector, root``.
+
+    Every vector is compared with all others of the same root.  Small groups
+    share a task; the work for a large one grows with the square of its size.
+    """
+    grouped = saved(spark, grouped, "vector-groups")
+    packs = F.lit(max(1, grouped.count() // LEAST_BLOCK))
+    placed = grouped.select("node", "copies", "vector", "root", F.pmod(F.xxhash64("root"), packs).alias("shard"))
+    rows = F.greatest(F.lit(LEAST_BLOCK), F.least(F.col("n") / GROUP_BLOCKS, F.lit(LARGEST_BLOCK)))
+    return saved(spark, _tasks(placed, rows).groupBy("shard", "low", "high").applyInArrow(
+        _compare, "node long, links long, root long"), "vector-links")
 
 
 def audit_recall(nodes: DataFrame, found: DataFrame) -> float:
     """Share of the links of a sample of vectors that ``found`` has.
 
-    The sample, of bounded size, is compared with every vector.
+    The sample, of bounded size, is compared with every vector.  The result
+    is the lesser of the share of all links and the mean of the vectors' own
+    shares, in which those with few links count as much as those with many.
     """
     sample = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDIT_ROWS).select("node", "vector").toArrow()
     queries, q = sample.column(0).to_pylist(), _matrix(sample.column(1))
@@ -216,8 +252,10 @@ def audit_recall(nodes: DataFrame, found: DataFrame) -> float:
     true = (nodes.select("node", "copies", "vector").mapInArrow(compare, "node long, true long")
             .groupBy("node").agg(F.sum("true").alias("true")))
     got = found.groupBy("node").agg(F.sum("links").alias("links"))
-    totals = true.join(got, "node", "left").agg(F.sum(F.least("true", F.coalesce("links", F.lit(0)))), F.sum("true")).first()
-    return totals[0] / totals[1] if totals[1] else 1.0
+    have = F.least("true", F.coalesce("links", F.lit(0)))
+    shares = (true.join(got, "node", "left").where(F.col("true") > 0)
+              .agg(F.sum(have) / F.sum("true"), F.avg(have / F.col("true"))).first())
+    return 1.0 if shares[0] is None else min(shares)
 
 
 def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str = "vec_id",
@@ -238,13 +276,20 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str
     rows = rows.withColumn("node", F.when(F.size("vector") == lengths["length"], F.col("node")))
     nodes = saved(spark, rows.where("node is not null").groupBy("node").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
-    count, overlap = nodes.count(), 3
-    found = find_links(spark, nodes, count, overlap)
-    while audit_recall(nodes, found) < RECALL and overlap < 24:
+    count, overlap = nodes.count(), OVERLAP
+    while True:
+        found = find_groups(spark, nodes, count, overlap)
+        groups = saved(spark, connected_components(spark, found.select(F.col("node").alias("a"), F.col("root").alias("b"))),
+                       "vector-roots")
+        found = count_links(spark, nodes.join(groups, "node"))
+        if audit_recall(nodes, found) >= RECALL:
+            break
+        if overlap >= MOST_OVERLAP:
+            found = count_links(spark, nodes.withColumn("root", F.lit(0).cast("long")))
+            groups = connected_components(spark, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            break
         overlap *= 2
-        found = find_links(spark, nodes, count, overlap)
 
-    groups = connected_components(spark, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = saved(spark, nodes.select("node", "first_id", "copies").join(links, "node", "left").join(groups, "node", "left")
                    .withColumn("root", F.coalesce("root", "node")), "linked-vectors")
@@ -252,7 +297,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str
     known = rooted.join(ids, "root").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
-    return (rows.select("vec_id", "node").join(small(saved(spark, known, "vector-groups")), "node", "left")
+    return (rows.select("vec_id", "node").join(small(saved(spark, known, "vector-results")), "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     F.col("vec_id").eqNullSafe(component).alias("kept")))
 

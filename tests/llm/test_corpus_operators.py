@@ -175,3 +175,37 @@ def test_vector_links_equal_brute_force(spark):
     assert [(r.n_links, r.component_id) for r in got] == [
         *zip((near.sum(1) - 1).tolist(), root.tolist()), *((0, i) for i, _ in odd)]
     assert vector_links.near_duplicate_vectors(spark, df.limit(0)).count() == 0
+
+
+def near_copies(sizes, dims=32, noise=0.05, seed=3):
+    """Groups of distinct vectors that all link within their group, made up for the tests."""
+    gen = np.random.default_rng(seed)
+    return np.vstack([gen.normal(size=dims) + gen.normal(size=(n, dims)) * noise for n in sizes])
+
+
+def vector_table(spark, x):
+    return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+
+
+def test_links_of_a_group_larger_than_its_shards(spark, monkeypatch):
+    # shards of 20 rows stand for a corpus whose group exceeds what its members' shards hold
+    monkeypatch.setattr(vector_links, "SHARD_ROWS", 20)
+    monkeypatch.setattr(vector_links, "LEAST_BLOCK", 100, raising=False)
+    sizes = [900, 5, 4, 3]
+    got = vector_links.near_duplicate_vectors(spark, vector_table(spark, near_copies(sizes))).orderBy("vec_id").collect()
+    assert [r.n_links for r in got] == [n - 1 for n in sizes for _ in range(n)]
+    assert sum(r.kept for r in got) == len(sizes)
+
+
+def test_vectors_are_all_compared_if_the_search_finds_too_little(spark, monkeypatch):
+    lost = lambda spark, nodes, count, overlap: nodes.select("node", F.col("node").alias("root"))
+    monkeypatch.setattr(vector_links, "find_groups", lost, raising=False)
+    monkeypatch.setattr(vector_links, "OVERLAP", 24, raising=False)
+    got = vector_links.near_duplicate_vectors(spark, vector_table(spark, near_copies([40, 3]))).collect()
+    assert sorted(r.n_links for r in got) == [2] * 3 + [39] * 40 and sum(r.kept for r in got) == 2
+
+
+def test_audit_sees_lost_links_of_small_groups(spark):
+    nodes = vector_table(spark, near_copies([200] + [2] * 50)).selectExpr("vec_id node", "1L copies", "embedding vector")
+    found = nodes.selectExpr("node", "if(node < 200, 199L, 0L) links")
+    assert abs(vector_links.audit_recall(nodes, found) - 2 / 3) < 1e-9

@@ -4,8 +4,9 @@ Elements that never hold an article (menus, scripts, forms, adverts, ...) are
 left out of the page's element tree.  Every paragraph then earns points for
 its length and commas and passes them to its ancestors, halved at each level;
 an element's total is discounted by the share of its text that lies in links.
-The best container is kept together with those siblings that score well or
-read like prose.
+An article element around the best container is kept together with those
+siblings that score well or read like prose.  On a page that marks no article,
+everything around the best container is kept but blocks that are mostly links.
 """
 
 from __future__ import annotations
@@ -156,8 +157,27 @@ def blocks(root: Element) -> list[str]:
     return found
 
 
+def _without_link_lists(node: Element, inner: Element) -> list:
+    """The parts of ``node`` but for blocks and lines that are mostly links; ``inner`` stays.
+
+    Text and inline elements in a row form a line, which stays or goes whole.
+    """
+    kept, line = [], []
+    for part in [*node.parts, None]:
+        if isinstance(part, str) or (part is not None and part is not inner and part.tag not in _BLOCK):
+            line.append(part)
+            continue
+        chars = sum(len(p.strip()) if isinstance(p, str) else p.chars for p in line)
+        if 2 * sum(p.linked for p in line if isinstance(p, Element)) <= chars:
+            kept += line
+        line = []
+        if part is inner or (part is not None and 2 * part.linked <= part.chars):
+            kept.append(part)
+    return kept
+
+
 def best_parts(root: Element) -> list[Element]:
-    """The best container and the siblings that belong to it."""
+    """The elements that hold the main text."""
     nodes = list(_walk(root))
     for node in reversed(nodes):
         text = "".join(p for p in node.parts if isinstance(p, str))
@@ -183,9 +203,12 @@ def best_parts(root: Element) -> list[Element]:
     node = best
     while node is not None and node.tag not in ("article", "main"):
         node = node.parent
-    best = node or best
-    if best.parent is None:
+    if node is None:
+        while best.parent is not None:
+            best.parent.parts = _without_link_lists(best.parent, best)
+            best = best.parent
         return [best]
+    best = node
     keep = []
     for part in best.parent.parts:
         if part is best:

@@ -158,6 +158,17 @@ def test_main_text():
     assert [main_text.main_text(p) for p in (None, "", "<", "<p", "<script>x")] == ["", "", "<", "", ""]
 
 
+def test_main_text_of_pages_that_mark_no_article():
+    many = "".join(f"<p>Paragraph {i}, which is long enough, as text goes, to earn its section some points.</p>" for i in range(40))
+    page = f"""<body><div class="menu"><a href=/>home</a></div><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>
+      <h1>Title</h1>By <a href=/jo>Jo</a>, who writes here<div><h2>Part</h2><div>{many}</div><p>Short.</p>
+      <section><p>Few words, but they count.</p></section><ul><li>item</ul><table><tr><td>cell</table></div>
+      <div>Last line</div><a href=/c>Next page</a></body>"""
+    lines = main_text.main_text(page).split("\n")
+    assert lines[:3] == ["Title", "By Jo, who writes here", "Part"] and len(lines) == 48
+    assert lines[43:] == ["Short.", "Few words, but they count.", "item", "cell", "Last line"]
+
+
 def test_vector_links_equal_brute_force(spark):
     gen = np.random.default_rng(1)
     x = gen.normal(size=(300, 16))

@@ -11,7 +11,9 @@ disclosure of entity e by term t is
 which is 0 for independent terms and 1 for a term that identifies the entity.
 Terms above one threshold are generalised and above a higher one removed.
 Copies of one text would make every word of it look telling, so a term must
-stand next to the entity in surroundings that mostly differ from each other.
+stand near the entity in several texts that are not copies of each other.
+Copies are told by the wider text around the entity, without the words right
+beside it: a name always written in one phrase with an address is still found.
 """
 
 from __future__ import annotations
@@ -19,20 +21,24 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from keyedlog.llm.common import saved, table
+from keyedlog.llm.common import saved, small, table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 #: Words on either side of an entity that may disclose it.
 CONTEXT_WORDS = 10
-#: Least number of different surroundings in which a term stands near an entity.
+#: Words on either side of an entity that tell copies, but for the nearest ones,
+#: which may form a phrase with it.
+WIDER_WORDS, PHRASE_WORDS = 60, 3
+#: Least number of different texts in which a term stands near an entity.
 MIN_SUPPORT = 3
 GENERALISE_AT, REMOVE_AT = 0.75, 0.9
 #: Terms that one pass over the documents looks for; more take more passes.
@@ -102,11 +108,26 @@ def _entity(kind: str, value: str) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def nearby_terms(text: str | None) -> Iterator[tuple[int, str | None, str | None]]:
-    """``(entity, term, surroundings)`` once per text for each term near an entity.
+#: Odd factors that put the hashes of word pairs in different orders.
+_ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
-    The surroundings are the words beside the term.  One row per entity has
-    no term.
+
+def text_marks(left: list[str], right: list[str]) -> list[int]:
+    """MinHash values of the word pairs on both sides of an entity.
+
+    Near-copies share most of them, other texts hardly any.
+    """
+    pairs = [f"{a} {b}" for side in (left, right) for a, b in zip(["", *side], [*side, ""])]
+    hashes = np.array([zlib.crc32(p.encode("utf-8", "replace")) + 1 for p in pairs], np.uint64)
+    mixed = hashes[:, None] * _ORDERS
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _ORDERS[::-1]
+    return (mixed.min(0) >> np.uint64(1)).astype(np.int64).tolist()
+
+
+def nearby_terms(text: str | None) -> Iterator[tuple[int, str | None, list[int] | None]]:
+    """``(entity, term, marks)`` once per text for each term near an entity.
+
+    The marks are those of the wider text.  One row per entity has no term.
     """
     seen = set()
     for kind, start, end in base_spans(text):
@@ -114,13 +135,25 @@ def nearby_terms(text: str | None) -> Iterator[tuple[int, str | None, str | None
         if (entity, None) not in seen:
             seen.add((entity, None))
             yield entity, None, None
-        left = _TERM.findall(text[max(0, start - 30 * CONTEXT_WORDS):start].lower())[-CONTEXT_WORDS - 1:]
-        right = _TERM.findall(text[end:end + 30 * CONTEXT_WORDS].lower())[:CONTEXT_WORDS + 1]
-        words = ["", *left, "", *right, ""]
-        for i in range(1, len(words) - 1):
-            if words[i] and (entity, words[i]) not in seen:
-                seen.add((entity, words[i]))
-                yield entity, words[i], f"{words[i - 1]} {words[i + 1]}"
+        left = _TERM.findall(text[max(0, start - 10 * WIDER_WORDS):start].lower())[-WIDER_WORDS:]
+        right = _TERM.findall(text[end:end + 10 * WIDER_WORDS].lower())[:WIDER_WORDS]
+        new = dict.fromkeys(w for w in left[-CONTEXT_WORDS:] + right[:CONTEXT_WORDS] if (entity, w) not in seen)
+        marks = text_marks(left[:-PHRASE_WORDS], right[PHRASE_WORDS:]) if new else None
+        for word in new:
+            seen.add((entity, word))
+            yield entity, word, marks
+
+
+def different_texts(seen: DataFrame) -> DataFrame:
+    """``entity, term, texts``: in how many texts they meet, copies counted once.
+
+    ``seen`` has ``entity, term, marks``.  A text counts if it comes first, by
+    hash, among those that share a mark with it, and does so for every mark.
+    """
+    marked = seen.select("entity", "term", F.xxhash64("marks").alias("text"), F.posexplode("marks").alias("place", "mark"))
+    first = marked.groupBy("entity", "term", "place", "mark").agg(F.min("text").alias("text"))
+    return (first.groupBy("entity", "term", "text").count().where(F.col("count") == len(_ORDERS))
+            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("texts")))
 
 
 def _blocks_of_terms(terms: DataFrame) -> Iterator[dict[str, str]]:
@@ -143,15 +176,16 @@ def disclosing_terms(spark: SparkSession, docs: DataFrame, generalise_at: float
             found = [row for text in rows.column(0).to_pylist() for row in nearby_terms(text)]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
-                                   pa.array(columns[2], pa.string())], ["entity", "term", "beside"])
+                                   pa.array(columns[2], pa.list_(pa.int64()))], ["entity", "term", "marks"])
 
-    seen = saved(spark, docs.select("text").mapInArrow(near, "entity long, term string, beside string")
-                 .groupBy("entity", "term", "beside").agg(F.count(F.lit(1)).alias("times")), "near-entities")
+    seen = saved(spark, docs.select("text").mapInArrow(near, "entity long, term string, marks array<long>")
+                 .groupBy("entity", "term", "marks").agg(F.count(F.lit(1)).alias("times")), "near-entities")
     entities = seen.where("term is null").select("entity", F.col("times").alias("entity_docs"))
-    pairs = (seen.where("term is not null").groupBy("entity", "term")
-             .agg(F.sum("times").alias("both"), F.count(F.lit(1)).alias("surroundings"))
-             .where((F.col("surroundings") >= min_support) & (2 * F.col("surroundings") >= F.col("both"))))
-    pairs = saved(spark, pairs.join(entities, "entity"), "entity-terms")
+    often = saved(spark, seen.where("term is not null").groupBy("entity", "term")
+                  .agg(F.sum("times").alias("both"), F.count(F.lit(1)).alias("rows"))
+                  .where(F.col("rows") >= min_support).drop("rows"), "frequent-pairs")
+    pairs = different_texts(seen.join(small(often), ["entity", "term"], "left_semi")).where(F.col("texts") >= min_support)
+    pairs = saved(spark, often.join(pairs, ["entity", "term"]).join(entities, "entity"), "entity-terms")
     wanted = saved(spark, pairs.select("term", F.lit("").alias("action")).distinct(), "candidate-terms")
 
     counted = None

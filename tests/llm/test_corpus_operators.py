@@ -127,6 +127,20 @@ def test_personal_data(spark):
     assert rows[20] == texts[20] and rows[66] is None and rows[67] == ""
 
 
+def test_names_in_a_fixed_phrase_and_words_of_copies(spark):
+    # names, addresses and texts are made up for the test
+    phrase = [f"{prose(30)} Jana Dorvik jd@x.example {prose(30)}" for _ in range(40)]
+    words = f"{prose(40)} quorvex {prose(2)} info@y.example {prose(40)}".split()
+    copies = []
+    for i in range(40):
+        copy = list(words)
+        copy[rng.randrange(30)] = f"changed{rng.choice('abcdefgh')}"
+        copies.append(" ".join(copy))
+    docs = documents(spark, phrase + copies + [prose(60) for _ in range(200)])
+    terms = {r.term for r in privacy.disclosing_terms(spark, docs).collect()}
+    assert {"jana", "dorvik"} <= terms and "quorvex" not in terms
+
+
 def test_quality_separates_unseen_junk(spark):
     good = documents(spark, [prose(rng.randint(30, 200)) + "." for _ in range(300)])
     junk = [" ".join([rng.choice(WORDS)] * 80) for _ in range(60)]

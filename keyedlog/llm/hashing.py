@@ -24,3 +24,29 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
+
+
+#: The space and the ASCII controls tab to carriage return separate words.
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+_PIECE = 1 << 20
+
+
+def hash_words(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word; ``values`` has a random number for each byte.
+
+    Long data is taken in pieces of whole words.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACE[data], [True])).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _PIECE, "right")))
+        low, high = starts[first], ends[last - 1]
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(values[data[low:high]] * powers(BASE, high - low), out=sums[1:])
+        a, b = starts[first:last] - low, ends[first:last] - low
+        hashes[first:last] = mix((sums[b] - sums[a]) * powers(INVERSE, high - low)[a])
+        first = last
+    return starts, ends, hashes

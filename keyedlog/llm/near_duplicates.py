@@ -29,7 +29,7 @@ from pyspark.sql.types import BooleanType, LongType
 
 from keyedlog.llm.common import saved, small, table, text_blocks
 from keyedlog.llm.components import connected_components
-from keyedlog.llm.hashing import BASE, INVERSE, mix, powers
+from keyedlog.llm.hashing import hash_words, mix
 
 #: Words in a shingle.  Links need 100 * intersection >= SIMILARITY * union.
 SHINGLE_WORDS, SIMILARITY = 5, 80
@@ -49,30 +49,10 @@ REMEMBERED = 4_000_000
 _RNG = np.random.default_rng(2024)
 _BYTE = _RNG.integers(0, 2 ** 64, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _A = _RNG.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
 _B = _RNG.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint64).astype(np.uint32)
 _LONG_A = _RNG.integers(0, 2 ** 32, LONG_PACKED, np.uint64).astype(np.uint32) | np.uint32(1)
 _LONG_B = _RNG.integers(0, 2 ** 32, LONG_PACKED, np.uint64).astype(np.uint32)
-_PIECE = 1 << 20
-
-
-def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word; long data is taken in pieces of whole words."""
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True])).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    hashes = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _PIECE, "right")))
-        low, high = starts[first], ends[last - 1]
-        sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE[data[low:high]] * powers(BASE, high - low), out=sums[1:])
-        a, b = starts[first:last] - low, ends[first:last] - low
-        hashes[first:last] = mix((sums[b] - sums[a]) * powers(INVERSE, high - low)[a])
-        first = last
-    return starts, hashes
 
 
 def _in_order(words: np.ndarray, width: int) -> np.ndarray:
@@ -96,7 +76,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[tuple[
     texts = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), blank), blank,
                                         pa.scalar(" ", pa.large_string()))
     for first, offsets, data in text_blocks(texts):
-        starts, words = _hash_words(data)
+        starts, _, words = hash_words(data, _BYTE)
         bounds = np.searchsorted(starts, offsets)
         sets = []
         shingles = _in_order(words, width)

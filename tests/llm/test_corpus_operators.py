@@ -5,14 +5,16 @@ All texts, pages, vectors and personal data here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from keyedlog.llm import (decontamination, main_text, mixing, near_duplicates, privacy, quality, repeated_text,
-                          toxicity, vector_links, warc)
+                          search, shared_passages, spelling, toxicity, vector_links, warc)
 
 rng = random.Random(4)
 WORDS = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(3000)]
@@ -234,3 +236,97 @@ def test_audit_sees_lost_links_of_small_groups(spark):
     nodes = vector_table(spark, near_copies([200] + [2] * 50)).selectExpr("vec_id node", "1L copies", "embedding vector")
     found = nodes.selectExpr("node", "if(node < 200, 199L, 0L) links")
     assert abs(vector_links.audit_recall(nodes, found) - 2 / 3) < 1e-9
+
+
+def test_passages_of_earlier_documents_equal_brute_force(spark, monkeypatch):
+    passage, other = prose(70).split(), prose(120).split()
+    changed = other[:60] + ["changed"] + other[61:]
+    texts = [prose(20).split() + passage, other, passage[:49] + ["x"], other + passage + other, changed, passage + passage,
+             changed[:90], ["one"], passage[5:60], ["a"] * 130, ["a"] * 60]
+    rows = [(i, "\n ".join(t)) for i, t in enumerate(texts)] + [(20, ""), (21, None), (None, " ".join(other)), (1, " ".join(changed))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows + rows[:2]], "doc_id long, text string, spans string")
+    last = 1 << 62
+    split = [(last if i is None else i, (t or "").split()) for i, t in rows + rows[:2]]
+    first = {}
+    for i, words in split:
+        for at in range(len(words) - 49):
+            window = tuple(words[at:at + 50])
+            first[window] = min(first.get(window, last), i)
+    expected = []
+    for i, words in split:
+        gone = {k for at in range(len(words) - 49) if first[tuple(words[at:at + 50])] < i for k in range(at, at + 50)}
+        expected.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
+    # once with automata, once with the comparison that takes over for common seeds
+    for most in (shared_passages.PASSAGES, 1):
+        monkeypatch.setattr(shared_passages, "PASSAGES", most)
+        got = shared_passages.drop_known_passages(spark, docs).collect()
+        assert sorted((last if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in got) \
+            == sorted(expected)
+    assert shared_passages.drop_known_passages(spark, docs.limit(0)).count() == 0
+
+
+def test_passages_of_very_long_documents(spark):
+    long = [str(rng.randrange(10 ** 6)) for _ in range(400_000)]
+    docs = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(["new"] * 7 + long[:300_000] + ["new"]))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in shared_passages.drop_known_passages(spark, docs).collect()}
+    assert got == {1: 0, 2: 300_000}
+
+
+def test_ranked_search_equals_brute_force(spark):
+    texts = [prose(rng.randint(1, 60)) for _ in range(80)] + ["Ärger, 1st! 1ST", "", None, "...", "\x00ab\x7fAB"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, texts[0]), (3, texts[3])]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, score int").repartition(5)
+    queries = {(1, texts[0] + " " + texts[1]), (1, "1st ärger Ärger"), (None, texts[5]), (2, None), (3, "unheard"), (4, "AB ab ab")}
+    items = spark.createDataFrame([*queries, *queries], "item_id long, text string")
+
+    def terms(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+",
+                                  re.sub("[A-Z]", lambda c: c[0].lower(), text or "")))
+
+    counts = [(i, terms(t)) for i, t in rows]
+    n_docs, total = sum(bool(c) for _, c in counts), sum(c.total() for _, c in counts)
+    expected = []
+    for item_id, text in queries:
+        scored = []
+        for i, c in counts:
+            score = 0
+            for term, times in terms(text).items():
+                if term in c:
+                    weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * sum(term in d for _, d in counts) + 1)))
+                    m = 100 - 25 + (25 * c.total() * n_docs) // total
+                    score += times * weight * (10 ** 9 * c[term] // (1000 * c[term] + 12 * m))
+            scored += [(-score, i is None, i)] if score else []
+        expected += [(item_id, rank + 1, i, -score) for rank, (score, _, i) in enumerate(sorted(scored, key=lambda s: (s[0], s[1], s[2] or 0))[:20])]
+    for postings in (search.POSTINGS, 3):
+        got = search.rank_documents(spark, docs, items, postings=postings).collect()
+        assert Counter(map(tuple, got)) == Counter(expected)
+    assert search.rank_documents(spark, docs.limit(0), items).count() == 0
+    assert search.rank_documents(spark, docs, items.limit(0)).count() == 0
+
+
+def test_near_words_of_a_list_equal_brute_force():
+    def edits(word):
+        letters = "abé"
+        cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        return ({a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
+                | {a + c + b[1:] for a, b in cuts if b for c in letters}) - {word}
+
+    for _ in range(200):
+        words = sorted({"".join(rng.choices("abé", k=rng.randint(1, 6))) for _ in range(rng.randint(1, 60))})
+        got = sorted((words[a], words[b]) for a, b in spelling.near_in_list(words))
+        assert got == sorted((a, b) for a in words for b in words if b in edits(a))
+
+
+def test_spelling_forms(spark):
+    times = {"government": 200, "goverment": 30, "govermnt": 5, "governments": 10, "naïvely": 30, "naïvly": 6, "Naively": 5,
+             "letter": 30, "better": 29, "setter": 5, "rarely": 4, "short": 90}
+    texts = [f"{word}, " * n for word, n in times.items()] + ["", None]
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
+    got = {r.word: tuple(r)[1:] for r in spelling.spelling_forms(spark, docs).collect()}
+    assert got == {
+        "government": (None, "government", 200, 2, None), "goverment": ("government", "government", 30, 2, 200),
+        "govermnt": ("goverment", "government", 5, 1, 30),
+        "governments": ("government", "government", 10, 1, 200), "naïvely": (None, "naïvely", 30, 2, None),
+        "naïvly": ("naïvely", "naïvely", 6, 1, 30), "naively": ("naïvely", "naïvely", 5, 1, 30),
+        "letter": (None, "letter", 30, 2, None), "better": (None, "better", 29, 2, None), "setter": ("letter", "letter", 5, 2, 30)}
+    assert spelling.spelling_forms(spark, docs.limit(0)).count() == 0

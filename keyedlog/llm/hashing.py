@@ -7,7 +7,12 @@ base has an inverse.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+
+from keyedlog.llm.common import text_blocks
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -32,8 +37,8 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 _PIECE = 1 << 20
 
 
-def hash_words(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word; ``values`` has a random number for each byte.
+def hash_words(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word; ``values`` has a random number for each byte.
 
     Long data is taken in pieces of whole words.
     """
@@ -49,4 +54,12 @@ def hash_words(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
         a, b = starts[first:last] - low, ends[first:last] - low
         hashes[first:last] = mix((sums[b] - sums[a]) * powers(INVERSE, high - low)[a])
         first = last
-    return starts, ends, hashes
+    return starts, hashes
+
+
+def hashed_texts(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``first row, bounds, words`` of blocks of texts: where each text starts among the hashes of all words."""
+    for row, offsets, data in text_blocks(texts):
+        # a space after each text keeps its last word apart from the next text
+        starts, words = hash_words(np.insert(data, offsets[1:], 32), values)
+        yield row, np.searchsorted(starts, offsets + np.arange(len(offsets))), words

@@ -23,13 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
-from keyedlog.llm.common import saved, small, table, text_blocks
+from keyedlog.llm.common import saved, small, table
 from keyedlog.llm.components import connected_components
-from keyedlog.llm.hashing import hash_words, mix
+from keyedlog.llm.hashing import hashed_texts, mix
 
 #: Words in a shingle.  Links need 100 * intersection >= SIMILARITY * union.
 SHINGLE_WORDS, SIMILARITY = 5, 80
@@ -43,8 +42,8 @@ PACKED = 128
 TOLERANCE = 0.16
 #: The same for the longer signatures: at least four standard deviations again.
 LONG_PACKED, LONG_TOLERANCE = 2048, 0.045
-#: Shingles of recently compared texts that a task remembers.
-REMEMBERED = 4_000_000
+#: Sets of a bucket that one task compares with others; more are compared in several tasks.
+BLOCK = 5000
 
 _RNG = np.random.default_rng(2024)
 _BYTE = _RNG.integers(0, 2 ** 64, 256, np.uint64)
@@ -67,17 +66,11 @@ def _in_order(words: np.ndarray, width: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of rows as ``(first row, set sizes, hashes)``.
 
-    The hashes are the distinct shingles of all the rows, row after row.  A
-    text of fewer than ``width`` words is a single shingle; one without words
-    has none.
+    The hashes are the distinct shingles of all the rows, row after row, in
+    ascending order within a row.  A text of fewer than ``width`` words is a
+    single shingle; one without words has none.
     """
-    blank = pa.scalar("", pa.large_string())
-    # a space after each text keeps its last word apart from the next text
-    texts = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), blank), blank,
-                                        pa.scalar(" ", pa.large_string()))
-    for first, offsets, data in text_blocks(texts):
-        starts, _, words = hash_words(data, _BYTE)
-        bounds = np.searchsorted(starts, offsets)
+    for first, bounds, words in hashed_texts(texts, _BYTE):
         sets = []
         shingles = _in_order(words, width)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -148,21 +141,14 @@ def estimate(a: Column, b: Column) -> Column:
     return 1 - differing / F.lit(PACKED * 0.75)
 
 
-def _similar(width: int, similarity: int):
-    """Whether the full shingle sets of two texts are similar enough."""
+def _similar(similarity: int):
+    """Whether two full sets of shingles, as sorted hashes, are similar enough."""
     @F.arrow_udf(BooleanType())
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        sets: dict[str, np.ndarray] = {}
-        out, held = [], 0
-        for pair in zip(a.to_pylist(), b.to_pylist()):
-            if held > REMEMBERED:
-                sets, held = {}, 0
-            for text in pair:
-                if text not in sets:
-                    sets[text] = np.concatenate([h for *_, h in shingle_sets(pa.array([text]), width)])
-                    held += len(sets[text])
-            x, y = (sets[t] for t in pair)
-            both = np.sort(np.concatenate((x, y)))
+        out = []
+        for x, y in zip(a, b):
+            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+            both = np.sort(np.concatenate((x, y)), kind="stable")
             both = int((both[1:] == both[:-1]).sum())
             out.append(100 * both >= similarity * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
@@ -179,25 +165,21 @@ def _set_key(width: int):
     return key
 
 
-def _long_bits(width: int):
-    """Two bits of each of many minima of a text's set, packed 32 to a number."""
-    @F.arrow_udf("array<long>")
-    def bits(texts: pa.Array) -> pa.Array:
-        places = np.arange(32, dtype=np.uint64) * np.uint64(2)
-        out = []
-        for _, sizes, hashes in shingle_sets(texts, width):
-            packed = np.zeros((len(sizes), LONG_PACKED // 32), np.uint64)
-            full = sizes > 0
-            if full.any():
-                starts = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                minima = np.stack([np.minimum.reduceat(short * a + b, starts) for a, b in zip(_LONG_A, _LONG_B)], 1)
-                # scrambled first, as the lowest bits of a minimum depend on its shingle alone
-                low = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(30)).astype(np.uint64)
-                packed[full] = (low.reshape(len(starts), -1, 32) << places).sum(2)
-            out += packed.view(np.int64).tolist()
-        return pa.array(out, pa.list_(pa.int64()))
-    return bits
+@F.arrow_udf(ArrayType(LongType()))
+def _long_bits(sets: pa.Array) -> pa.Array:
+    """Two bits of each of many minima of a set, packed 32 to a number."""
+    places = np.arange(32, dtype=np.uint64) * np.uint64(2)
+    out = []
+    for hashes in sets:
+        short = (np.frombuffer(hashes.as_buffer(), np.uint64) >> np.uint64(32)).astype(np.uint32)
+        minima = np.full(LONG_PACKED, ~np.uint32(0))
+        for start in range(0, len(short), 1000):
+            part = short[start:start + 1000, None] * _LONG_A + _LONG_B
+            minima = np.minimum(minima, part.min(0))
+        # scrambled first, as the lowest bits of a minimum depend on its shingle alone
+        low = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(30)).astype(np.uint64)
+        out.append((low.reshape(-1, 32) << places).sum(1).view(np.int64))
+    return pa.array(out, pa.list_(pa.int64()))
 
 
 def _long_estimate(a: Column, b: Column) -> Column:
@@ -210,20 +192,31 @@ def _long_estimate(a: Column, b: Column) -> Column:
     return 1 - total / F.lit(LONG_PACKED * 0.75)
 
 
-def _texts_of(spark: SparkSession, docs: DataFrame, sets: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """``key, text``: a text for each of the set ``keys``."""
+def _full_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, keys: DataFrame, width: int) -> DataFrame:
+    """``key, shingles``: the full set for each of the set ``keys``, as sorted hashes."""
     wanted = saved(spark, keys.join(sets.select("key", "first_id"), "key"), "wanted-sets")
     ids = small(wanted.select("first_id").distinct(), 1_000_000)
-    texts = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-             .select(_set_key(width)("text").alias("key"), "text"))
-    return saved(spark, texts.join(small(wanted.select("key"), 1_000_000), "key", "left_semi")
-                 .dropDuplicates(["key"]), "wanted-texts")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for _, sizes, hashes in shingle_sets(rows.column(0), width):
+                found = [hashes[e - n:e] for n, e in zip(sizes.tolist(), np.cumsum(sizes).tolist()) if n]
+                keys = np.array([mix(np.array([mix(s).sum() + np.uint64(len(s))]))[0] for s in found], np.uint64)
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array([s.tobytes() for s in found], pa.binary())],
+                                      ["key", "shingles"])
+
+    full = (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+            .mapInArrow(read, "key long, shingles binary"))
+    full = saved(spark, full.join(small(wanted.select("key"), 1_000_000), "key", "left_semi"), "full-sets")
+    # only repeated rows bring a set twice; otherwise it need not be sorted
+    twice = full.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return full if twice.isEmpty() else saved(spark, full.dropDuplicates(["key"]), "full-sets")
 
 
-def _confirmed(spark: SparkSession, near: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
+def _confirmed(spark: SparkSession, near: DataFrame, full: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``a, b`` of set keys that are similar by their full sets."""
-    checked = near.join(texts.toDF("a", "a_text"), "a").join(texts.toDF("b", "b_text"), "b")
-    return saved(spark, checked.where(_similar(width, similarity)("a_text", "b_text")).select("a", "b"), "links")
+    checked = near.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    return saved(spark, checked.where(_similar(similarity)("a_set", "b_set")).select("a", "b"), "links")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS,
@@ -251,29 +244,32 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, width: int = SHI
             .join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
             .where(estimate(F.col("a_bits"), F.col("b_bits")) >= similarity / 100 - TOLERANCE).select("a", "b"))
     near = saved(spark, near, "near-pairs")
-    texts = _texts_of(spark, docs, sets, near.select(F.col("a").alias("key")).unionAll(near.select("b")).distinct(), width)
-    links = _confirmed(spark, near, texts, width, similarity)
+    full = _full_sets(spark, docs, sets, near.select(F.col("a").alias("key")).unionAll(near.select("b")).distinct(), width)
+    links = _confirmed(spark, near, full, similarity)
     groups = saved(spark, connected_components(spark, links), "components")
 
     placed = (members.select("bucket", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
     mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+             .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots"),
+                                   F.ceil(F.sum("n") / BLOCK).alias("blocks"))
              .where("roots > 1").drop("roots"))
     left = saved(spark, placed.join(mixed, "bucket"), "mixed-buckets")
-    texts = _texts_of(spark, docs, sets, left.select("key").distinct(), width)
-    signed_again = saved(spark, texts.select("key", _long_bits(width)("text").alias("long_bits"))
+    full = _full_sets(spark, docs, sets, left.select("key").distinct(), width)
+    signed_again = saved(spark, full.select("key", _long_bits("shingles").alias("long_bits"))
                          .join(sets.select("key", "bits", "bands"), "key"), "long-signatures")
     left = left.join(signed_again, "key")
-    a, b = left.where("root <> main").alias("a"), left.alias("b")
+    # the sets of a large bucket are dealt to several tasks, each of which meets the whole bucket
+    a = left.where("root <> main").withColumn("block", F.pmod("key", "blocks")).alias("a")
+    b = left.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("b")
     first_shared = F.array_min(F.array_intersect("a.bands", "b.bands"))
-    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket"))
+    across = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") == F.col("b.block"))
                     & ((F.col("b.root") == F.col("b.main")) | (F.col("a.root") < F.col("b.root")))
                     & (estimate(F.col("a.bits"), F.col("b.bits")) >= similarity / 100 - TOLERANCE)
                     & (F.col("a.bucket") == first_shared)
                     & (_long_estimate(F.col("a.long_bits"), F.col("b.long_bits")) >= similarity / 100 - LONG_TOLERANCE))
     across = saved(spark, across.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")), "near-pairs")
-    more = _confirmed(spark, across, texts, width, similarity)
+    more = _confirmed(spark, across, full, similarity)
     if not more.isEmpty():
         groups = saved(spark, connected_components(spark, links.unionAll(more)), "components")
 

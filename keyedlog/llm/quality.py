@@ -11,6 +11,7 @@ that difference from going below zero, which would be overfitting.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def text_features(text: str | None) -> list[float]:
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    return np.array([text_features(t) for t in texts.to_pylist()], dtype=float).reshape(len(texts), 14)
+    return np.array([text_features(t.as_py()) for t in texts], dtype=float).reshape(len(texts), 14)
 
 
 class Network:
@@ -94,24 +95,26 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives in the unlabelled texts, from two samples of scores.
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, n_positive: int, n_unlabelled: int) -> float:
+    """Share of positives in the unlabelled texts, from the shares of both above some thresholds.
 
     The unlabelled texts above any threshold are at least the prior times
     the share of positives above it, so the least ratio of the two shares,
     with room for sampling error, bounds the prior and is attained where
     only positives score.
     """
-    thresholds = np.quantile(positive, np.linspace(0.02, 0.9, 45))
-    above_p = np.array([(positive >= t).mean() for t in thresholds])
-    above_u = np.array([(unlabelled >= t).mean() for t in thresholds])
-    slack = np.sqrt(np.log(20) / 2) * (len(positive) ** -0.5 + len(unlabelled) ** -0.5)
-    best = np.argmin(above_u / above_p + slack / above_p)
-    return float(np.clip(above_u[best] / above_p[best], 0.05, 0.98))
+    slack = np.sqrt(np.log(20) / 2) * (n_positive ** -0.5 + n_unlabelled ** -0.5)
+    best = np.argmin(unlabelled / positive + slack / positive)
+    return float(np.clip(unlabelled[best] / positive[best], 0.05, 0.98))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 1500) -> tuple[Network, float]:
-    """A network with minimal non-negative risk, and the class prior it used."""
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, count_above: Callable,
+                            steps: int = 1500) -> tuple[Network, float]:
+    """A network with minimal non-negative risk, and the class prior it used.
+
+    ``count_above(network, thresholds)`` gives the number of all unlabelled
+    texts, and how many of them score at least each threshold.
+    """
     x = np.vstack([positive, unlabelled])
     known = np.arange(len(x)) < len(positive)
     half = np.arange(len(x)) % 2 == 0
@@ -120,8 +123,10 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, steps:
         return (_sigmoid(out) - known[inside[rows]]) / len(out)
 
     rough = Network(x).train(x[half], plain, 400)
-    scores = rough.forward(x)[0]
-    prior = estimate_prior(scores[known & ~half], scores[~known & ~half])
+    scores = rough.forward(x[known & ~half])[0]
+    thresholds = np.quantile(scores, np.linspace(0.02, 0.9, 45))
+    total, above = count_above(rough, thresholds)
+    prior = estimate_prior(np.array([(scores >= t).mean() for t in thresholds]), above / total, len(scores), total)
 
     def slopes(out, rows):
         p = known[rows]
@@ -149,20 +154,34 @@ def _drawn(value: Column, rate: float) -> Column:
 
 
 def quality_score(good: DataFrame, docs: DataFrame, text: str = "text"):
-    """Fit on ``good`` and a sample of ``docs``; returns a column function of a text.
-
-    Both have their texts in ``text``.  At most about ``SAMPLE_ROWS`` rows of each
-    are brought to the driver, as 14 numbers a row.  Without good examples
-    or documents, every text scores 1.
+    """Fit on ``good`` and ``docs``; returns a column function of a text.
+
+    Both have their texts in ``text``.  About ``SAMPLE_ROWS`` rows of each at
+    most are brought to the driver for fitting, as 14 numbers a row; they are
+    drawn by all columns, so copies of a text under different ids are drawn one
+    by one.  The class prior comes from the scores of all documents.  Without
+    good examples or documents, every text scores 1.  Null texts count as
+    empty.
     """
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(list(_features(texts)), pa.list_(pa.float64()))
 
+    def count_above(network: Network, thresholds: np.ndarray) -> tuple[int, np.ndarray]:
+        @F.arrow_udf("int")
+        def passed(texts: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(thresholds, network.forward(_features(texts))[0], "right"), pa.int32())
+
+        counts = np.zeros(len(thresholds) + 1, np.int64)
+        for row in docs.select(passed(F.col(text)).alias("passed")).groupBy("passed").count().collect():
+            counts[row["passed"]] = row["count"]
+        return int(counts.sum()), counts[::-1].cumsum()[::-1][1:]
+
     rate = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    web = docs.where(_drawn(F.xxhash64(F.col(text), F.lit("web")), rate))
+    drawn = [F.col(c) for c in ("doc_id", text) if c in docs.columns]
+    web = docs.where(_drawn(F.xxhash64(*drawn, F.lit("web")), rate))
     samples = [np.array([r[0] for r in rows.select(measure(F.col(text))).collect()], float) for rows in (good, web)]
-    model = fit_positive_unlabelled(*samples)[0] if min(map(len, samples)) >= 2 else None
+    model = fit_positive_unlabelled(*samples, count_above)[0] if min(map(len, samples)) >= 2 else None
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keyedlog.llm.common import saved, table, text_blocks
-from keyedlog.llm.hashing import BASE, INVERSE, hash_words, mix, powers
+from keyedlog.llm.common import saved, table
+from keyedlog.llm.hashing import BASE, INVERSE, hashed_texts, mix, powers
 
 #: Words of a window, and of the seed that it marks.
 WINDOW, SEED = 50, 16
@@ -135,20 +134,10 @@ def passages(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, last, seeds[mark].view(np.int64), whole.view(np.int64)
 
 
-def _hashed(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``first row, bounds, words`` of blocks of texts: where each text starts, and hashes of all words."""
-    blank, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
-    # a space after each text keeps its last word apart from the next text
-    texts = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), blank), blank, space)
-    for row, offsets, data in text_blocks(texts):
-        starts, _, words = hash_words(data, _BYTE)
-        yield row, np.searchsorted(starts, offsets), words
-
-
 def _indexed(docs: DataFrame) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for row, bounds, words in _hashed(rows.column(2)):
+            for row, bounds, words in hashed_texts(rows.column(2), _BYTE):
                 for begin in range(0, max(1, len(words)), _WORDS_AT_ONCE):
                     part = words[begin:begin + _WORDS_AT_ONCE + WINDOW - 1]
                     first, last, seed, passage = passages(part, np.clip(bounds - begin, 0, len(part)))
@@ -166,7 +155,7 @@ def _cut(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             lists = rows.column(1)
-            for row, bounds, words in _hashed(rows.column(0)):
+            for row, bounds, words in hashed_texts(rows.column(0), _BYTE):
                 found = [(w["seed"], w["passage"], w["place"], words[begin + w["first"]:begin + w["last"] + WINDOW].tobytes())
                          for i, begin in enumerate(bounds[:-1].tolist()) for w in lists[row + i].as_py()]
                 yield pa.record_batch([pa.array([f[i] for f in found], t)
@@ -242,14 +231,14 @@ def known_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeated = (windows.join(earliest, "window").where("place > least").groupBy("passage")
                 .agg(F.min("at").alias("low"), (F.max("at") + WINDOW).alias("high")))
     # a repeated row of the corpus brings its passages twice
-    known = saved(spark, known.unionAll(repeated).groupBy("passage").agg(F.min("low").alias("low"), F.max("high").alias("high")),
-                  "known-words")
+    known = known.unionAll(repeated).groupBy("passage").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    covers = saved(spark, firsts.select("passage", F.col("doc_id").alias("first_id")).join(known, "passage", "left"), "covers")
 
-    first = firsts.select("passage", F.col("doc_id").alias("first_id"))
     later = F.col("first_id").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first_id")))
     span = F.when(later, F.struct(F.col("first").alias("start"), (F.col("last") + WINDOW).alias("stop"))).when(
         F.col("low").isNotNull(), F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high")).alias("stop")))
-    spans = runs.join(first, "passage").join(known, "passage", "left").select("doc_id", "tag", span.alias("span"))
+    # a single join, which Spark can split where many documents share a passage
+    spans = runs.join(covers, "passage").select("doc_id", "tag", span.alias("span"))
     return saved(spark, spans.where("span is not null").groupBy("doc_id", "tag").agg(F.collect_set("span").alias("spans")), "spans")
 
 

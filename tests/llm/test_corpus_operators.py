@@ -330,3 +330,21 @@ def test_spelling_forms(spark):
         "naïvly": ("naïvely", "naïvely", 6, 1, 30), "naively": ("naïvely", "naïvely", 5, 1, 30),
         "letter": (None, "letter", 30, 2, None), "better": (None, "better", 29, 2, None), "setter": ("letter", "letter", 5, 2, 30)}
     assert spelling.spelling_forms(spark, docs.limit(0)).count() == 0
+
+
+def test_short_items_and_items_that_share_an_id(spark):
+    first, second = prose(30), prose(25)
+    docs = documents(spark, [prose(60), f"{prose(40)} {first} {prose(9)}", f"{prose(5)} {second}", "Say Open sesame now", "open", None])
+    items = spark.createDataFrame([(1, first), (1, second), (2, "open  SESAME"), (None, "no such words"), (3, ""), (4, None)],
+                                  "item_id long, text string")
+    found = decontamination.find_contained(spark, docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched, r.item_size) for r in found) == [(1, 1, 26, 26), (2, 1, 21, 21), (3, 2, 1, 1)]
+    assert decontamination.find_contained(spark, docs, items.limit(0)).count() == 0
+
+
+def test_prior_counts_copies_of_a_text(spark):
+    good = documents(spark, [prose(rng.randint(30, 200)) + "." for _ in range(300)])
+    junk = " ".join(["word"] * 90)
+    web = documents(spark, [prose(rng.randint(30, 200)) + "." for _ in range(200)] + [junk] * 600)
+    kept = {r.doc_id for r in quality.drop_low_quality(good, web).select("doc_id").collect()}
+    assert len(kept & set(range(200))) >= 190 and not kept & set(range(200, 800))

@@ -40,21 +40,26 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_object(value: str | Column) -> Column:
-    """Binary or text payload to a VARIANT, or null when it is not valid
-    UTF-8 JSON text of an object.
-
-    The text is parsed once, as the first element of an array whose second
-    one is a hash of the text.  Anything after the object, which the parser
-    would ignore, makes the array invalid or moves the hash.
+def parse_marked(value: str | Column) -> Column:
+    """The first of two steps from a binary or text payload to a VARIANT.
+
+    The text is parsed as the first element of an array whose second one is
+    a hash of the text.  Anything after an object, which the parser would
+    ignore, makes the array invalid or moves the hash.  :func:`marked_object`
+    takes the object out; it reads the parsed array twice, so keep that in a
+    column of its own, or Spark parses each payload twice.
     """
     v = _col(value)
-    text = v.cast("string")
-    mark = F.xxhash64(v)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    is_obj = F.is_valid_utf8(v) & text.rlike(r"^[ \t\r\n]*\{")
-    whole = F.try_variant_get(pair, "$[1]", "long") == mark
-    return F.when(is_obj & whole, F.variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), v.cast("string"), F.lit(","), F.xxhash64(v).cast("string"), F.lit("]")))
+
+
+def marked_object(value: str | Column, marked: str | Column) -> Column:
+    """The VARIANT in the result of :func:`parse_marked`, or null when the
+    payload is not valid UTF-8 JSON text of an object."""
+    v, marked = _col(value), _col(marked)
+    is_obj = F.is_valid_utf8(v) & v.cast("string").rlike(r"^[ \t\r\n]*\{")
+    whole = F.try_variant_get(marked, "$[1]", "long") == F.xxhash64(v)
+    return F.when(is_obj & whole, F.variant_get(marked, "$[0]", "variant"))
 
 
 def variant_type(j: Column, path: str) -> Column:
@@ -71,7 +76,7 @@ def instant_text_to_timestamp(s: Column) -> Column:
 def transaction_fields(j: Column) -> dict[str, Column]:
     """Typed fields and the quarantine reason from a parsed payload.
 
-    ``j`` is the result of :func:`parse_json_object` (null = malformed).
+    ``j`` is the result of :func:`marked_object` (null = malformed).
     Returns columns ``reason`` (null when valid), ``name``, ``amount``
     (BIGINT), ``time`` (TIMESTAMP).
     """

@@ -58,8 +58,9 @@ def schema_drift(df: DataFrame, expected: Mapping[str, tuple[str, ...]], value:
     ``extra``.  Output: field, issue, records, example_offset (least
     ``position`` among them).
     """
-    j = payloads.parse_json_object(value)
-    d = df.filter(F.col(value).isNotNull()).select(F.col(position).alias("_pos"), j.alias("_j"))
+    d = (df.filter(F.col(value).isNotNull())
+         .select(F.col(position).alias("_pos"), F.col(value).alias("_v"), payloads.parse_marked(value).alias("_marked"))
+         .select("_pos", payloads.marked_object("_v", "_marked").alias("_j")))
     issues = []
     for name, types in expected.items():
         t = payloads.variant_type(F.col("_j"), f"$.{name}")

@@ -5,15 +5,18 @@ a state per key: ``fn(state, rows) -> (state, out_rows)``, where ``rows`` is
 a pandas DataFrame of consecutive records of one key sorted by ``order_by``
 and ``state`` is a tuple (None for a new key).
 
-- On a stream it is ``applyInPandasWithState`` in append mode; the state is
-  kept in the checkpoint and survives restarts, and records older than the
-  last applied order value are left to ``fn`` to skip.
+- On a stream it is ``transformWithStateInPandas`` in append mode, so several
+  folds can follow each other in one query.  The state is kept in the
+  checkpoint and survives restarts; records older than the last applied order
+  value are left to ``fn`` to skip.
 - In batch, rows are hash-partitioned by key and sorted within partitions,
   then one ``mapInPandas`` pass walks them in Arrow batches, carrying only
   the current key's state.  Memory per task is one batch plus one state; a
   key's records are never gathered into one group.  A hot key is still one
   task's sequential work, so associative folds (counts, sums, maxima) should
   use :mod:`keyedlog.operators.scans`, which splits hot keys.
+
+Records with a null key share a state, like those of any other key.
 """
 
 from __future__ import annotations
@@ -21,60 +24,75 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+StateFn = Callable[[tuple | None, pd.DataFrame], tuple[tuple | None, pd.DataFrame | None]]
 
-StateFn = Callable[[tuple | None, pd.DataFrame], tuple[tuple | None, pd.DataFrame]]
+#: The only state store that keeps state of this kind.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FIRST = "_first_of_key"
 
 
-def _batch_walker(key: list[str], order_by: list[str], fn: StateFn, out_cols: list[str]):
+def _batch_walker(fn: StateFn, out_cols: list[str]):
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
+        state = None
         for b in batches:
-            if b.empty:
-                continue
-            keys = list(zip(*[b[k] for k in key])) if len(key) > 1 else list(b[key[0]])
-            # consecutive runs of one key inside this batch
-            start = 0
+            firsts = b[_FIRST].to_numpy().nonzero()[0].tolist()
+            rows = b.drop(columns=_FIRST)
             outs = []
-            for i in range(1, len(b) + 1):
-                if i == len(b) or keys[i] != keys[start]:
-                    k = keys[start]
-                    if k != current:
-                        current, state = k, None
-                    state, out = fn(state, b.iloc[start:i].reset_index(drop=True))
+            for start, stop in zip([0, *firsts], [*firsts, len(b)]):
+                if start in firsts:
+                    state = None
+                if stop > start:
+                    state, out = fn(state, rows.iloc[start:stop].reset_index(drop=True))
                     if out is not None and len(out):
                         outs.append(out[out_cols])
-                    start = i
             if outs:
                 yield pd.concat(outs, ignore_index=True)
     return walk
 
 
+class _Fold(StatefulProcessor):
+    def __init__(self, order_by: list[str], fn: StateFn, state_schema: T.StructType, out_cols: list[str]):
+        self._order_by, self._fn, self._schema, self._out_cols = order_by, fn, state_schema, out_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState("state", self._schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self._order_by).reset_index(drop=True)
+        state, out = self._fn(self._state.get() if self._state.exists() else None, batch)
+        if state is not None:
+            self._state.update(state)
+        yield out[self._out_cols] if out is not None else pd.DataFrame(columns=self._out_cols)
+
+    def close(self) -> None:
+        pass
+
+
 def stateful_map(df: DataFrame, key: Sequence[str], order_by: Sequence[str], fn: StateFn,
-                 state_schema: str, output_schema: str,
+                 state_schema: str | T.StructType, output_schema: str | T.StructType,
                  partitions: int | None = None) -> DataFrame:
     """Run ``fn`` over each key's records in ``order_by`` order with state.
 
-    ``state_schema`` and ``output_schema`` are DDL strings; ``fn`` returns
-    the new state (a tuple matching ``state_schema``) and a pandas DataFrame
-    with the ``output_schema`` columns.
+    The schemas are struct types or DDL strings; ``fn`` returns the new state
+    (a tuple matching ``state_schema``) and a pandas DataFrame with the
+    ``output_schema`` columns, or None for no rows.
     """
     key, order_by = list(key), list(order_by)
-    out_cols = [f.strip().split(" ")[0] for f in output_schema.split(",")]
+    state_schema, output_schema = (T.StructType.fromDDL(s) if isinstance(s, str) else s
+                                   for s in (state_schema, output_schema))
+    out_cols = output_schema.names
     if df.isStreaming:
-        def on_group(k, pdfs, group_state):
-            rows = pd.concat(list(pdfs), ignore_index=True).sort_values(order_by).reset_index(drop=True)
-            state = group_state.get if group_state.exists else None
-            new_state, out = fn(state, rows)
-            if new_state is not None:
-                group_state.update(new_state)
-            yield out[out_cols] if out is not None else pd.DataFrame(columns=out_cols)
-        return df.groupBy(*key).applyInPandasWithState(
-            on_group, outputStructType=output_schema, stateStructType=state_schema,
-            outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+        df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        return df.groupBy(*key).transformWithStateInPandas(
+            _Fold(order_by, fn, state_schema, out_cols), outputStructType=output_schema,
+            outputMode="Append", timeMode="None")
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = (df.repartition(n, *[F.col(k) for k in key])
-               .sortWithinPartitions(*key, *order_by))
-    return ordered.mapInPandas(_batch_walker(key, order_by, fn, out_cols), output_schema)
+    # Spark marks where a key begins, so that keys are told apart as it does
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    ordered = df.repartition(n, *[F.col(k) for k in key]).withColumn(_FIRST, number == 1)
+    return ordered.mapInPandas(_batch_walker(fn, out_cols), output_schema)

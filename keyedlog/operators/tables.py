@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from keyedlog.operators import scans
 
+_BEFORE_ALL = -(1 << 62)
+
 
 def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -113,7 +115,8 @@ def table_changelog(df: DataFrame, key: str, order_by: Sequence[str | Column],
 
 
 def regroup_changelog(df: DataFrame, key: str, group: str, seq: str,
-                      block_width: int | None = None, count_name: str = "count") -> DataFrame:
+                      block_width: int | None = None, count_name: str = "count",
+                      earlier: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Every intermediate result of :func:`regroup_count`, in order.
 
     For each record (ordered by the unique integer ``seq``) of a key that had
@@ -128,11 +131,19 @@ def regroup_changelog(df: DataFrame, key: str, group: str, seq: str,
     per-key lag and the per-group running sum are blocked by ranges of
     ``seq`` of ``block_width`` (computed from the data when not given; no
     blocking when the input fits in one block).
+
+    A log that arrives in parts goes on from ``earlier``, the current
+    ``group`` of each key, and ``totals``, the count of each group.
     """
     d = df.filter(F.col(key).isNotNull()).select(key, group, seq)
     width = block_width or scans.block_width(d, seq)
     blk = scans.seq_block(seq, width) if width else None
+    if earlier is not None:
+        # as a record of its own before all others
+        d = d.unionByName(earlier.select(key, group, F.lit(_BEFORE_ALL).alias(seq)))
     with_old = scans.previous_values(d, [key], [seq], [group], prefix="_old_", block=blk)
+    if earlier is not None:
+        with_old = with_old.filter(F.col(seq) > _BEFORE_ALL)
     old = F.col(f"_old_{group}")
     deltas = with_old.select(
         F.col(seq),
@@ -144,5 +155,10 @@ def regroup_changelog(df: DataFrame, key: str, group: str, seq: str,
     scanned = scans.running_aggregate(
         deltas, ["g"], [seq, "step"], {count_name: ("sum", F.col("d"))},
         block=scans.seq_block(seq, width) if width else None)
+    count = F.col(count_name)
+    if totals is not None:
+        scanned = scanned.join(totals.select(F.col(group).alias("_g"), F.col(count_name).alias("_before")),
+                               F.col("g") == F.col("_g"), "left")
+        count = count + F.coalesce(F.col("_before"), F.lit(0))
     return scanned.select(F.col(seq), F.col("step").cast("int").alias("step"),
-                          F.col("g").alias(group), F.col(count_name).cast("long").alias(count_name))
+                          F.col("g").alias(group), count.cast("long").alias(count_name))

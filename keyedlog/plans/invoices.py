@@ -11,6 +11,10 @@ Log order is ``(timestamp, source_topic, partition, offset)``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +51,27 @@ def routed(invoices: DataFrame) -> DataFrame:
     return routed_records(rec.distinct_positions(invoices, POSITION))
 
 
-def write_routes(routes: DataFrame, output: str) -> None:
-    """Write valid and invalid records to ``<output>/valid`` and
-    ``<output>/invalid`` as records keyed by store id with the whole payload
-    as JSON, in one pass (partitioned by route)."""
+def route_records(routes: DataFrame) -> DataFrame:
+    """Routed invoices as records keyed by store id with the whole payload as JSON."""
     payload = [c for c in routes.columns if c != "route"]
-    recs = routes.select(
+    return routes.select(
         "route", F.encode(F.col("store_id"), "UTF-8").alias("key"),
         F.encode(F.to_json(F.struct(*payload)), "UTF-8").alias("value"),
         F.col("source_topic").alias("topic"), "partition", "offset", "timestamp")
-    recs.write.partitionBy("route").parquet(output)
+
+
+def write_routes(routes: DataFrame, output: str) -> None:
+    """Write valid and invalid records to ``<output>/route=valid`` and
+    ``<output>/route=invalid``, in one pass."""
+    route_records(routes).write.partitionBy("route").parquet(output)
+
+
+def read_routes(records: DataFrame) -> DataFrame:
+    """The route of each written record, with its invoice and store."""
+    payload = F.from_json(F.decode("value", "UTF-8"), "invoice_number long, store_id string")
+    return (records.withColumn("payload", payload)
+            .select(F.col("topic").alias("source_topic"), "partition", "offset",
+                    "payload.invoice_number", "payload.store_id", "route"))
 
 
 def first_invoices(invoices: DataFrame) -> DataFrame:
@@ -69,6 +84,36 @@ def prime_invoices(invoices: DataFrame, customer_type: str = "PRIME") -> DataFra
     return invoices.filter(F.col("customer_type") == F.lit(customer_type))
 
 
+def points(rate: str = POINTS_RATE) -> Column:
+    """Exact reward points of an invoice."""
+    return (F.col("total_amount") * F.lit(rate).cast("decimal(3,2)")).cast("decimal(38,4)")
+
+
+def vouchers(threshold: str = "50", rate: str = POINTS_RATE) -> Callable:
+    """Logic that collects a customer's points and issues a voucher when they
+    reach ``threshold``; the balance then restarts at 0.
+
+    For :func:`keyedlog.streaming.jobs.customer_logic_stream` with the state
+    :data:`VOUCHER_STATE` and the notifications :data:`VOUCHERS`.
+    """
+    limit, share = Decimal(threshold), Decimal(rate)
+
+    def collect(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+        balance, notes = state[0] if state else Decimal(0), []
+        for number, customer, amount in zip(rows["invoice_number"], rows["customer_id"], rows["total_amount"]):
+            earned = amount * share
+            issued = balance + earned >= limit
+            balance = Decimal(0) if issued else balance + earned
+            notes.append((number, customer, earned, issued, balance))
+        return (balance,), pd.DataFrame(notes, columns=["invoice_number", "customer_id", "points", "voucher", "balance"])
+    return collect
+
+
+VOUCHER_STATE = "balance decimal(38,4)"
+VOUCHERS = ("invoice_number long, customer_id string, points decimal(38,4), voucher boolean, "
+            "balance decimal(38,4)")
+
+
 def reward_points(invoices: DataFrame, customer_type: str = "PRIME",
                   rate: str = POINTS_RATE) -> DataFrame:
     """Rewarded invoices with their exact ``points`` (DECIMAL(38,4)).
@@ -79,8 +124,7 @@ def reward_points(invoices: DataFrame, customer_type: str = "PRIME",
     firsts = first_invoices(invoices.select("invoice_number", "customer_id", "customer_type",
                                             "total_amount", *LOG_ORDER))
     kept = prime_invoices(firsts, customer_type)
-    points = (F.col("total_amount") * F.lit(rate).cast("decimal(3,2)")).cast("decimal(38,4)")
-    return kept.withColumn("points", points)
+    return kept.withColumn("points", points(rate))
 
 
 def loyalty_notifications(rewarded: DataFrame, block_seconds: int | None = None) -> DataFrame:
@@ -224,10 +268,7 @@ def route_invoices_job(spark: SparkSession, folder: str, output: str | None = No
     output = output or scratch_path(spark, "invoice-routes")
     write_routes(routed(_inv(spark, folder)), output)
     written = spark.read.schema("value binary, topic string, partition int, offset long, route string").parquet(output)
-    payload = F.from_json(F.decode("value", "UTF-8"), "invoice_number long, store_id string")
-    return (written.withColumn("payload", payload)
-            .select(F.col("topic").alias("source_topic"), "partition", "offset",
-                    "payload.invoice_number", "payload.store_id", "route"))
+    return read_routes(written)
 
 
 def invoice_validity_by_store_job(spark: SparkSession, folder: str) -> DataFrame:

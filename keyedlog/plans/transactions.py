@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions import codecs, payloads, timeframes
 from keyedlog.operators import records as rec
 from keyedlog.operators import scans, windows
+from keyedlog.session import scratch_path
 from keyedlog.sinks import files, stored, writers
 from keyedlog.sources import records as src
 
@@ -31,8 +32,8 @@ LATE_AFTER_SECONDS = 600
 def decode_transactions(log: DataFrame) -> DataFrame:
     """Add ``key_text``, ``reason`` (null when valid), ``name``, ``amount``,
     ``time`` decoded from each record (null value: all null)."""
-    j = payloads.parse_json_object("value")
-    with_j = log.withColumn("_j", F.when(F.col("value").isNotNull(), j))
+    marked = log.withColumn("_marked", payloads.parse_marked("value"))
+    with_j = marked.withColumn("_j", payloads.marked_object("value", "_marked")).drop("_marked")
     f = payloads.transaction_fields(F.col("_j"))
     return (with_j.select(
         "*",
@@ -42,7 +43,21 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         .drop("_j"))
 
 
-def first_sends(log: DataFrame) -> DataFrame:
+def checked_records(log: DataFrame) -> DataFrame:
+    """What the jobs need of every record, without its payload.
+
+    Columns: log position, ``timestamp``, send id, the account as ``key``,
+    ``amount``, ``time``, ``reason``, the validity flag ``_ok`` and, where the
+    payload cannot be decoded, its text as ``value``.
+    """
+    ok = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
+    return decode_transactions(log).select(
+        "topic", "partition", "offset", "timestamp", "producer_id", "producer_seq", F.col("key_text").alias("key"),
+        "amount", "time", "reason", ok.alias("_ok"),
+        F.when(F.col("reason").isNotNull(), codecs.utf8_decode("value")).alias("value"))
+
+
+def sends_once(checked: DataFrame) -> DataFrame:
     """Every producer send once, as its first appearance (least partition,
     offset) says, with a validity flag ``_ok``.
 
@@ -52,16 +67,16 @@ def first_sends(log: DataFrame) -> DataFrame:
     de-duplicates before anything is dropped; payloads are decoded first so
     only typed columns cross the shuffle.
     """
-    d = decode_transactions(log)
-    ok = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
-    d = d.select("producer_id", "producer_seq", "partition", "offset", "timestamp",
-                 F.col("key_text").alias("name"), "amount", "time", ok.alias("_ok"))
-    firsts = (d.groupBy("producer_id", "producer_seq")
+    firsts = (checked.withColumnRenamed("key", "name").groupBy("producer_id", "producer_seq")
               .agg(F.min(F.struct("partition", "offset", "_ok", "name", "amount", "time",
                                   "timestamp")).alias("_r")))
     return firsts.select("producer_id", "producer_seq", "_r.*")
 
 
+def first_sends(log: DataFrame) -> DataFrame:
+    return sends_once(checked_records(log))
+
+
 def valid_sends(log: DataFrame) -> DataFrame:
     """Valid transactions, one per producer send at its first position.
 
@@ -80,11 +95,25 @@ def balances(sends: DataFrame) -> DataFrame:
         F.max("time").alias("time"))
 
 
-def balance_updates(sends: DataFrame, offset_block: int | None = None) -> DataFrame:
+def add_to_balances(change: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``change`` (``name, count, balance, time`` and any other columns) on
+    top of the balances that its accounts had before."""
+    if earlier is None:
+        return change
+    e = earlier.select(F.col("name").alias("_name"), F.col("count").alias("_count"),
+                       F.col("balance").alias("_balance"), F.col("time").alias("_time"))
+    sums = {c: (F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).cast("long") for c in ("count", "balance")}
+    return (change.join(e, F.col("name") == F.col("_name"), "left")
+            .withColumns({**sums, "time": F.greatest("time", "_time")}).select(*change.columns))
+
+
+def balance_updates(sends: DataFrame, offset_block: int | None = None,
+                    earlier: DataFrame | None = None) -> DataFrame:
     """Running count, balance and latest time after every valid transaction.
 
     Ordered by ``(partition, offset)`` within the account.  The scan is
-    blocked by offset ranges so a hot account is spread over many tasks.
+    blocked by offset ranges so a hot account is spread over many tasks.  It
+    starts from the balances ``earlier``, if given.
     """
     width = offset_block or scans.block_width(sends, "offset")
     block = F.struct(F.col("partition"), scans.seq_block("offset", width)) if width else None
@@ -92,8 +121,9 @@ def balance_updates(sends: DataFrame, offset_block: int | None = None) -> DataFr
         sends, ["name"], ["partition", "offset"],
         {"count": ("count", F.lit(1)), "balance": ("sum", F.col("amount")), "time": ("max", F.col("time"))},
         block=block)
-    return out.select("name", "partition", "offset", F.col("count").cast("long").alias("count"),
-                      F.col("balance").cast("long").alias("balance"), "time")
+    out = out.select("name", "partition", "offset", F.col("count").cast("long").alias("count"),
+                     F.col("balance").cast("long").alias("balance"), "time")
+    return add_to_balances(out, earlier)
 
 
 def _decoded_positions(log: DataFrame, *cols) -> DataFrame:
@@ -108,16 +138,18 @@ def _decoded_positions(log: DataFrame, *cols) -> DataFrame:
     return rec.distinct_positions(d)
 
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The records of :func:`checked_records` that cannot be decoded, one per position."""
+    d = rec.distinct_positions(checked.select("topic", "partition", "offset", "key", "value", "reason"))
+    return d.filter(F.col("reason").isNotNull())
+
+
 def quarantine(log: DataFrame) -> DataFrame:
     """Records whose non-null payload cannot be decoded, with the reason.
 
     The raw text is carried through the shuffle for quarantined records only.
     """
-    d = _decoded_positions(
-        log, F.col("key_text").alias("key"),
-        F.when(F.col("reason").isNotNull(), codecs.utf8_decode("value")).alias("value"), "reason")
-    return d.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "reason")
+    return quarantined(checked_records(log))
 
 
 def quarantine_by_hour(log: DataFrame) -> DataFrame:
@@ -155,7 +187,9 @@ def valid_payloads(checked: DataFrame) -> DataFrame:
 
 def records_per_key(log: DataFrame) -> DataFrame:
     """Records per key (UTF-8 text) over positions with a key and a value."""
-    d = rec.distinct_positions(log).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+    # only whether there is a value matters, so payloads stay out of the shuffle
+    d = log.select("topic", "partition", "offset", "key", F.col("value").isNotNull().alias("filled"))
+    d = rec.distinct_positions(d).filter(F.col("key").isNotNull() & F.col("filled"))
     return (d.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
             .select(codecs.utf8_decode("key").alias("key"), "count"))
 
@@ -488,9 +522,10 @@ def account_balances_job(spark: SparkSession, folder: str, output: str | None =
 
     Records with bad payloads go to the folder ``rejected`` with their position and reason.
     """
-    log = _log(spark, folder)
-    writers.publish(quarantine(log), "quarantine", rejected)
-    return writers.publish(balances(valid_sends(log)), "balances", output)
+    # decoded once and kept without payloads, for both outputs
+    checked = writers.stage(checked_records(_log(spark, folder)), scratch_path(spark, "checked-transactions"))
+    writers.publish(quarantined(checked), "quarantine", rejected)
+    return writers.publish(balances(sends_once(checked).filter("_ok")), "balances", output)
 
 
 def account_balance_updates_job(spark: SparkSession, folder: str) -> DataFrame:

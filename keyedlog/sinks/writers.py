@@ -9,7 +9,7 @@ each input once.  Streaming reads resume from their checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +117,13 @@ def _committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[i
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, after: int | None = None) -> DataFrame | None:
-    """Committed batch folders of ``path`` (those after batch ``after``)
-    with a ``batch_id`` column.  Folders whose write did not finish are
+def read_batches(spark: SparkSession, path: str, schema=None, after: int | None = None,
+                 before: int | None = None, only: Collection[int] | None = None) -> DataFrame | None:
+    """Committed batch folders of ``path`` (those after batch ``after``, before
+    ``before`` and among ``only``) with a ``batch_id`` column.  Folders whose write did not finish are
     skipped."""
-    done = [p for b, p in _committed_dirs(spark, path, BATCH_PREFIX) if after is None or b > after]
+    done = [p for b, p in _committed_dirs(spark, path, BATCH_PREFIX)
+            if (after is None or b > after) and (before is None or b < before) and (only is None or b in only)]
     if not done:
         return None
     reader = spark.read.option("basePath", path)
@@ -148,19 +150,21 @@ def write_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
     return w.start()
 
 
-def read_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:
+def read_changelog(spark: SparkSession, path: str, key: Sequence[str],
+                   before: int | None = None) -> DataFrame | None:
     """The current table of a stored changelog: the row of the latest batch
     per key (a partial-then-final ``max_by``).
 
     When a snapshot exists (:func:`snapshot_changelog`), it stands for every
-    batch up to its id and only later batches are read.
+    batch up to its id and only later batches are read.  With ``before`` the
+    table is read as it stood before that batch.
     """
-    snaps = _committed_dirs(spark, path, SNAPSHOT_PREFIX)
+    snaps = [s for s in _committed_dirs(spark, path, SNAPSHOT_PREFIX) if before is None or s[0] < before]
     upto = snaps[-1][0] if snaps else None
     parts = []
     if snaps:
         parts.append(spark.read.parquet(snaps[-1][1]).withColumn("batch_id", F.lit(upto).cast("long")))
-    later = read_batches(spark, path, after=upto)
+    later = read_batches(spark, path, after=upto, before=before)
     if later is not None:
         parts.append(later)
     if not parts:

@@ -14,14 +14,14 @@ counted like any other, and per-key state never expires.
 from __future__ import annotations
 
 import decimal
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyedlog.operators import windows
+from keyedlog.operators import state, tables, windows
 from keyedlog.plans import colours, invoices, transactions, words
 from keyedlog.plans import files as file_jobs
 from keyedlog.sinks import writers
@@ -48,7 +48,7 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
 
 # colour votes: per-user state emits +1/-1 deltas, a second aggregate sums them -----
 
-def _colour_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _colour_deltas(key, pdfs: Iterator[pd.DataFrame], user: GroupState) -> Iterator[pd.DataFrame]:
     """Per user: apply votes in ``seq`` order and emit the count changes.
 
     State is (last applied seq, current colour).  Older records than the
@@ -56,7 +56,7 @@ def _colour_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
     does not apply twice.
     """
     batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    last_seq, colour = (state.get if state.exists else (None, None))
+    last_seq, colour = (user.get if user.exists else (None, None))
     out = []
     for seq, new in zip(batch["seq"].tolist(), batch["colour"].tolist()):
         if last_seq is not None and seq <= last_seq:
@@ -65,7 +65,7 @@ def _colour_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
             out.append((seq, 0, colour, -1))
         out.append((seq, 1, new, 1))
         last_seq, colour = seq, new
-    state.update((last_seq, colour))
+    user.update((last_seq, colour))
     yield pd.DataFrame(out, columns=["seq", "step", "colour", "delta"])
 
 
@@ -96,19 +96,96 @@ def favourite_colour_keyed_stream(spark: SparkSession, source: str, output: str,
                                output, checkpoint, trigger)
 
 
+def _per_batch(df: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger):
+    """Run ``save(batch, batch_id)`` on each micro-batch, whose rows are computed once."""
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            save(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(kept)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def favourite_colour_lines_changelog_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                            trigger: Trigger = None, max_files: int | None = None):
+    """Every intermediate colour count, in ``<output>/updates``.
+
+    The colour of each user and the count of each colour are stored tables
+    (``<output>/users`` and ``<output>/counts``) that each micro-batch starts
+    from and extends.  A replayed batch reads them as they stood before it and
+    writes the same rows again.
+    """
+    votes = colours.line_votes(_stream(spark, source, "vote_lines", max_files)).select("seq", "user", "colour")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        users = writers.read_changelog(spark, f"{output}/users", ["user"], before=batch_id)
+        if users is not None:
+            users = users.join(batch.select("user").distinct(), "user", "left_semi")
+        counts = writers.read_changelog(spark, f"{output}/counts", ["colour"], before=batch_id)
+        updates = tables.regroup_changelog(batch, "user", "colour", "seq", earlier=users, totals=counts)
+        written = writers.write_batch(updates, f"{output}/updates", batch_id)
+        last = tables.latest_by_key(spark.read.parquet(written), "colour", ["seq", "step"], ["count"])
+        writers.write_batch(last.select("colour", "count"), f"{output}/counts", batch_id)
+        writers.write_batch(tables.latest_by_key(batch, "user", ["seq"], ["colour"]).select("user", "colour"),
+                            f"{output}/users", batch_id)
+
+    return _per_batch(votes, save, checkpoint, trigger)
+
+
 # transactions --------------------------------------------------------------------
 
+def _new_sends(spark: SparkSession, sends: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The ``sends`` that no earlier batch had, stored as ``<store>/sends``.
+
+    Producers number their sends, so each batch also leaves the range of
+    numbers of every producer, and only earlier batches with overlapping ranges
+    are read again.
+    """
+    sequence = F.col("producer_seq")
+    ranges = spark.read.parquet(writers.write_batch(
+        sends.groupBy("producer_id").agg(F.min(sequence).alias("low"), F.max(sequence).alias("high")),
+        f"{store}/ranges", batch_id))
+    earlier = writers.read_batches(spark, f"{store}/ranges", before=batch_id)
+    if earlier is not None:
+        now = ranges.select("producer_id", F.col("low").alias("from"), F.col("high").alias("to"))
+        near = earlier.join(now, "producer_id").filter("low <= to and high >= from").select("batch_id").distinct()
+        seen = writers.read_batches(spark, f"{store}/sends", only={r.batch_id for r in near.collect()})
+        if seen is not None:
+            sends = sends.join(seen.select("producer_id", "producer_seq"), ["producer_id", "producer_seq"], "left_anti")
+    return spark.read.parquet(writers.write_batch(sends, f"{store}/sends", batch_id))
+
+
 def account_balances_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            trigger: Trigger = None, max_files: int | None = None):
-    """Balances over a stream: sends de-duplicated across batches (state per
-    send id), then count, sum and latest time per account."""
-    log = _stream(spark, source, "txn_log", max_files)
-    d = transactions.decode_transactions(log)
-    ok = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("reason").isNull()
-    d = d.select("producer_id", "producer_seq", F.col("key_text").alias("name"),
-                 "amount", "time", ok.alias("_ok"))
-    sends = d.dropDuplicates(["producer_id", "producer_seq"]).filter(F.col("_ok"))
-    return writers.write_changelog(transactions.balances(sends), output, checkpoint, "update", trigger)
+                            trigger: Trigger = None, max_files: int | None = None, each_update: bool = False):
+    """Count, sum and latest time per account, in the changelog ``<output>/balances``.
+
+    Records with bad payloads go to ``<output>/quarantine``, and with
+    ``each_update`` the balance after every valid transaction goes to
+    ``<output>/updates``.  A send counts once, in the batch that has it first.
+    All outputs and the sends seen are written per micro-batch; a replayed
+    batch starts from what earlier ones left and writes the same rows again.
+    """
+    checked = transactions.checked_records(_stream(spark, source, "txn_log", max_files))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        writers.write_batch(transactions.quarantined(batch), f"{output}/quarantine", batch_id)
+        sends = _new_sends(spark, transactions.sends_once(batch), output, batch_id).filter("_ok")
+        earlier = writers.read_changelog(spark, f"{output}/balances", ["name"], before=batch_id)
+        if each_update:
+            writers.write_batch(transactions.balance_updates(sends, earlier=earlier), f"{output}/updates", batch_id)
+        writers.write_batch(transactions.add_to_balances(transactions.balances(sends), earlier),
+                            f"{output}/balances", batch_id)
+
+    return _per_batch(checked, save, checkpoint, trigger)
+
+
+def account_balance_updates_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                                   trigger: Trigger = None, max_files: int | None = None):
+    """The new balance of an account after every valid transaction, in ``<output>/updates``."""
+    return account_balances_stream(spark, source, output, checkpoint, trigger, max_files, each_update=True)
 
 
 def drop_redeliveries_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -170,28 +247,23 @@ def account_sessions_stream(spark: SparkSession, source: str, output: str, check
 
 # invoices ------------------------------------------------------------------------
 
-_LOG_ORDER = ["timestamp", "source_topic", "partition", "offset"]
+def _first_copy(state: tuple | None, copies: pd.DataFrame) -> tuple[tuple, pd.DataFrame | None]:
+    """The copy of an invoice that is first in log order, once for all batches."""
+    return (True,), copies.head(1) if state is None else None
 
 
-def _first_copy(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The copy of an invoice that is first in log order, once for all batches."""
-    copies = pd.concat(list(pdfs), ignore_index=True)
-    if not state.exists:
-        state.update((True,))
-        yield copies.sort_values(_LOG_ORDER).head(1)
+def _once(invoice_rows: DataFrame) -> DataFrame:
+    return state.stateful_map(invoice_rows, ["invoice_number"], invoices.LOG_ORDER, _first_copy,
+                              "seen boolean", invoice_rows.schema)
+
 
+_REWARDED = ("invoice_number", "customer_type", "customer_id", "total_amount", *invoices.LOG_ORDER)
 
-def _reward_totals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+
+def _reward_totals(total: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
     """Per customer: running point total over rewarded invoices in log order."""
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(_LOG_ORDER)
-    total = state.get[0] if state.exists else None
-    total = decimal.Decimal(0) if total is None else total
-    rows = []
-    for inv, cust, pts in zip(batch["invoice_number"], batch["customer_id"], batch["points"]):
-        total = total + pts
-        rows.append((int(inv), cust, pts, total))
-    state.update((total,))
-    yield pd.DataFrame(rows, columns=["invoice_number", "customer_id", "points", "total_points"])
+    sums = rows["points"].cumsum() + (total[0] if total else decimal.Decimal(0))
+    return (sums.iloc[-1],), rows.assign(total_points=sums)
 
 
 def loyalty_rewards_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -200,45 +272,44 @@ def loyalty_rewards_stream(spark: SparkSession, source: str, output: str, checkp
     """Notifications with running totals; invoice numbers are remembered
     across batches so a redelivery earns nothing, and totals are durable
     per-customer state."""
-    inv = _stream(spark, source, "pos_invoices", max_files)
-    columns = ["invoice_number", "customer_type", "customer_id", "total_amount", *_LOG_ORDER]
-    copies = inv.select(*columns)
-    firsts = copies.groupBy("invoice_number").applyInPandasWithState(
-        _first_copy, outputStructType=copies.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    kept = invoices.prime_invoices(firsts, customer_type)
-    points = (F.col("total_amount") * F.lit(invoices.POINTS_RATE).cast("decimal(3,2)")).cast("decimal(38,4)")
-    rewarded = kept.select("invoice_number", "customer_id", "timestamp", "source_topic", "partition",
-                           "offset", points.alias("points"))
-    notes = rewarded.groupBy("customer_id").applyInPandasWithState(
-        _reward_totals,
-        outputStructType="invoice_number long, customer_id string, points decimal(38,4), "
-                         "total_points decimal(38,4)",
-        stateStructType="total decimal(38,4)",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    firsts = _once(_stream(spark, source, "pos_invoices", max_files).select(*_REWARDED))
+    rewarded = invoices.prime_invoices(firsts, customer_type).withColumn("points", invoices.points())
+    notes = state.stateful_map(
+        rewarded, ["customer_id"], invoices.LOG_ORDER, _reward_totals, "total decimal(38,4)",
+        "invoice_number long, customer_id string, points decimal(38,4), total_points decimal(38,4)")
     return writers.write_records(notes, output, checkpoint, trigger)
 
 
+def customer_logic_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                          logic: state.StateFn, state_schema: str, output_schema: str,
+                          trigger: Trigger = None, max_files: int | None = None, customer_type: str = "PRIME"):
+    """Run a caller's logic with its own state per customer over prime invoices.
+
+    ``logic(state, invoices) -> (state, notifications)`` gets a customer's next
+    invoices in log order, each invoice number once, and the state it returned
+    last (None at first); see :func:`keyedlog.operators.state.stateful_map`.
+    ``output_schema`` has ``customer_id``, which also becomes the record ``key``
+    of the notifications.  :func:`keyedlog.plans.invoices.vouchers` makes such
+    a logic.
+    """
+    rows = _stream(spark, source, "pos_invoices", max_files).select(*_REWARDED)
+    firsts = _once(invoices.prime_invoices(rows, customer_type))
+    notes = state.stateful_map(firsts, ["customer_id"], invoices.LOG_ORDER, logic, state_schema, output_schema)
+    return writers.write_records(notes.withColumn("key", F.encode("customer_id", "UTF-8")), output, checkpoint, trigger)
+
+
 def route_invoices_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                           trigger: Trigger = None, max_files: int | None = None):
     """Valid and invalid invoice outputs, keyed by store id with the whole
     payload; exact copies of a position are dropped across batches."""
     inv = _stream(spark, source, "pos_invoices", max_files)
-    d = inv.dropDuplicates(list(invoices.POSITION))
-    routed = invoices.routed_records(d)
+    records = invoices.route_records(invoices.routed_records(inv.dropDuplicates(list(invoices.POSITION))))
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for route in ("valid", "invalid"):
-                writers.write_batch(batch.filter(F.col("route") == route), f"{output}/{route}", batch_id)
-        finally:
-            batch.unpersist()
+        for route in ("valid", "invalid"):
+            writers.write_batch(batch.filter(F.col("route") == route), f"{output}/{route}", batch_id)
 
-    w = routed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
+    return _per_batch(records, save, checkpoint, trigger)
 
 
 # files ---------------------------------------------------------------------------

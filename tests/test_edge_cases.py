@@ -51,7 +51,7 @@ def test_payload_checks(spark):
              (b'{"amount":1,"time":"2026-03-01T00:00:00Z\\n"}', "bad_time"), (b'{"amount":1.0}', "bad_amount")]
     df = spark.createDataFrame([(i, bytearray(v)) for i, (v, _) in enumerate(cases)], "i int, v binary")
     fields = payloads.transaction_fields(F.col("j"))
-    rows = (df.withColumn("j", payloads.parse_json_object("v"))
+    rows = (df.withColumn("j", payloads.marked_object("v", payloads.parse_marked("v")))
             .select("i", fields["reason"].alias("reason"), fields["amount"].alias("amount")).orderBy("i").collect())
     assert [r.reason for r in rows] == [reason for _, reason in cases]
     assert rows[0].amount == 3_000_000_000

@@ -144,6 +144,19 @@ def test_stateful_map_batch_equals_scan(spark):
     assert got == exp
 
 
+def test_stateful_map_keeps_the_state_of_null_keys(spark):
+    big = 2 ** 60 + 1
+    df = spark.createDataFrame([(k, i, 1) for i, k in enumerate([None, 1, None, big, big + 1, None, big])],
+                               "k long, seq long, v int").repartition(3)
+
+    def total(before, rows):
+        sums = rows["v"].cumsum() + (before[0] if before else 0)
+        return (int(sums.iloc[-1]),), rows.assign(total=sums)
+
+    got = state.stateful_map(df, ["k"], ["seq"], total, "total long", "seq long, total long").collect()
+    assert sorted(map(tuple, got)) == [(0, 1), (1, 1), (2, 2), (3, 1), (4, 1), (5, 3), (6, 2)]
+
+
 def test_stateful_map_on_a_stream(spark, scratch):
     schema = "k string, seq long, v int"
     src_dir = os.path.join(scratch, "src")

@@ -74,8 +74,42 @@ def test_colour_streams(spark, folder, scratch):
 
 def test_balance_stream(spark, folder, scratch):
     out = run(spark, folder, scratch, "txn_log", ["partition", "offset"], streams.account_balances_stream)
-    got = writers.read_changelog(spark, out, ["name"]).select("name", "count", "balance", "time")
+    got = writers.read_changelog(spark, f"{out}/balances", ["name"]).select("name", "count", "balance", "time")
     assert same(got, transactions.account_balances_job(spark, folder))
+    bad = writers.read_batches(spark, f"{out}/quarantine").drop("batch_id")
+    assert same(bad.distinct(), transactions.transaction_quarantine_job(spark, folder))
+
+
+def test_balance_updates_stream(spark, folder, scratch):
+    out = run(spark, folder, scratch, "txn_log", ["partition", "offset"], streams.account_balance_updates_stream)
+    got = writers.read_batches(spark, f"{out}/updates").drop("batch_id")
+    assert same(got, transactions.account_balance_updates_job(spark, folder))
+
+
+def test_colour_changelog_stream(spark, folder, scratch):
+    out = run(spark, folder, scratch, "vote_lines", ["seq"], streams.favourite_colour_lines_changelog_stream)
+    got = writers.read_batches(spark, f"{out}/updates").select("seq", "step", "colour", "count")
+    assert same(got, colours.favourite_colour_lines_changelog_job(spark, folder))
+
+
+def test_voucher_stream(spark, folder, scratch):
+    def start(spark, source, out, ckpt, trigger, max_files):
+        return streams.customer_logic_stream(spark, source, out, ckpt, invoices.vouchers(), invoices.VOUCHER_STATE,
+                                             invoices.VOUCHERS, trigger, max_files)
+
+    out = run(spark, folder, scratch, "pos_invoices", list(invoices.LOG_ORDER), start)
+    rows = src.read_table(spark, folder, "pos_invoices").filter("customer_type = 'PRIME'").collect()
+    expected, seen, balances = set(), set(), {}
+    for r in sorted(rows, key=lambda r: [r[c] for c in invoices.LOG_ORDER]):
+        if r.invoice_number not in seen:
+            seen.add(r.invoice_number)
+            points = r.total_amount * 2 / 100
+            total = balances.get(r.customer_id, 0) + points
+            balances[r.customer_id] = 0 if total >= 50 else total
+            expected.add((r.invoice_number, r.customer_id, points, total >= 50, balances[r.customer_id]))
+    got = spark.read.parquet(out)
+    assert {tuple(r)[:5] for r in got.collect()} == expected and got.count() == len(expected)
+    assert got.filter("decode(key, 'UTF-8') = customer_id").count() == len(expected)
 
 
 def test_redelivery_stream(spark, sf001, scratch):
@@ -93,7 +127,7 @@ def test_invoice_streams(spark, folder, scratch):
     assert same(got, invoices.loyalty_rewards_job(spark, folder))
     out = run(spark, folder, os.path.join(scratch, "v"), "pos_invoices", order, streams.route_invoices_stream)
     both = writers.read_batches(spark, f"{out}/valid").unionByName(writers.read_batches(spark, f"{out}/invalid"))
-    got = both.select("source_topic", "partition", "offset", "invoice_number", "store_id", "route")
+    got = invoices.read_routes(both)
     assert same(got, invoices.route_invoices_job(spark, folder))
 
 

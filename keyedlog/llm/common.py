@@ -22,8 +22,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: same join runs as a shuffle.
 BROADCAST_ROWS = 200_000
 
+#: Most bytes of texts that Spark hands to a Python worker at once.
+BATCH_BYTES = "8m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Use :data:`BATCH_BYTES` unless the session sets a limit of its own."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit) in ("67108864b", "64MB"):
+        spark.conf.set(limit, BATCH_BYTES)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    _bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -32,6 +43,7 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: losing an executor afterwards costs no recompute.
     """
+    _bound_batches(spark)
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,9 +4,8 @@ Elements that never hold an article (menus, scripts, forms, adverts, ...) are
 left out of the page's element tree.  Every paragraph then earns points for
 its length and commas and passes them to its ancestors, halved at each level;
 an element's total is discounted by the share of its text that lies in links.
-An article element around the best container is kept together with those
-siblings that score well or read like prose.  On a page that marks no article,
-everything around the best container is kept but blocks that are mostly links.
+Everything around the best container is kept but blocks that are mostly links,
+up to the page's main element, or the parent of its article element.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyedlog.llm.common import table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(>|\Z)", re.S)
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=\s|/|$)", re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>\"'][^\s>]*)?)*+)(>|\Z)", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|(\S+)))?")
 _RAW = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in ("script", "style", "textarea", "title", "iframe", "noscript", "template")}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK = set("""address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form
@@ -34,21 +33,27 @@ _SURROUNDINGS = set("""ad ads advert advertisement adverts advertising banner br
     consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices
     pagination pager popup promo promoted promotion related recommended replies respond share sharing sidebar
     skyscraper social sponsor sponsored sponsors subscribe toolbar widget""".split())
+#: Class names that start so describe the page around an element, as in no-sidebar or has-comments.
+_ABOUT = re.compile("(no|has|with|without|is|hide|show)[-_]")
 #: What an opening tag ends if it is still open, and which elements stop the search.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          "option": ({"option"}, {"select"})}
+_NO_PARAGRAPH = {"td", "th", "table", "button", "object"}
 _CLOSES_P = _BLOCK - {"html", "body", "td", "th", "tr", "li", "dd", "dt", "tbody", "thead", "tfoot", "summary", "figcaption"}
 
 
 class Element:
     """An element with its texts and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "left_out", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "left_out", "points", "chars", "linked", "in_article", "paragraph")
 
     def __init__(self, tag: str, parent: "Element | None", left_out: bool = False):
         self.tag, self.parent, self.parts, self.left_out = tag, parent, [], left_out
         self.points, self.chars, self.linked = 0.0, 0, 0
+        # whether an article is open here, and the paragraph that is
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        self.paragraph = self if tag == "p" else None if parent is None or tag in _NO_PARAGRAPH else parent.paragraph
 
 
 def _is_surroundings(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -62,8 +67,10 @@ def _is_surroundings(tag: str, attributes: str, inside_article: bool) -> bool:
             return True
         if name == "role" and value in _ROLES:
             return True
-        if name in ("class", "id") and not _SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
+        if name in ("class", "id"):
+            words = {w for one in value.split() if not _ABOUT.match(one) for w in re.split(r"[^a-z]+", one)}
+            if not _SURROUNDINGS.isdisjoint(words):
+                return True
     return False
 
 
@@ -100,16 +107,9 @@ def parse(html: str) -> Element:
             if node.tag in ends and node.parent is not None:
                 here = node.parent
             node = node.parent
-        if name in _CLOSES_P:
-            node = here
-            while node is not None and node.tag not in ("p", "td", "th", "table", "button", "object"):
-                node = node.parent
-            if node is not None and node.tag == "p":
-                here = node.parent
-        node = here
-        while node is not None and node.tag not in ("article", "main"):
-            node = node.parent
-        child = Element(name, here, _is_surroundings(name, tag[3], node is not None))
+        if name in _CLOSES_P and here.paragraph is not None:
+            here = here.paragraph.parent
+        child = Element(name, here, _is_surroundings(name, tag[3], here.in_article))
         here.parts.append(child)
         if name in _RAW:
             end = _RAW[name].search(html, at)
@@ -176,8 +176,8 @@ def _without_link_lists(node: Element, inner: Element) -> list:
     return kept
 
 
-def best_parts(root: Element) -> list[Element]:
-    """The elements that hold the main text."""
+def best_part(root: Element) -> Element:
+    """The element that holds the main text, without its lists of links."""
     nodes = list(_walk(root))
     for node in reversed(nodes):
         text = "".join(p for p in node.parts if isinstance(p, str))
@@ -199,31 +199,25 @@ def best_parts(root: Element) -> list[Element]:
     def score(node: Element) -> float:
         return node.points * (1 - node.linked / node.chars) if node.chars else 0.0
 
-    best = max(nodes, key=score)
-    node = best
+    best = node = max(nodes, key=score)
     while node is not None and node.tag not in ("article", "main"):
         node = node.parent
-    if node is None:
-        while best.parent is not None:
-            best.parent.parts = _without_link_lists(best.parent, best)
-            best = best.parent
-        return [best]
-    best = node
-    keep = []
-    for part in best.parent.parts:
-        if part is best:
-            keep.append(part)
-        elif isinstance(part, Element) and not part.left_out and part.chars:
-            prose = part.tag == "p" and part.linked < 0.25 * part.chars and part.chars > 80
-            if prose or (part.tag == best.tag and score(part) >= 0.2 * score(best)):
-                keep.append(part)
-    return keep
+    # the text may go on around the article, as far as the main element or the article's parent
+    best = top = node or best
+    while top is not None and top.tag != "main":
+        top = top.parent
+    if top is None:
+        top = root if node is None else best.parent or best
+    while best is not top:
+        best.parent.parts = _without_link_lists(best.parent, best)
+        best = best.parent
+    return best
 
 
 def main_text(html: str | None) -> str:
     """The article's text, one block per line; empty if there is none."""
     root = parse(html or "")
-    return "\n".join(line for part in best_parts(root) for line in blocks(part))
+    return "\n".join(blocks(best_part(root)))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

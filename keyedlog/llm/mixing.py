@@ -72,7 +72,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", tex
     shuffle.
     """
     plan = small(targets.select(F.col("source").alias("__source"), "source_size", "target"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rate = F.when(plan["source_size"] > 0, plan["target"] / plan["source_size"]).otherwise(0.0)
     name = free_name(docs, "mix")
     joined = docs.withColumn("__key", F.col(source)).join(plan, F.col("__key").eqNullSafe(F.col("__source")))
     mix = F.struct(plan["source_size"], plan["target"],

@@ -124,6 +124,21 @@ def text_marks(left: list[str], right: list[str]) -> list[int]:
     return (mixed.min(0) >> np.uint64(1)).astype(np.int64).tolist()
 
 
+def _closest_terms(text: str, start: int, end: int, n: int) -> tuple[list[str], list[str]]:
+    """The ``n`` terms before ``start`` and after ``end``, however long they are."""
+    sides = []
+    for before in (True, False):
+        width = 10 * n
+        while True:
+            found = _TERM.findall((text[max(0, start - width):start] if before else text[end:end + width]).lower())
+            # one more than needed, as the outermost may be cut
+            if len(found) > n or width >= (start if before else len(text) - end):
+                break
+            width *= 2
+        sides.append(found[-n:] if before else found[:n])
+    return sides[0], sides[1]
+
+
 def nearby_terms(text: str | None) -> Iterator[tuple[int, str | None, list[int] | None]]:
     """``(entity, term, marks)`` once per text for each term near an entity.
 
@@ -135,8 +150,7 @@ def nearby_terms(text: str | None) -> Iterator[tuple[int, str | None, list[int]
         if (entity, None) not in seen:
             seen.add((entity, None))
             yield entity, None, None
-        left = _TERM.findall(text[max(0, start - 10 * WIDER_WORDS):start].lower())[-WIDER_WORDS:]
-        right = _TERM.findall(text[end:end + 10 * WIDER_WORDS].lower())[:WIDER_WORDS]
+        left, right = _closest_terms(text, start, end, WIDER_WORDS)
         new = dict.fromkeys(w for w in left[-CONTEXT_WORDS:] + right[:CONTEXT_WORDS] if (entity, w) not in seen)
         marks = text_marks(left[:-PHRASE_WORDS], right[PHRASE_WORDS:]) if new else None
         for word in new:
@@ -226,9 +240,10 @@ def private_spans(text: Column, terms: DataFrame) -> Column:
             return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
         return find(text)
 
-    found = [finder({}, True)] if terms.isEmpty() else [
-        finder(actions, k == 0) for k, actions in enumerate(_blocks_of_terms(terms))]
-    return found[0] if len(found) == 1 else F.concat(*found)
+    actions = list(_blocks_of_terms(terms))
+    if len(actions) < 2:
+        return finder(actions[0] if actions else {}, True)
+    return F.concat(finder({}, True), F.array_sort(F.concat(*[finder(a, False) for a in actions])))
 
 
 def sanitise(text: str, spans: list[dict]) -> str:

@@ -258,24 +258,8 @@ def audit_recall(nodes: DataFrame, found: DataFrame) -> float:
     return 1.0 if shares[0] is None else min(shares)
 
 
-def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str = "vec_id",
-                           vector: str = "embedding") -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
-
-    Equal vectors are searched once and counted as often as they occur.
-    Vectors that are null, zero or have null or non-finite components link
-    with nothing, nor do vectors of another length than the commonest.
-    """
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
-    rows = rows.withColumn("node", F.when(usable(F.col("vector")), F.xxhash64("vector")))
-    lengths = (rows.where("node is not null").groupBy(F.size("vector").alias("length")).count()
-               .orderBy(F.desc("count"), "length").first())
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    rows = rows.withColumn("node", F.when(F.size("vector") == lengths["length"], F.col("node")))
-    nodes = saved(spark, rows.where("node is not null").groupBy("node").agg(
-        F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
+def _linked(spark: SparkSession, nodes: DataFrame) -> DataFrame:
+    """``node, component_id, n_links`` for distinct vectors of one length."""
     count, overlap = nodes.count(), OVERLAP
     while True:
         found = find_groups(spark, nodes, count, overlap)
@@ -294,8 +278,28 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str
     rooted = saved(spark, nodes.select("node", "first_id", "copies").join(links, "node", "left").join(groups, "node", "left")
                    .withColumn("root", F.coalesce("root", "node")), "linked-vectors")
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = rooted.join(ids, "root").select(
+    return rooted.join(ids, "root").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+
+def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, vec_id: str = "vec_id",
+                           vector: str = "embedding") -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
+
+    Equal vectors are searched once and counted as often as they occur.
+    Vectors that are null, zero or have null or non-finite components link
+    with nothing.  Only vectors of the same length can link, so each length
+    is searched on its own.
+    """
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
+    rows = rows.withColumn("node", F.when(usable(F.col("vector")), F.xxhash64("vector")))
+    nodes = saved(spark, rows.where("node is not null").groupBy("node").agg(
+        F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")), "vectors")
+    lengths = sorted(r.n for r in nodes.select(F.size("vector").alias("n")).distinct().collect())
+    parts = [nodes] if len(lengths) == 1 else [
+        saved(spark, nodes.where(F.size("vector") == n), "vectors-of-a-length") for n in lengths]
+    known = spark.createDataFrame([], f"node long, component_id {dict(rows.dtypes)['vec_id']}, n_links long")
+    for part in parts:
+        known = known.unionAll(_linked(spark, part).select(*known.columns))
     component = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return (rows.select("vec_id", "node").join(small(saved(spark, known, "vector-results")), "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -205,9 +205,12 @@ def read_records(index: DataFrame) -> DataFrame:
                 digests.append(base64.b32encode(hashlib.sha1(payload).digest()).decode())
             if data is not None:
                 data.close()
-            yield rows.assign(payload_bytes=sizes, payload_digest=digests, page_id=rows["page_id"].astype("Int64"))
+            yield rows.assign(payload_bytes=sizes, payload_digest=digests)
 
-    return index.mapInPandas(read, INDEX_SCHEMA + ", payload_bytes long, payload_digest string")
+    # ids as text: pandas would turn a column with nulls into floating point
+    schema = INDEX_SCHEMA.replace("page_id long", "page_id string") + ", payload_bytes long, payload_digest string"
+    return (index.withColumn("page_id", F.col("page_id").cast("string")).mapInPandas(read, schema)
+            .withColumn("page_id", F.col("page_id").cast("long")))
 
 
 def mark_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:

@@ -348,3 +348,53 @@ def test_prior_counts_copies_of_a_text(spark):
     web = documents(spark, [prose(rng.randint(30, 200)) + "." for _ in range(200)] + [junk] * 600)
     kept = {r.doc_id for r in quality.drop_low_quality(good, web).select("doc_id").collect()}
     assert len(kept & set(range(200))) >= 190 and not kept & set(range(200, 800))
+
+
+def test_main_text_keeps_ordinary_markup():
+    body = "One, two, three words here. " * 12
+    line, text = f"<p>{body}</p>", body.strip()
+    kept = {
+        f'<div class="content no-sidebar">{line}</div>': text,
+        f'<div class="post has-comments">{line}</div>': text,
+        f'<article data-title="The hidden cost of X" style="overflow: hidden ">{line}</article>': text,
+        f'<article>{line}<p data-id="share">Last</p></article>': text + "\nLast",
+        f"<article><p title=it's>First</p>{line}<p>It's</p></article>": f"First\n{text}\nIt's",
+        f"<main><h1>Title</h1><article>{line}</article><p>Short</p><article><p>Second</article></main>": f"Title\n{text}\nShort\nSecond",
+        f'<div id="comments">No</div><div hidden>No</div><div role="banner">No</div>{line}': text,
+    }
+    assert {page: main_text.main_text(page) for page in kept} == kept
+    assert main_text.main_text("<div>" * 20_000 + "x") == "x"
+
+
+def test_vectors_link_within_their_length(spark):
+    rows = [(i, [1.0, 0.01 * i, 0.0]) for i in range(5)] + [(5, [1.0, 0.5]), (6, [1.0, 0.51]), (7, [0.0, 0.0]), (8, None), (9, [])]
+    got = vector_links.near_duplicate_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        **{i: (4, 0) for i in range(5)}, 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (0, 8), 9: (0, 9)}
+
+
+def test_archives_keep_large_ids(spark):
+    ids = [2 ** 60 + 1, None, 2 ** 60 + 3]
+    pages = spark.createDataFrame([(i, "u", f"<p>{i}</p>") for i in ids], "page_id long, url string, html string").coalesce(1)
+    archives = warc.normalise_archives(spark, warc.write_archives(spark, pages))
+    assert {r.page_id for r in warc.read_records(warc.read_index(spark, archives)).collect()} == set(ids)
+
+
+def test_terms_near_an_entity_however_long():
+    # the address and the words around it are made up for the test
+    text = f"secretname {'x' * 900} me@mail.example {'y' * 900} othername"
+    assert {"secretname", "othername"} <= {term for _, term, _ in privacy.nearby_terms(text)}
+
+
+def test_mix_of_documents_with_columns_named_like_targets(spark):
+    docs = documents(spark, [prose(10) for _ in range(20)], ["a", "b"] * 10).withColumn("target", F.lit(1)).withColumn("source_size", F.lit(2))
+    mixed = mixing.mix_sources(spark, docs)
+    assert mixed.columns == docs.columns and mixed.count() > 0
+
+
+def test_pipeline_stages_follow_each_other(spark, odd):
+    import corpus_pipeline
+    assert [name for name, _ in corpus_pipeline.STAGES] == [
+        "quality", "near_duplicates", "decontamination", "personal_data", "source_mix"]
+    columns = spark.read.parquet(f"{odd}/documents.parquet").columns
+    assert corpus_pipeline.run(spark, odd).columns == columns

@@ -78,7 +78,7 @@ def transaction_fields(j: Column) -> dict[str, Column]:
 
     ``j`` is the result of :func:`marked_object` (null = malformed).
     Returns columns ``reason`` (null when valid), ``name``, ``amount``
-    (BIGINT), ``time`` (TIMESTAMP).
+    (BIGINT), ``time`` (TIMESTAMP) and ``time_ok`` (whether the time is valid).
     """
     amount_type = variant_type(j, "$.amount")
     time_type = variant_type(j, "$.time")
@@ -93,6 +93,7 @@ def transaction_fields(j: Column) -> dict[str, Column]:
               .when(~time_ok, F.lit(BAD_TIME)))
     return {
         "reason": reason,
+        "time_ok": F.coalesce(time_ok, F.lit(False)),
         "name": F.when(name_type == F.lit("STRING"), F.variant_get(j, "$.name", "string")),
         "amount": F.when(amount_ok, F.try_variant_get(j, "$.amount", "long")),
         "time": F.when(time_present & (time_type == F.lit("STRING")), time_ts),

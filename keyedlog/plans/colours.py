@@ -86,6 +86,22 @@ def line_votes(lines: DataFrame, allowed: Sequence[str] = LINE_COLOURS) -> DataF
     return d.filter(F.col("colour").isin(list(allowed)))
 
 
+def colour_switches(kept: DataFrame, block_width: int | None = None) -> DataFrame:
+    """``from_colour, to_colour, switches, users``: how often users change between two colours."""
+    block = scans.seq_block("seq", block_width) if block_width else None
+    votes = scans.previous_values(kept.select("seq", "user", "colour"), ["user"], ["seq"], ["colour"], block=block)
+    return (votes.filter(F.col("prev_colour") != F.col("colour"))
+            .groupBy(F.col("prev_colour").alias("from_colour"), F.col("colour").alias("to_colour"), "user")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_colour", "to_colour")
+            .agg(F.sum("n").alias("switches"), F.count(F.lit(1)).alias("users")))
+
+
+def colour_switches_job(spark: SparkSession, folder: str) -> DataFrame:
+    lines = src.read_table(spark, folder, "vote_lines")
+    return colour_switches(line_votes(lines), scans.block_width(lines.select("seq"), "seq"))
+
+
 def allowed_colour_votes(votes: DataFrame, allowed: Sequence[str] = KEYED_COLOURS) -> DataFrame:
     """``seq, key, colour`` for keyed votes whose lower-cased value is allowed."""
     return (votes.select("seq", "key", text.lower_text("value").alias("colour"))

@@ -74,6 +74,42 @@ def read_routes(records: DataFrame) -> DataFrame:
                     "payload.invoice_number", "payload.store_id", "route"))
 
 
+def complete_invalid(invoices: DataFrame, block_seconds: int | None = None) -> DataFrame:
+    """Invalid records with the customer's last known contact number filled in.
+
+    The number comes from the customer's latest earlier record, in log order,
+    that has one, and ``from_invoice`` names its invoice.  A record for which
+    one is found becomes ``valid``; those without a delivery type or address
+    stay ``invalid``.  The look-up is a running maximum over positions, which
+    is split by time where a customer has very many records.
+    """
+    d = rec.distinct_positions(invoices, POSITION)
+    contact = F.col("delivery_address.contact_number")
+    known = F.when(contact != "", F.struct(*LOG_ORDER, contact.alias("number"), "invoice_number"))
+    seen = scans.running_aggregate(d, ["customer_id"], list(LOG_ORDER), {"_last": ("max", known)},
+                                   block=timeframes.floor_time("timestamp", block_seconds) if block_seconds else None)
+    found = F.col("delivery_type").isNotNull() & F.col("delivery_address").isNotNull() & F.col("_last").isNotNull()
+    address = F.col("delivery_address").withField("contact_number", F.col("_last.number"))
+    return (seen.filter(invalid_invoice()).withColumn("_found", found)
+            .withColumn("delivery_address", F.when(F.col("_found"), address).otherwise(F.col("delivery_address")))
+            .withColumn("from_invoice", F.when(F.col("_found"), F.col("_last.invoice_number")))
+            .withColumn("route", F.when(F.col("_found"), "valid").otherwise("invalid")).drop("_found", "_last"))
+
+
+def total_differences(invoices: DataFrame) -> DataFrame:
+    """Every invoice, once, with its ``difference`` from its line items and
+    whether an item is wrong in itself (``wrong_item``)."""
+    def wrong(i: Column) -> Column:
+        return ~F.coalesce(i["total_value"] == i["item_price"] * i["item_qty"], F.lit(False))
+
+    total = F.aggregate("line_items", F.lit(0).cast("decimal(38,2)"),
+                        lambda s, i: (s + F.coalesce(i["total_value"], F.lit(0))).cast("decimal(38,2)"))
+    firsts = first_invoices(invoices.select("invoice_number", "store_id", "total_amount", "line_items", *LOG_ORDER))
+    return firsts.select("invoice_number", "store_id", "total_amount",
+                         (F.col("total_amount") - total).cast("decimal(38,2)").alias("difference"),
+                         F.exists("line_items", wrong).alias("wrong_item"))
+
+
 def first_invoices(invoices: DataFrame) -> DataFrame:
     """One row per invoice number: its first appearance in log order."""
     return rec.first_per_id(invoices, ["invoice_number"], list(LOG_ORDER))
@@ -257,6 +293,16 @@ GROUP BY ALL
 """
 
 
+RECONCILE_INVOICE_TOTALS_SQL = """
+WITH i AS (SELECT store_id, total_amount - coalesce(list_sum([x.total_value FOR x IN line_items]), 0) AS difference,
+                  len([x FOR x IN line_items IF NOT coalesce(x.total_value = x.item_price * x.item_qty, false)]) > 0 AS wrong
+           FROM (""" + FIRST_INVOICES_SQL + """))
+SELECT store_id, count(*) AS invoices, count(*) FILTER (WHERE wrong) AS wrong_items,
+       count(*) FILTER (WHERE difference <> 0) AS wrong_totals, CAST(sum(difference) AS DECIMAL(38,2)) AS difference
+FROM i GROUP BY store_id
+"""
+
+
 # Entry points over a folder of stored topics -------------------------------------------
 
 def _inv(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,6 +317,33 @@ def route_invoices_job(spark: SparkSession, folder: str, output: str | None = No
     return read_routes(written)
 
 
+def complete_invalid_invoices_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Completed records, written to the valid and invalid outputs and read back."""
+    inv = _inv(spark, folder)
+    output = output or scratch_path(spark, "completed-invoices")
+    write_routes(complete_invalid(inv, scans.time_block_seconds(inv.select("timestamp"), "timestamp")), output)
+    payload = F.from_json(F.decode("value", "UTF-8"), "invoice_number long, store_id string, from_invoice long, "
+                                                      "delivery_address struct<contact_number string>")
+    written = spark.read.schema("value binary, topic string, partition int, offset long, route string").parquet(output)
+    return written.withColumn("p", payload).select(
+        F.col("topic").alias("source_topic"), "partition", "offset", "p.invoice_number", "p.store_id",
+        F.when(F.col("route") == "valid", F.col("p.delivery_address.contact_number")).alias("contact_number"),
+        "p.from_invoice", "route")
+
+
+def reconcile_invoice_totals_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Differences between invoices and their line items per store.
+
+    The invoices that disagree are written to ``output``.
+    """
+    checked = writers.stage(total_differences(_inv(spark, folder)), scratch_path(spark, "checked-invoices"))
+    writers.publish(checked.filter("wrong_item or difference <> 0"), "wrong-invoices", output)
+    return checked.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if("wrong_item").alias("wrong_items"),
+        F.count_if(F.col("difference") != 0).alias("wrong_totals"),
+        F.sum("difference").cast("decimal(38,2)").alias("difference"))
+
+
 def invoice_validity_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return validity_by_store(routed(_inv(spark, folder)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.functions import codecs
-from keyedlog.operators import audit
+from keyedlog.operators import audit, scans
 from keyedlog.operators import records as rec
 from keyedlog.plans import transactions as txn
 from keyedlog.session import scratch_path
@@ -41,6 +41,69 @@ def compact_log(log: DataFrame, location: str) -> DataFrame:
     return writers.stage(txn.compact(log), location)
 
 
+def repartition_log(log: DataFrame, n: int) -> DataFrame:
+    """Each record's place in a log of ``n`` partitions: ``new_partition, new_offset``.
+
+    A key's records go to one partition and keep their order; records without
+    a key are dealt out in turn.  Offsets run from 0 without gaps.  They are
+    counted per range of old offsets, and the counts of earlier ranges added, so
+    no partition has to be numbered in one task.
+    """
+    order = ["partition", "offset"]
+    width = scans.block_width(log.select("offset"), "offset")
+    block = F.struct("partition", scans.seq_block("offset", width)) if width else None
+
+    def number(records: DataFrame, key: list[str], name: str) -> DataFrame:
+        return (scans.running_aggregate(records, key, order, {name: ("count", F.lit(1))}, block=block)
+                .withColumn(name, F.col(name) - 1))
+
+    keyed = rec.distinct_positions(log.filter(F.col("key").isNotNull()))
+    others = number(rec.distinct_positions(log.filter(F.col("key").isNull())), ["topic"], "_turn")
+    placed = (keyed.withColumn("new_partition", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int"))
+              .unionByName(others.withColumn("new_partition", (F.col("_turn") % n).cast("int")).drop("_turn")))
+    return number(placed, ["topic", "new_partition"], "new_offset").withColumn("new_offset", F.col("new_offset").cast("long"))
+
+
+def delivery_audit(log: DataFrame) -> DataFrame:
+    """Lost, repeated and conflicting sends per producer, from its send numbers.
+
+    Keys and values are compared by their digests, so payloads stay out of the
+    shuffle.
+    """
+    content = F.struct(F.sha2("key", 256), F.sha2("value", 256))
+    records = rec.distinct_positions(log.select("topic", "partition", "offset", "producer_id", "producer_seq",
+                                                content.alias("content")))
+    sends = records.groupBy("producer_id", "producer_seq").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differ"))
+    span = F.max("producer_seq") - F.min("producer_seq") + 1
+    return sends.groupBy("producer_id").agg(
+        F.min("producer_seq").alias("first_seq"), F.max("producer_seq").alias("last_seq"), F.count(F.lit(1)).alias("sends"),
+        (span - F.count(F.lit(1))).alias("missing"), (F.sum("n") - F.count(F.lit(1))).alias("retries"),
+        F.count_if("differ").alias("conflicting"))
+
+
+PRODUCER_DELIVERY_AUDIT_SQL = """
+WITH s AS (SELECT producer_id, producer_seq, count(*) AS n,
+                  count(DISTINCT (coalesce(hex(key), '-'), coalesce(hex(value), '-'))) > 1 AS differ
+           FROM (SELECT DISTINCT * FROM txn_log) GROUP BY ALL)
+SELECT producer_id, min(producer_seq) AS first_seq, max(producer_seq) AS last_seq, count(*) AS sends,
+       max(producer_seq) - min(producer_seq) + 1 - count(*) AS missing,
+       CAST(sum(n) - count(*) AS BIGINT) AS retries, count(*) FILTER (WHERE differ) AS conflicting
+FROM s GROUP BY producer_id
+"""
+
+
+def repartition_transaction_log_job(spark: SparkSession, folder: str, n: int = 6, output: str | None = None) -> DataFrame:
+    """Write the transaction log to ``n`` partitions; returns where each record went."""
+    moved = repartition_log(src.read_table(spark, folder, "txn_log"), n)
+    return writers.publish(moved, "repartitioned-log", output, ["topic", "new_partition"]).select(
+        "topic", "partition", "offset", "key", "new_partition", "new_offset")
+
+
+def producer_delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_audit(src.read_table(spark, folder, "txn_log"))
+
+
 def end_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.end_offsets(log_positions(spark, folder)).select(
         "topic", "partition", "first_offset", "end_offset", "records")

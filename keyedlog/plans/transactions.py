@@ -73,6 +73,11 @@ def sends_once(checked: DataFrame) -> DataFrame:
     return firsts.select("producer_id", "producer_seq", "_r.*")
 
 
+def sequence_ranges(sends: DataFrame) -> DataFrame:
+    """``producer_id, low, high``: the range of each producer's send numbers."""
+    return sends.groupBy("producer_id").agg(F.min("producer_seq").alias("low"), F.max("producer_seq").alias("high"))
+
+
 def first_sends(log: DataFrame) -> DataFrame:
     return sends_once(checked_records(log))
 

@@ -117,6 +117,12 @@ def _committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[i
     return sorted(out)
 
 
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The greatest committed batch id of ``path``, or None."""
+    done = _committed_dirs(spark, path, BATCH_PREFIX)
+    return done[-1][0] if done else None
+
+
 def read_batches(spark: SparkSession, path: str, schema=None, after: int | None = None,
                  before: int | None = None, only: Collection[int] | None = None) -> DataFrame | None:
     """Committed batch folders of ``path`` (those after batch ``after``, before

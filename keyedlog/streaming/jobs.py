@@ -144,10 +144,7 @@ def _new_sends(spark: SparkSession, sends: DataFrame, store: str, batch_id: int)
     numbers of every producer, and only earlier batches with overlapping ranges
     are read again.
     """
-    sequence = F.col("producer_seq")
-    ranges = spark.read.parquet(writers.write_batch(
-        sends.groupBy("producer_id").agg(F.min(sequence).alias("low"), F.max(sequence).alias("high")),
-        f"{store}/ranges", batch_id))
+    ranges = spark.read.parquet(writers.write_batch(transactions.sequence_ranges(sends), f"{store}/ranges", batch_id))
     earlier = writers.read_batches(spark, f"{store}/ranges", before=batch_id)
     if earlier is not None:
         now = ranges.select("producer_id", F.col("low").alias("from"), F.col("high").alias("to"))
@@ -165,6 +162,8 @@ def account_balances_stream(spark: SparkSession, source: str, output: str, check
     Records with bad payloads go to ``<output>/quarantine``, and with
     ``each_update`` the balance after every valid transaction goes to
     ``<output>/updates``.  A send counts once, in the batch that has it first.
+    The positions read are kept too, so that
+    :mod:`keyedlog.plans.recovery` can move the job elsewhere.
     All outputs and the sends seen are written per micro-batch; a replayed
     batch starts from what earlier ones left and writes the same rows again.
     """
@@ -173,6 +172,8 @@ def account_balances_stream(spark: SparkSession, source: str, output: str, check
     def save(batch: DataFrame, batch_id: int) -> None:
         writers.write_batch(transactions.quarantined(batch), f"{output}/quarantine", batch_id)
         sends = _new_sends(spark, transactions.sends_once(batch), output, batch_id).filter("_ok")
+        writers.write_batch(batch.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
+                            f"{output}/positions", batch_id)
         earlier = writers.read_changelog(spark, f"{output}/balances", ["name"], before=batch_id)
         if each_update:
             writers.write_batch(transactions.balance_updates(sends, earlier=earlier), f"{output}/updates", batch_id)

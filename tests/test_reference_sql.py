@@ -28,6 +28,8 @@ CASES = {
                                          colours.FAVOURITE_COLOUR_KEYED_CHANGELOG_SQL),
     "colour_changelog_with_deletes": (colours.colour_changelog_with_deletes_job,
                                       colours.COLOUR_CHANGELOG_WITH_DELETES_SQL),
+    "producer_delivery_audit": (logs.producer_delivery_audit_job, logs.PRODUCER_DELIVERY_AUDIT_SQL),
+    "reconcile_invoice_totals": (invoices.reconcile_invoice_totals_job, invoices.RECONCILE_INVOICE_TOTALS_SQL),
     "count_records_by_key": (transactions.count_records_by_key_job, transactions.COUNT_RECORDS_BY_KEY_SQL),
     "key_partition_check": (transactions.key_partition_check_job, transactions.KEY_PARTITION_CHECK_SQL),
     "drop_transaction_redeliveries": (transactions.drop_transaction_redeliveries_job,

@@ -10,17 +10,18 @@ fingerprint of the 32 bytes by which the array is ordered, and a ``context``,
 the fingerprint of all the strings that it stands for.
 
 The index is a logarithmic family.  Each batch of documents gets an array of
-its own, and arrays made of equally many batches are merged into one, so a
-growing corpus has few arrays and an entry is rewritten seldom.  A scan over
-the arrays in their common order finds the long matches: contexts that occur
-twice repeat as a whole, and where different contexts share a seed, an exact
-comparison of their strings shows which of them repeat.
+its own, which is scanned against the arrays already stored to find the long
+matches: contexts that occur twice repeat as a whole, and where different
+contexts share a seed, an exact comparison of their strings shows which of them
+repeat.  Arrays made of equally many batches are then merged into one, so a
+growing corpus has few arrays and an entry is rewritten seldom.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from keyedlog.llm.hashing import BASE, INVERSE, mix, powers
 #: Bytes of a repeated string, and of the start of a suffix that is its seed.
 LENGTH, SEED = 200, 32
 #: Batches in which a whole corpus is indexed.
-BATCHES = 2
+BATCHES = 3
 #: Contexts of one seed that are compared in one task; more are compared by a shuffle.
 CONTEXTS_PER_TASK = 5000
 #: Rows of one or two numbers up to which a side of a join is broadcast.
@@ -119,29 +120,44 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.levels: list[tuple[int, DataFrame]] = []
+        self._repeated: list[DataFrame] = []
+        self._shared: list[DataFrame] = []
 
     def _array(self, entries: DataFrame) -> DataFrame:
         counted = entries.groupBy("seed", "context").agg(F.sum("times").alias("times"))
         return saved(self.spark, counted.sortWithinPartitions("seed", "context"), "suffix-array")
 
+    def _scan(self, array: DataFrame) -> None:
+        """Keep the long matches of a new array with itself and the stored ones.
+
+        Of a stored array, only entries whose seed the new one has are compared.
+        """
+        entries = array
+        if self.levels:
+            met = [older.join(array.select("seed"), "seed", "left_semi") for _, older in self.levels]
+            met = saved(self.spark, reduce(DataFrame.unionAll, met), "met-suffixes")
+            entries = array.unionAll(met).groupBy("seed", "context").agg(F.sum("times").alias("times"))
+        self._repeated.append(saved(self.spark, entries.where("times > 1").select("context"), "repeated-contexts"))
+        shared = entries.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
+        self._shared.append(saved(self.spark, shared, "shared-seeds"))
+
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch of sampled suffixes."""
+        """Find the matches of a batch of sampled suffixes, then index it."""
         batches, array = 1, self._array(suffixes.select("seed", "context", F.lit(1).cast("long").alias("times")))
+        self._scan(array)
         while self.levels and self.levels[-1][0] == batches:
             array = self._array(array.unionAll(self.levels.pop()[1]))
             batches *= 2
         self.levels.append((batches, array))
 
-    def scan(self) -> tuple[DataFrame, DataFrame]:
-        """Long matches: contexts that repeat, and seeds with several contexts."""
-        entries = self.levels[0][1]
-        for _, array in self.levels[1:]:
-            entries = entries.unionAll(array)
-        if len(self.levels) > 1:
-            entries = entries.groupBy("seed", "context").agg(F.sum("times").alias("times"))
-        repeated = saved(self.spark, entries.where("times > 1").select("context"), "repeated-contexts")
-        shared = entries.groupBy("seed").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
-        return repeated, saved(self.spark, shared, "shared-seeds")
+    def matches(self) -> tuple[DataFrame, DataFrame]:
+        """Long matches of all batches: contexts that repeat, and seeds with several contexts.
+
+        A seed's last scan has met all of its contexts.
+        """
+        repeated = reduce(DataFrame.unionAll, self._repeated).distinct()
+        shared = reduce(DataFrame.unionAll, self._shared).groupBy("seed").agg(F.max("contexts").alias("contexts"))
+        return saved(self.spark, repeated, "repeated-contexts"), saved(self.spark, shared, "shared-seeds")
 
 
 def _strings(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -279,7 +295,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     index = SuffixIndex(spark)
     for batch in range(BATCHES):
         index.add(suffixes.where(F.pmod(F.hash("doc_id", "tag"), F.lit(BATCHES)) == batch))
-    repeated, shared = index.scan()
+    repeated, shared = index.matches()
     whole = repeated.select("context", F.lit(None).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
     covers = saved(spark, whole.unionAll(partial_repeats(spark, tagged, suffixes, shared)), "covers")
     span = F.struct(F.coalesce(F.col("mark") - F.col("high"), "start").alias("start"),

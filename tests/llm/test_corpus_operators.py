@@ -52,6 +52,18 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_text.repeated_spans(spark, documents(spark, texts).limit(0)).count() == 0
 
 
+def test_new_batches_meet_stored_suffix_arrays(spark):
+    # (seed, context): 1 stays alone, 2 repeats, 3 has several contexts, 4 does both in one batch
+    batches = [[(1, 10), (2, 20), (3, 30)], [(3, 31), (5, 50)], [(2, 20), (3, 32), (4, 40), (4, 40), (4, 41)]]
+    index = repeated_text.SuffixIndex(spark)
+    for batch in batches:
+        index.add(spark.createDataFrame(batch, "seed long, context long"))
+    assert [n for n, _ in index.levels] == [2, 1]
+    repeated, shared = index.matches()
+    assert sorted(r.context for r in repeated.collect()) == [20, 40]
+    assert sorted(tuple(r) for r in shared.collect()) == [(3, 3), (4, 2)]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     texts = []
     for size in (6, 60, 120):

@@ -65,6 +65,7 @@ JOBS = {
     "replay_from_time": transactions.replay_from_time_job,
     "compact_transaction_log": logs.compact_transaction_log_job,
     "route_invoices": invoices.route_invoices_job,
+    "notify_invoice_routes": invoices.notify_invoice_routes_job,
     "invoice_validity_by_store": invoices.invoice_validity_by_store_job,
     "prime_invoices": invoices.prime_invoices_job,
     "drop_invoice_redeliveries": invoices.drop_invoice_redeliveries_job,

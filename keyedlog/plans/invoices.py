@@ -74,6 +74,15 @@ def read_routes(records: DataFrame) -> DataFrame:
                     "payload.invoice_number", "payload.store_id", "route"))
 
 
+#: What a receiver of :func:`route_message` holds of a record.
+ROUTE_RECEIPT = "source_topic string, partition int, offset long, store_id string, message string"
+
+
+def route_message(record: dict) -> dict:
+    """The message that tells a store which way its invoice went."""
+    return {**record, "message": f"{record['route']} record - {record['invoice_number']}"}
+
+
 def complete_invalid(invoices: DataFrame, block_seconds: int | None = None) -> DataFrame:
     """Invalid records with the customer's last known contact number filled in.
 
@@ -238,6 +247,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY source_topic, "partition", "offs
 WHERE rn = 1
 """
 
+NOTIFY_INVOICE_ROUTES_SQL = """
+SELECT source_topic, "partition", "offset", store_id, route || ' record - ' || invoice_number AS message
+FROM (""" + ROUTE_INVOICES_SQL + """)
+"""
+
 INVOICE_VALIDITY_BY_STORE_SQL = """
 WITH r AS (""" + ROUTE_INVOICES_SQL + """)
 SELECT store_id, CAST(count(*) FILTER (WHERE route = 'valid') AS BIGINT) AS valid,
@@ -317,6 +331,17 @@ def route_invoices_job(spark: SparkSession, folder: str, output: str | None = No
     return read_routes(written)
 
 
+def notify_invoice_routes_job(spark: SparkSession, folder: str, action: Callable[[dict], dict] = route_message,
+                              receipt: str = ROUTE_RECEIPT, output: str | None = None) -> DataFrame:
+    """Run ``action`` on every routed invoice record and return its receipts.
+
+    A record has its position, ``invoice_number``, ``store_id`` and ``route``.
+    See :func:`keyedlog.sinks.writers.deliver` for failures and repeated calls.
+    """
+    records = routed(_inv(spark, folder)).select(*POSITION, "invoice_number", "store_id", "route")
+    return writers.deliver(records, action, receipt, output)
+
+
 def complete_invalid_invoices_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Completed records, written to the valid and invalid outputs and read back."""
     inv = _inv(spark, folder)

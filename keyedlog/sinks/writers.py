@@ -9,10 +9,13 @@ each input once.  Streaming reads resume from their checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keyedlog.session import scratch_path
 from keyedlog.sinks import files
@@ -230,3 +233,21 @@ def for_each(df: DataFrame, action: Callable, checkpoint: str | None = None):
             action(r)
     df.foreachPartition(per_partition)
     return None
+
+
+def deliver(df: DataFrame, action: Callable[[dict], dict], receipt: str, output: str | None = None) -> DataFrame:
+    """Run ``action`` on every row and return the receipts it gave.
+
+    ``action`` takes a row as a dictionary and returns one with the fields of
+    ``receipt`` (a DDL schema).  What it raises ends the job.  A repeated task
+    runs it again for the same rows, so an outside receiver should recognise a
+    record that it already holds; of the receipts, only those of the attempt
+    that finished are kept.  They are written as by :func:`publish`.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(receipt))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield pa.RecordBatch.from_pylist([action(row) for row in rows.to_pylist()], schema)
+
+    return publish(df.mapInArrow(run, receipt), "receipts", output)

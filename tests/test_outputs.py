@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyedlog.plans import colours, invoices, transactions, words
@@ -72,3 +73,30 @@ def test_vote_metrics_are_reported(spark, folder, caplog):
     lines = colours.tap_vote_metrics_job(spark, folder)
     nulls = lines.where("value is null").count()
     assert f"'rows': {lines.count()}" in caplog.text and f"'null_values': {nulls}" in caplog.text
+
+
+def test_every_routed_invoice_reaches_the_receiver_once(spark, folder, tmp_path):
+    held = tmp_path / "receiver"
+    held.mkdir()
+
+    def send(record):
+        name = f"{record['source_topic']}-{record['partition']}-{record['offset']}"
+        (held / name).write_text(record["route"])
+        return {"name": name}
+
+    for _ in range(2):
+        receipts = invoices.notify_invoice_routes_job(spark, folder, send, "name string")
+        assert sorted(r.name for r in receipts.collect()) == sorted(p.name for p in held.iterdir())
+    routes = invoices.route_invoices_job(spark, folder).collect()
+    assert {f"{r.source_topic}-{r.partition}-{r.offset}": r.route for r in routes} == {
+        p.name: p.read_text() for p in held.iterdir()}
+
+
+def test_a_failing_action_ends_the_job(spark, odd):
+    def refuse(record):
+        if record["route"] == "invalid":
+            raise ValueError("receiver is closed")
+        return {"name": "sent"}
+
+    with pytest.raises(Exception, match="receiver is closed"):
+        invoices.notify_invoice_routes_job(spark, odd, refuse, "name string")

@@ -55,6 +55,7 @@ CASES = {
     "decode_transaction_records": (transactions.decode_transaction_records_job,
                                    transactions.DECODE_TRANSACTION_RECORDS_SQL),
     "route_invoices": (invoices.route_invoices_job, invoices.ROUTE_INVOICES_SQL),
+    "notify_invoice_routes": (invoices.notify_invoice_routes_job, invoices.NOTIFY_INVOICE_ROUTES_SQL),
     "invoice_validity_by_store": (invoices.invoice_validity_by_store_job,
                                   invoices.INVOICE_VALIDITY_BY_STORE_SQL),
     "prime_invoices": (invoices.prime_invoices_job, invoices.PRIME_INVOICES_SQL),

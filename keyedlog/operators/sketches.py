@@ -4,20 +4,14 @@
   sketch is a mergeable value: partial sketches per partition, per batch or
   per source are combined with ``hll_union_agg`` and give the same estimate
   as one pass over everything.
-- Frequent items use the Misra-Gries summary.  Each task keeps at most ``k``
-  counters, with ``k = ceil(1 / error)``; a summary of ``n`` items
-  under-counts each item by at most ``n / (k + 1)``, and summaries of
-  disjoint parts add up with the errors adding up too (Agarwal et al.,
-  *Mergeable Summaries*, PODS 2012).  The per-task summaries are summed with
-  an ordinary ``groupBy``, so nothing is gathered on one task or the driver.
+- Frequent items come from a frequency sketch, which names few candidates in
+  bounded memory; only these are then counted, exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,47 +40,23 @@ def merge_sketches(sketch: str | Column) -> Column:
     return F.hll_union_agg(s, True)
 
 
-def _misra_gries(k: int, col: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for b in batches:
-            items = b[col]
-            n += len(items)
-            counts = items.value_counts(dropna=True)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(object),
-                            "estimate": counters.to_numpy(dtype="int64"),
-                            "n": 0})
-        tail = pd.DataFrame({"item": [None], "estimate": [0], "n": [n]})
-        yield pd.concat([out, tail], ignore_index=True)
-    return summarize
-
-
 def frequent_items(df: DataFrame, c: str, support: float, error: float,
                    total: int | None = None) -> DataFrame:
-    """Items whose count is at least ``support * N``, with lower-bound counts.
+    """Items that make up at least ``support`` of the non-null values of ``c``.
 
-    Guarantees, for ``N`` non-null values of ``c``: every item with count
-    ``>= support * N`` is returned; none with count ``< (support - error) * N``
-    is; each ``estimate`` lies in ``[count - error * N, count]``.  ``total``
-    (``N``) is taken from the per-task summaries when not given.
+    ``estimate`` is their exact count.  The sketch may be wrong by half of
+    ``error`` times the number of values ``N`` (``total``, counted when not
+    given); its size grows with ``1 / error`` and it names at most
+    ``1 / (support - error)`` candidates, so none of the items is missed.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    k = math.ceil(1.0 / error)
     items = df.select(F.col(c).cast("string").alias("item")).filter(F.col("item").isNotNull())
-    partial = items.mapInPandas(_misra_gries(k, "item"), "item string, estimate long, n long")
-    if total is None:
-        # Each task also reports how many items it read, so N comes from the
-        # kept summaries (at most k + 1 rows per task) without a second scan.
-        partial = partial.persist()
-        total = partial.agg(F.sum("n")).first()[0] or 0
-    summary = (partial.filter(F.col("item").isNotNull())
-               .groupBy("item").agg(F.sum("estimate").alias("estimate")))
-    threshold = (support - error) * total
-    return summary.filter(F.col("estimate") >= F.lit(threshold)).withColumnRenamed("item", c)
+    # a sketch with room for m items is wrong by at most 3.5 / m, and fills three quarters of its room
+    tracked = math.ceil(0.75 * 3.5 / (error / 2))
+    most = min(tracked, math.ceil(1 / (support - error)))
+    n = F.count(F.lit(1)) if total is None else F.lit(total).cast("long")
+    top = items.agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), n.alias("n"))
+    candidates = top.select(F.explode("top.item").alias("item"), "n")
+    counts = items.join(F.broadcast(candidates), "item").groupBy("item", "n").agg(F.count(F.lit(1)).alias("estimate"))
+    return counts.filter(F.col("estimate") >= F.lit(support) * F.col("n")).select(F.col("item").alias(c), "estimate")

@@ -73,7 +73,7 @@ def approx_distinct_words(lines: DataFrame, value: str = "value", error: float =
 
 def approx_word_frequencies(lines: DataFrame, support: float = 0.001, error: float = 0.0001,
                             value: str = "value") -> DataFrame:
-    """Frequent words with Misra-Gries lower-bound estimates."""
+    """Words that make up at least ``support`` of all words, with their counts."""
     words = line_words(lines, value)
     return sketches.frequent_items(words, "word", support, error)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from keyedlog.plans import colours, invoices, logs, transactions, words
+from keyedlog.plans import baskets, colours, invoices, logs, transactions, words
 from keyedlog.session import build_session
 
 JOBS = {
@@ -44,6 +44,7 @@ JOBS = {
     "approx_distinct_voters_daily": colours.approx_distinct_voters_daily_job,
     "stage_user_votes": colours.stage_user_votes_job,
     "account_balances": transactions.account_balances_job,
+    "account_statements": transactions.account_statements_job,
     "account_balance_updates": transactions.account_balance_updates_job,
     "transaction_quarantine": transactions.transaction_quarantine_job,
     "quarantine_by_reason_hourly": transactions.quarantine_by_reason_hourly_job,
@@ -76,6 +77,10 @@ JOBS = {
     "partition_invoices_by_customer": invoices.partition_invoices_by_customer_job,
     "end_offsets": logs.end_offsets_job,
     "partition_skew": logs.partition_skew_job,
+    "reader_backlog": logs.reader_backlog_job,
+    "erase_deleted_accounts": logs.erase_deleted_accounts_job,
+    "convert_transactions_avro": logs.convert_transactions_avro_job,
+    "items_bought_together": baskets.items_bought_together_job,
     "transaction_schema_drift": logs.transaction_schema_drift_job,
 }
 

@@ -62,6 +62,29 @@ def bytes_to_int(c: str | Column) -> Column:
                   F.when(u >= F.lit(2 ** 31), u - F.lit(2 ** 32)).otherwise(u).cast("int"))
 
 
+def avro_long(c: str | Column) -> Column:
+    """64-bit integer in Avro's binary encoding: zigzag, 7 bits a byte, lowest first."""
+    n = _col(c).cast("long")
+    zigzag = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+    digits = []
+    for low in range(0, 64, 7):
+        rest = F.shiftrightunsigned(zigzag, low)
+        more = F.when(F.shiftrightunsigned(rest, 7) != 0, 128).otherwise(0) if low < 63 else F.lit(0)
+        byte = F.lpad(F.hex(rest.bitwiseAND(F.lit(127)) + more), 2, "0")
+        digits.append(byte if low == 0 else F.when(rest != 0, byte).otherwise(""))
+    return F.unhex(F.concat(*digits))
+
+
+def avro_text(c: str | Column) -> Column:
+    """Text in Avro's binary encoding: its length in bytes, then its bytes."""
+    return F.concat(avro_long(F.octet_length(_col(c))), utf8_encode(c))
+
+
+def avro_optional(c: str | Column, encoded: Column) -> Column:
+    """``encoded`` as the second branch of an Avro union whose first one is null."""
+    return F.when(_col(c).isNull(), avro_long(F.lit(0))).otherwise(F.concat(avro_long(F.lit(1)), encoded))
+
+
 @pandas_udf(T.BinaryType())
 def double_to_bytes(s: pd.Series) -> pd.Series:
     """IEEE-754 double to 8 big-endian bytes (vectorized)."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def _col(c: str | Column) -> Column:

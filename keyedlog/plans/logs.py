@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedlog.functions import codecs
+from keyedlog.functions import codecs, timeframes
 from keyedlog.operators import audit, scans
 from keyedlog.operators import records as rec
 from keyedlog.plans import transactions as txn
@@ -17,11 +19,11 @@ from keyedlog.sources import records as src
 TRANSACTION_FIELDS = {"name": ("STRING",), "amount": ("BIGINT",), "time": ("STRING",)}
 
 
-def log_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """``topic, partition, offset`` of both logs (invoices by source topic)."""
-    t = src.read_table(spark, folder, "txn_log").select("topic", "partition", "offset")
+def log_positions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``topic, partition, offset`` and ``columns`` of both logs (invoices by source topic)."""
+    t = src.read_table(spark, folder, "txn_log").select("topic", "partition", "offset", *columns)
     i = src.read_table(spark, folder, "pos_invoices").select(
-        F.col("source_topic").alias("topic"), "partition", "offset")
+        F.col("source_topic").alias("topic"), "partition", "offset", *columns)
     return t.unionByName(i)
 
 
@@ -82,6 +84,90 @@ def delivery_audit(log: DataFrame) -> DataFrame:
         F.count_if("differ").alias("conflicting"))
 
 
+def erase_deleted(log: DataFrame) -> DataFrame:
+    """The log without what was written for a key before its deletion was requested.
+
+    A send with a key and a null value requests the deletion.  It goes too, like
+    every earlier send of the key, with all retries wherever they are.  A send
+    has the key, value and place of its first record.  Only keys and positions
+    are compared; payloads move once.
+    """
+    order = F.struct("partition", "offset")
+    sends = (log.groupBy("producer_id", "producer_seq")
+             .agg(F.min_by(F.struct("key", F.col("value").isNull().alias("request"), order.alias("at")), order).alias("s"))
+             .select("producer_id", "producer_seq", "s.*").filter(F.col("key").isNotNull()))
+    requests = sends.filter("request").groupBy("key").agg(F.max("at").alias("until"))
+    erased = sends.join(requests, "key").filter("at <= until").select("producer_id", "producer_seq")
+    return rec.distinct_positions(log).join(erased, ["producer_id", "producer_seq"], "left_anti").select(*log.columns)
+
+
+def reader_backlog(records: DataFrame, capacity: int | None = None) -> DataFrame:
+    """What one reader per partition handles each hour, and how far it is behind.
+
+    ``records`` has ``topic, partition, offset, timestamp``.  A reader handles
+    up to ``capacity`` records an hour; by default as many as its partition gets
+    on average, rounded up.  Records are counted per hour first, hours without
+    any included.  The backlog is the running surplus above its lowest point so
+    far, so it needs no loop over the hours.
+    """
+    hour = timeframes.floor_time("timestamp", 3600)
+    arrived = (rec.distinct_positions(records).groupBy("topic", "partition", hour.alias("hour_start"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    of_partition = Window.partitionBy("topic", "partition")
+    following = F.lead("hour_start").over(of_partition.orderBy("hour_start"))
+    last = F.coalesce(following - F.expr("interval 1 hour"), "hour_start")
+    spans = F.timestamp_diff("HOUR", F.min("hour_start").over(of_partition), F.max("hour_start").over(of_partition)) + 1
+    average = F.ceil(F.sum("n").over(of_partition) / spans)
+    hours = (arrived.withColumns({"_last": last, "_capacity": F.lit(capacity) if capacity is not None else average})
+             .select("topic", "partition", "n", "_capacity", F.posexplode(F.sequence("hour_start", "_last", F.expr("interval 1 hour")))
+                     .alias("_i", "hour_start"))
+             .withColumn("arrived", F.when(F.col("_i") == 0, F.col("n")).otherwise(0).cast("long")))
+    so_far = of_partition.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    surplus = hours.withColumn("_surplus", F.sum(F.col("arrived") - F.col("_capacity")).over(so_far))
+    backlog = F.col("_surplus") - F.least(F.lit(0), F.min("_surplus").over(so_far))
+    behind = surplus.withColumn("backlog", backlog.cast("long"))
+    before = F.coalesce(F.lag("backlog").over(of_partition.orderBy("hour_start")), F.lit(0))
+    return behind.select("topic", "partition", "hour_start", "arrived",
+                         (before + F.col("arrived") - F.col("backlog")).alias("handled"), "backlog")
+
+
+#: Schema of the transaction records that :func:`avro_records` writes.
+TRANSACTION_AVRO = {"type": "record", "name": "Transaction", "fields": [
+    {"name": "name", "type": ["null", "string"]},
+    {"name": "amount", "type": "long"},
+    {"name": "time", "type": ["null", {"type": "long", "logicalType": "timestamp-micros"}]}]}
+
+
+def avro_records(checked: DataFrame) -> DataFrame:
+    """Transactions with a null or valid payload, the payload as one Avro datum.
+
+    ``checked`` comes from :func:`checked_for_avro`.
+    """
+    micros = F.unix_micros("time")
+    datum = F.concat(codecs.avro_optional("name", codecs.avro_text("name")), codecs.avro_long("amount"),
+                     codecs.avro_optional("time", codecs.avro_long(micros)))
+    return checked.filter(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "key", F.when(F.col("amount").isNotNull(), datum).alias("value"))
+
+
+def checked_for_avro(log: DataFrame) -> DataFrame:
+    """Every position with its key, typed payload fields and, if undecodable, ``reason`` and raw ``value``."""
+    return rec.distinct_positions(txn.decode_transactions(log).select(
+        "topic", "partition", "offset", "key", "name", "amount", "time", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")))
+
+
+ERASE_DELETED_ACCOUNTS_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY producer_id, producer_seq
+                                                       ORDER BY "partition", "offset") AS rn FROM txn_log)
+           WHERE rn = 1 AND key IS NOT NULL),
+gone AS (SELECT producer_id, producer_seq FROM s WHERE EXISTS (
+           SELECT 1 FROM s r WHERE r.key = s.key AND r.value IS NULL
+                               AND (r."partition", r."offset") >= (s."partition", s."offset")))
+SELECT DISTINCT topic, "partition", "offset", "timestamp", timestamp_type, key, value, producer_id, producer_seq
+FROM txn_log t ANTI JOIN gone g ON t.producer_id = g.producer_id AND t.producer_seq = g.producer_seq
+"""
+
 PRODUCER_DELIVERY_AUDIT_SQL = """
 WITH s AS (SELECT producer_id, producer_seq, count(*) AS n,
                   count(DISTINCT (coalesce(hex(key), '-'), coalesce(hex(value), '-'))) > 1 AS differ
@@ -104,6 +190,31 @@ def producer_delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_audit(src.read_table(spark, folder, "txn_log"))
 
 
+def erase_deleted_accounts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The transaction log without deleted accounts, written as a new table."""
+    return writers.publish(erase_deleted(src.read_table(spark, folder, "txn_log")), "erased-log", output)
+
+
+def reader_backlog_job(spark: SparkSession, folder: str, capacity: int | None = None) -> DataFrame:
+    return reader_backlog(log_positions(spark, folder, "timestamp"), capacity)
+
+
+def convert_transactions_avro_job(spark: SparkSession, folder: str, output: str | None = None,
+                                  rejected: str | None = None) -> DataFrame:
+    """The transaction log with Avro payloads, below ``<output>/records``.
+
+    The schema is stored as text in ``<output>/schema``; records that cannot be
+    decoded go to ``rejected`` with their reason.
+    """
+    output = output or scratch_path(spark, "avro-log")
+    checked = writers.stage(checked_for_avro(src.read_table(spark, folder, "txn_log")),
+                            scratch_path(spark, "checked-transactions"))
+    bad = checked.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "value", "reason")
+    writers.publish(bad, "quarantine", rejected)
+    spark.range(1).select(F.lit(json.dumps(TRANSACTION_AVRO)).alias("value")).write.text(f"{output}/schema")
+    return writers.publish(avro_records(checked), "avro-records", f"{output}/records")
+
+
 def end_offsets_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit.end_offsets(log_positions(spark, folder)).select(
         "topic", "partition", "first_offset", "end_offset", "records")

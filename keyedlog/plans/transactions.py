@@ -239,6 +239,22 @@ def sessions(sends: DataFrame, gap_seconds: int = 300, block_seconds: int | None
         tiebreak=["partition", "offset"], block_seconds=block_seconds)
 
 
+def statements(sends: DataFrame) -> DataFrame:
+    """Each account's UTC days with transactions: ``opening``, ``count``, ``amount``, ``closing``.
+
+    A transaction is booked at its payload time or, without one, at its record
+    time.  Transactions are added up per day first, so the running balance
+    passes over days, not records.
+    """
+    booked = timeframes.floor_time(F.coalesce("time", "timestamp"), timeframes.SECONDS_PER_DAY)
+    days = sends.groupBy("name", booked.alias("day_start")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum("amount").cast("long").alias("amount"))
+    closing = scans.running_aggregate(days.withColumn("_added", F.col("amount")), ["name"], ["day_start"],
+                                      {"closing": ("sum", F.col("_added"))})
+    return closing.select("name", "day_start", (F.col("closing") - F.col("amount")).alias("opening"),
+                          "count", "amount", "closing")
+
+
 def encode_balances(bal: DataFrame) -> DataFrame:
     """Balance rows as keyed JSON records: ``name, key, value``.
 
@@ -417,7 +433,7 @@ POSITIONS_SQL = "SELECT DISTINCT * FROM txn_log"
 
 def _valid_sends_sql(where: str = "") -> str:
     """Valid transactions, once per producer send (first appearance):
-    ``name, partition, offset, amount, time``.  ``where`` filters the log
+    ``name, partition, offset, amount, time, timestamp``.  ``where`` filters the log
     before the de-duplication."""
     sends = f"""
 SELECT * EXCLUDE (rn) FROM (
@@ -425,7 +441,7 @@ SELECT * EXCLUDE (rn) FROM (
                                ORDER BY "partition", "offset") AS rn
   FROM txn_log {where}) WHERE rn = 1"""
     return f"""
-SELECT decode(key) AS name, "partition", "offset", amount, time
+SELECT decode(key) AS name, "partition", "offset", amount, time, "timestamp"
 FROM ({checked_payloads_sql(sends)}) WHERE key IS NOT NULL AND value IS NOT NULL AND reason IS NULL
 """
 
@@ -467,6 +483,14 @@ FROM ({_valid_sends_sql()})
 WINDOW w AS (PARTITION BY name ORDER BY "partition", "offset" ROWS UNBOUNDED PRECEDING)
 """
 
+ACCOUNT_STATEMENTS_SQL = f"""
+WITH d AS (SELECT name, date_trunc('day', coalesce(time, "timestamp")) AS day_start,
+                  CAST(count(*) AS BIGINT) AS count, CAST(sum(amount) AS BIGINT) AS amount
+           FROM ({_valid_sends_sql()}) GROUP BY 1, 2),
+c AS (SELECT *, CAST(sum(amount) OVER (PARTITION BY name ORDER BY day_start) AS BIGINT) AS closing FROM d)
+SELECT name, day_start, closing - amount AS opening, count, amount, closing FROM c
+"""
+
 TRANSACTION_QUARANTINE_SQL = f"""
 SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, reason
 FROM ({checked_payloads_sql(POSITIONS_SQL)}) WHERE reason IS NOT NULL
@@ -533,6 +557,10 @@ def account_balances_job(spark: SparkSession, folder: str, output: str | None =
     return writers.publish(balances(sends_once(checked).filter("_ok")), "balances", output)
 
 
+def account_statements_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements(valid_sends(_log(spark, folder)))
+
+
 def account_balance_updates_job(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
     # block width from the raw offsets: one column, no decoding

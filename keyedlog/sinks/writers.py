@@ -104,10 +104,10 @@ def write_with_dead_letter(df: DataFrame, sink: str, dead_letter: str,
     return None
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int) -> str:
+def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
     """Write one batch to ``<path>/batch_id=N`` (overwrite: repeatable)."""
     out = f"{path.rstrip('/')}/{BATCH_PREFIX}{int(batch_id):012d}"
-    batch.write.mode("overwrite").parquet(out)
+    write_table(batch, out, partition_by=partition_by)
     return out
 
 

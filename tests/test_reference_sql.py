@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from keyedlog.plans import colours, invoices, logs, transactions
+from keyedlog.plans import baskets, colours, invoices, logs, transactions
 
 TABLES = ("txn_log", "text_lines", "vote_lines", "keyed_votes", "pos_invoices", "inbox_files")
 
@@ -38,6 +38,9 @@ CASES = {
     "replay_from_time": (transactions.replay_from_time_job, transactions.REPLAY_FROM_TIME_SQL),
     "read_transaction_log": (transactions.read_transaction_log_job, transactions.READ_TRANSACTION_LOG_SQL),
     "account_balances": (transactions.account_balances_job, transactions.ACCOUNT_BALANCES_SQL),
+    "account_statements": (transactions.account_statements_job, transactions.ACCOUNT_STATEMENTS_SQL),
+    "erase_deleted_accounts": (logs.erase_deleted_accounts_job, logs.ERASE_DELETED_ACCOUNTS_SQL),
+    "items_bought_together": (baskets.items_bought_together_job, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
     "balance_as_of_time": (transactions.balance_as_of_time_job, transactions.BALANCE_AS_OF_TIME_SQL),
     "transaction_windows": (transactions.transaction_windows_job, transactions.TRANSACTION_WINDOWS_SQL),
     "transaction_sliding_windows": (transactions.transaction_sliding_windows_job,

@@ -16,10 +16,14 @@ watermark, where state is bounded by the watermark instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyedlog.functions import timeframes
 from keyedlog.operators import scans
@@ -115,3 +119,36 @@ def _session_starts_blocked(df: DataFrame, key: list[str], order: list[str], ts:
     joined = scans.join_per_block(inner, carry, [*key, blk])
     return joined.withColumn("session_start", F.greatest("_carry", "_run")).drop(
         "_known", "_run", "_carry", blk)
+
+
+def trailing_counts(df: DataFrame, key: str, order_by: Sequence[str], time: str, seconds: int,
+                    wanted: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``recent`` to the rows flagged by the column ``wanted``; the others only count.
+
+    It is the number of the key's rows, the row itself included, that do not
+    come after it in ``order_by`` order and whose ``time`` is at most its own but
+    later than ``seconds`` before it.  Times need not follow the order.  A key's
+    rows are cut into chunks of time, each with a copy of what reaches into it, so
+    a task holds the times of one key and chunk.
+    """
+    length, span = max(chunk_seconds, seconds) * timeframes.MICROS_PER_SECOND, seconds * timeframes.MICROS_PER_SECOND
+    columns, at = df.columns, F.unix_micros(time)
+    chunk = F.floor(at / F.lit(length)).cast("long")
+    chunks = F.array_distinct(F.array(chunk, F.floor((at + F.lit(span)) / F.lit(length)).cast("long")))
+    spread = (df.withColumns({"_at": at, "_home": chunk}).select("*", F.explode(chunks).alias("_chunk"))
+              .repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", *order_by))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, times = None, []
+        for rows in batches:
+            recent = []
+            for name, part, t in zip(*(rows.column(c).to_pylist() for c in (key, "_chunk", "_at"))):
+                if (name, part) != current:
+                    current, times = (name, part), []
+                bisect.insort(times, t)
+                recent.append(bisect.bisect_right(times, t) - bisect.bisect_right(times, t - span))
+            asked = pc.and_(rows.column(wanted), pc.equal(rows.column("_home"), rows.column("_chunk")))
+            counted = rows.select(columns).append_column("recent", pa.array(recent, pa.int64()))
+            yield counted.filter(asked)
+
+    return spread.mapInArrow(count, StructType([*df.schema.fields, StructField("recent", LongType())]))

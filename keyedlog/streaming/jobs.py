@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyedlog.functions import codecs
 from keyedlog.operators import state, tables, windows
 from keyedlog.plans import colours, invoices, transactions, words
 from keyedlog.plans import files as file_jobs
@@ -189,6 +190,34 @@ def account_balance_updates_stream(spark: SparkSession, source: str, output: str
     return account_balances_stream(spark, source, output, checkpoint, trigger, max_files, each_update=True)
 
 
+def burst_alerts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                        trigger: Trigger = None, max_files: int | None = None,
+                        span_seconds: int = 600, limit: int = 3):
+    """An alert, in ``<output>/alerts``, for every transaction that is at least the
+    account's ``limit``-th within ``span_seconds`` of record time.
+
+    ``recent`` counts it and transactions before it in the log, so later records
+    never change an alert.  Sends seen are kept for good; of them, a micro-batch
+    reads those of its own accounts and times.
+    """
+    checked = transactions.checked_records(_stream(spark, source, "txn_log", max_files))
+    columns = ["name", "partition", "offset", "timestamp"]
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        new = _new_sends(spark, transactions.sends_once(batch), output, batch_id).filter("_ok").select(*columns)
+        rows = new.withColumn("new", F.lit(True))
+        seen = writers.read_batches(spark, f"{output}/sends", before=batch_id)
+        low, high = new.agg(F.min("timestamp") - F.make_dt_interval(secs=F.lit(span_seconds)), F.max("timestamp")).first()
+        if seen is not None and low is not None:
+            near = seen.filter(F.col("_ok") & F.col("timestamp").between(F.lit(low), F.lit(high))).select(*columns)
+            rows = rows.unionByName(near.join(new.select("name").distinct(), "name", "left_semi").withColumn("new", F.lit(False)))
+        recent = windows.trailing_counts(rows, "name", ["partition", "offset"], "timestamp", span_seconds, "new")
+        alerts = recent.filter(F.col("recent") >= limit).select(codecs.utf8_encode("name").alias("key"), *columns, "recent")
+        writers.write_batch(alerts, f"{output}/alerts", batch_id)
+
+    return _per_batch(checked, save, checkpoint, trigger)
+
+
 def drop_redeliveries_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                              trigger: Trigger = None, max_files: int | None = None,
                              delay: str = "10 minutes"):

@@ -10,10 +10,13 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import random
 import shutil
 
 from pyspark.sql import functions as F
 
+import brute
+from keyedlog.operators import windows
 from keyedlog.plans import colours, files, invoices, transactions, words
 from keyedlog.sinks import writers
 from keyedlog.sources import records as src
@@ -257,3 +260,35 @@ def test_window_and_session_streams(spark, scratch):
                   int((r.session_end.timestamp() - t0.timestamp()) // 60), r["count"])
                  for r in spark.read.parquet(os.path.join(scratch, "s")).collect())
     assert got == [(0, 10, 2), (30, 36, 2)]
+
+
+def bursts(sends, span, limit):
+    """``(name, partition, offset, recent)`` of every send that raises an alert."""
+    times, found = collections.defaultdict(list), set()
+    for name, partition, offset, at in sorted(sends, key=lambda s: s[1:3]):
+        times[name].append(at)
+        recent = sum(at - span < t <= at for t in times[name])
+        if recent >= limit:
+            found.add((name, partition, offset, recent))
+    return found
+
+
+def test_burst_alerts(spark, folder, scratch):
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("src", "out", "ckpt"))
+    parts = ordered_parts(spark, folder, "txn_log", ["partition", "offset"], 6, os.path.join(scratch, "parts"))
+    two_rounds(parts, source, lambda: streams.burst_alerts_stream(spark, source, out, ckpt, NOW, max_files=2, limit=2))
+    valid = [(bytes(r["key"]).decode(), r["partition"], r["offset"], r["timestamp"]) for r in brute.sends(folder)
+             if r["key"] is not None and r["value"] is not None and not brute.parse_txn(r["value"])[0]]
+    got = writers.read_batches(spark, f"{out}/alerts").select("name", "partition", "offset", "recent").collect()
+    expected = bursts(valid, dt.timedelta(minutes=10), 2)
+    assert expected and {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+def test_trailing_counts_over_unordered_times(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice("aab"), 0, n, draw.randrange(0, 400)) for n in range(600)]
+    df = spark.createDataFrame(rows, "name string, partition int, offset long, s long").withColumns(
+        {"at": F.timestamp_seconds("s"), "new": F.col("offset") >= 300})
+    got = windows.trailing_counts(df, "name", ["partition", "offset"], "at", 10, "new", chunk_seconds=25)
+    assert {(r.name, r.partition, r.offset, r.recent) for r in got.collect()} == \
+        {r for r in bursts(rows, 10, 1) if r[2] >= 300}

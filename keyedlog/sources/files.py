@@ -16,7 +16,9 @@ Two readers are offered:
   start of a file.
 
 Both read every file once, in parallel, with the source path kept for
-lineage (``_metadata.file_path``).
+lineage (``_metadata.file_path``).  Files whose names start with ``_`` or ``.``
+are left out, as everywhere in Spark: writers use such names for files that are
+not finished or not data.
 """
 
 from __future__ import annotations

@@ -277,6 +277,36 @@ def account_sessions_stream(spark: SparkSession, source: str, output: str, check
 
 # invoices ------------------------------------------------------------------------
 
+def _new_invoices(spark: SparkSession, rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The first copy, in log order, of every invoice that no earlier batch had.
+
+    They are stored in ``store``.  Of earlier ones, a batch reads the numbers
+    between its own least and greatest.
+    """
+    firsts = invoices.first_invoices(rows)
+    seen = writers.read_batches(spark, store, before=batch_id)
+    if seen is not None:
+        number = F.col("invoice_number")
+        low, high = rows.agg(F.min(number), F.max(number)).first()
+        near = seen.filter(number.between(F.lit(low), F.lit(high)) | number.isNull()).select(number.alias("_seen"))
+        firsts = firsts.join(near, number.eqNullSafe(F.col("_seen")), "left_anti")
+    return spark.read.parquet(writers.write_batch(firsts, store, batch_id))
+
+
+def _fold_customers(spark: SparkSession, new: DataFrame, logic: state.StateFn, state_schema: str, output_schema: str,
+                    store: str, batch_id: int, save: Callable[[DataFrame], object]) -> None:
+    """Run ``logic`` over each customer's ``new`` invoices from the state that
+    earlier batches left in ``store``, ``save`` its rows and store the new states."""
+    earlier = writers.read_changelog(spark, store, ["customer_id"], before=batch_id)
+    folded = state.stateful_map(new, ["customer_id"], invoices.LOG_ORDER, logic, state_schema, output_schema,
+                                earlier=earlier, keep_states=True).persist()
+    try:
+        save(folded.filter("row is not null").select("row.*"))
+        writers.write_batch(folded.filter("state is not null").select("state.*"), store, batch_id)
+    finally:
+        folded.unpersist()
+
+
 def _first_copy(state: tuple | None, copies: pd.DataFrame) -> tuple[tuple, pd.DataFrame | None]:
     """The copy of an invoice that is first in log order, once for all batches."""
     return (True,), copies.head(1) if state is None else None
@@ -299,15 +329,24 @@ def _reward_totals(total: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.D
 def loyalty_rewards_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                            trigger: Trigger = None, max_files: int | None = None,
                            customer_type: str = "PRIME"):
-    """Notifications with running totals; invoice numbers are remembered
-    across batches so a redelivery earns nothing, and totals are durable
-    per-customer state."""
-    firsts = _once(_stream(spark, source, "pos_invoices", max_files).select(*_REWARDED))
-    rewarded = invoices.prime_invoices(firsts, customer_type).withColumn("points", invoices.points())
-    notes = state.stateful_map(
-        rewarded, ["customer_id"], invoices.LOG_ORDER, _reward_totals, "total decimal(38,4)",
-        "invoice_number long, customer_id string, points decimal(38,4), total_points decimal(38,4)")
-    return writers.write_records(notes, output, checkpoint, trigger)
+    """Notifications with running totals, in ``output``.
+
+    Invoice numbers are remembered across batches, so a redelivery earns
+    nothing, and so are the totals of customers.  Both are stored tables below
+    the checkpoint; a replayed batch reads them as they stood before it and
+    writes the same rows again.
+    """
+    rows = _stream(spark, source, "pos_invoices", max_files).select(*_REWARDED)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        firsts = _new_invoices(spark, batch, f"{checkpoint}/tables/invoices", batch_id)
+        rewarded = invoices.prime_invoices(firsts, customer_type).withColumn("points", invoices.points())
+        _fold_customers(spark, rewarded, _reward_totals, "total decimal(38,4)",
+                        "invoice_number long, customer_id string, points decimal(38,4), total_points decimal(38,4)",
+                        f"{checkpoint}/tables/customers", batch_id,
+                        lambda notes: writers.write_batch(notes, output, batch_id))
+
+    return _per_batch(rows, save, checkpoint, trigger)
 
 
 def customer_logic_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

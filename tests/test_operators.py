@@ -157,6 +157,31 @@ def test_stateful_map_keeps_the_state_of_null_keys(spark):
     assert sorted(map(tuple, got)) == [(0, 1), (1, 1), (2, 2), (3, 1), (4, 1), (5, 3), (6, 2)]
 
 
+def test_stateful_map_goes_on_from_earlier_states(spark):
+    """Two parts give what the whole gives; large numbers, times and null keys stay exact."""
+    big, at = (1 << 60) + 1, dt.datetime(2026, 3, 1, 12, 0, 0, 7)
+
+    def total(state, rows):
+        sums = rows["n"].cumsum() + (state[0] if state else big)
+        return (int(sums.iloc[-1]), state[1] if state else at), rows.assign(total=sums)[["seq", "total"]]
+
+    df = spark.range(400).select(F.when(F.col("id") % 7 > 0, F.col("id") % 7 + big).alias("k"), F.col("id").alias("seq"),
+                                 (F.col("id") % 5).alias("n"))
+    schemas = "total long, since timestamp", "seq long, total long"
+    whole = state.stateful_map(df, ["k"], ["seq"], total, *schemas)
+    # the first part lacks some keys
+    parts = df.filter("seq < 200 and seq % 7 < 5"), df.filter("seq >= 200 or seq % 7 >= 5")
+    first = state.stateful_map(parts[0], ["k"], ["seq"], total, *schemas, keep_states=True)
+    states = first.filter("state is not null").select("state.*")
+    second = state.stateful_map(parts[1], ["k"], ["seq"], total, *schemas, earlier=states, keep_states=True)
+    rows = first.unionByName(second).filter("row is not null").select("row.*")
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, whole.collect()))
+    kept = second.filter("state is not null").select("state.*").collect()
+    sums = {r.k: big + r.s for r in df.groupBy("k").agg(F.sum("n").alias("s")).collect()}
+    assert {r.k: r.total for r in kept} == sums and len(kept) == 7
+    assert {r.since for r in kept} == {at}
+
+
 def test_stateful_map_on_a_stream(spark, scratch):
     schema = "k string, seq long, v int"
     src_dir = os.path.join(scratch, "src")

@@ -13,6 +13,7 @@ import os
 import random
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
@@ -115,6 +116,39 @@ def test_voucher_stream(spark, folder, scratch):
     assert got.filter("decode(key, 'UTF-8') = customer_id").count() == len(expected)
 
 
+@pytest.mark.parametrize("table, order, start", [
+    ("pos_invoices", invoices.LOG_ORDER, streams.loyalty_rewards_stream),
+])
+def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scratch, monkeypatch, table, order, start):
+    """No stream asks a state store key by key, and a batch that failed after
+    its writes is replayed with the same result."""
+    def outcome(name, fail):
+        source, out, ckpt = (os.path.join(scratch, name, s) for s in ("src", "out", "ckpt"))
+        shutil.copytree(parts, source)
+        write, done = writers.write_batch, []
+
+        def write_then_fail(rows, path, batch_id, *args):
+            written = write(rows, path, batch_id, *args)
+            done.append(path)
+            if batch_id == 1 and done.count(path) == 2 and len(set(done)) == len(done) / 2:
+                raise RuntimeError("made up: a failure after all writes of the batch")
+            return written
+
+        if fail:
+            with monkeypatch.context() as patched:
+                patched.setattr(writers, "write_batch", write_then_fail)
+                with pytest.raises(Exception, match="made up"):
+                    start(spark, source, out, ckpt, NOW, max_files=1).awaitTermination()
+        q = start(spark, source, out, ckpt, NOW, max_files=1)
+        q.awaitTermination()
+        assert q.recentProgress and not any(p["stateOperators"] for p in q.recentProgress)
+        return writers.read_batches(spark, out)
+
+    parts = os.path.join(scratch, "parts")
+    ordered_parts(spark, sf001, table, list(order), 3, parts)
+    assert same(outcome("failed", True), outcome("smooth", False))
+
+
 def test_redelivery_stream(spark, sf001, scratch):
     out = run(spark, sf001, scratch, "txn_log", ["timestamp"], streams.drop_redeliveries_stream)
     got = spark.read.parquet(out).select("producer_id", "producer_seq", "key", "value")

@@ -307,16 +307,6 @@ def _fold_customers(spark: SparkSession, new: DataFrame, logic: state.StateFn, s
         folded.unpersist()
 
 
-def _first_copy(state: tuple | None, copies: pd.DataFrame) -> tuple[tuple, pd.DataFrame | None]:
-    """The copy of an invoice that is first in log order, once for all batches."""
-    return (True,), copies.head(1) if state is None else None
-
-
-def _once(invoice_rows: DataFrame) -> DataFrame:
-    return state.stateful_map(invoice_rows, ["invoice_number"], invoices.LOG_ORDER, _first_copy,
-                              "seen boolean", invoice_rows.schema)
-
-
 _REWARDED = ("invoice_number", "customer_type", "customer_id", "total_amount", *invoices.LOG_ORDER)
 
 
@@ -359,12 +349,17 @@ def customer_logic_stream(spark: SparkSession, source: str, output: str, checkpo
     last (None at first); see :func:`keyedlog.operators.state.stateful_map`.
     ``output_schema`` has ``customer_id``, which also becomes the record ``key``
     of the notifications.  :func:`keyedlog.plans.invoices.vouchers` makes such
-    a logic.
+    a logic.  States and invoice numbers are kept as in :func:`loyalty_rewards_stream`.
     """
-    rows = _stream(spark, source, "pos_invoices", max_files).select(*_REWARDED)
-    firsts = _once(invoices.prime_invoices(rows, customer_type))
-    notes = state.stateful_map(firsts, ["customer_id"], invoices.LOG_ORDER, logic, state_schema, output_schema)
-    return writers.write_records(notes.withColumn("key", F.encode("customer_id", "UTF-8")), output, checkpoint, trigger)
+    rows = invoices.prime_invoices(_stream(spark, source, "pos_invoices", max_files).select(*_REWARDED), customer_type)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        firsts = _new_invoices(spark, batch, f"{checkpoint}/tables/invoices", batch_id)
+        _fold_customers(spark, firsts, logic, state_schema, output_schema, f"{checkpoint}/tables/customers", batch_id,
+                        lambda notes: writers.write_batch(notes.withColumn("key", F.encode("customer_id", "UTF-8")),
+                                                          output, batch_id))
+
+    return _per_batch(rows, save, checkpoint, trigger)
 
 
 def route_invoices_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

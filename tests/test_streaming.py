@@ -116,8 +116,14 @@ def test_voucher_stream(spark, folder, scratch):
     assert got.filter("decode(key, 'UTF-8') = customer_id").count() == len(expected)
 
 
+def voucher_stream(spark, source, out, ckpt, trigger, max_files):
+    return streams.customer_logic_stream(spark, source, out, ckpt, invoices.vouchers(), invoices.VOUCHER_STATE,
+                                         invoices.VOUCHERS, trigger, max_files)
+
+
 @pytest.mark.parametrize("table, order, start", [
     ("pos_invoices", invoices.LOG_ORDER, streams.loyalty_rewards_stream),
+    ("pos_invoices", invoices.LOG_ORDER, voucher_stream),
 ])
 def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scratch, monkeypatch, table, order, start):
     """No stream asks a state store key by key, and a batch that failed after

@@ -2,8 +2,9 @@
 
 Each function starts a streaming query over a file-stream source (the stored
 form of a topic; a Kafka source works the same way) and returns the running
-``StreamingQuery``.  State lives in the checkpoint (RocksDB), so a stopped
-query resumes where it left off.  Outputs are made repeatable per
+``StreamingQuery``.  State lives in the checkpoint (RocksDB, or stored tables
+where a job has many keys), so a stopped query resumes where it left off.
+Outputs are made repeatable per
 micro-batch (see :mod:`keyedlog.sinks.writers`): aggregate updates go to
 ``batch_id=N`` folders and the current table is the latest row per key.
 
@@ -14,12 +15,11 @@ counted like any other, and per-key state never expires.
 from __future__ import annotations
 
 import decimal
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyedlog.functions import codecs
 from keyedlog.operators import state, tables, windows
@@ -47,40 +47,40 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return writers.write_changelog(counts, output, checkpoint, "update", trigger)
 
 
-# colour votes: per-user state emits +1/-1 deltas, a second aggregate sums them -----
-
-def _colour_deltas(key, pdfs: Iterator[pd.DataFrame], user: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: apply votes in ``seq`` order and emit the count changes.
-
-    State is (last applied seq, current colour).  Older records than the
-    last applied one are ignored, so a batch replayed from the checkpoint
-    does not apply twice.
-    """
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    last_seq, colour = (user.get if user.exists else (None, None))
-    out = []
-    for seq, new in zip(batch["seq"].tolist(), batch["colour"].tolist()):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        if colour is not None:
-            out.append((seq, 0, colour, -1))
-        out.append((seq, 1, new, 1))
-        last_seq, colour = seq, new
-    user.update((last_seq, colour))
-    yield pd.DataFrame(out, columns=["seq", "step", "colour", "delta"])
-
+# colour votes: a stored table of users tells which colour a vote takes from --------
 
 def colour_count_stream(kept: DataFrame, output: str, checkpoint: str, trigger: Trigger = None):
     """Colour counts with retraction over a stream of kept votes
     ``seq, user, colour``; zeros are kept because a subtraction updates the
-    old colour's row."""
-    deltas = kept.groupBy("user").applyInPandasWithState(
-        _colour_deltas,
-        outputStructType="seq long, step int, colour string, delta int",
-        stateStructType="last_seq long, colour string",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
-    return writers.write_changelog(counts, output, checkpoint, "update", trigger)
+    old colour's row.
+
+    The latest vote of each user is a stored table below the checkpoint.  A
+    micro-batch joins its own users to it; a vote older than the stored one
+    moves nobody.  A replayed batch reads users and counts as they stood before
+    it and writes the same rows again.
+    """
+    spark, store = kept.sparkSession, f"{checkpoint}/tables/users"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        votes = tables.latest_by_key(batch, "user", ["seq"], ["colour"])
+        votes = votes.withColumn("old_colour", F.lit(None).cast("string"))
+        users = writers.read_changelog(spark, store, ["user"], before=batch_id)
+        if users is not None:
+            before = users.select("user", F.col("seq").alias("_seq"), F.col("colour").alias("_colour"))
+            votes = (votes.join(before, "user", "left").filter("_seq is null or seq > _seq")
+                     .select("user", "colour", "seq", F.col("_colour").alias("old_colour")))
+        moved = spark.read.parquet(writers.write_batch(votes, store, batch_id))
+        left = moved.filter("old_colour is not null").select(F.col("old_colour").alias("colour"), F.lit(-1).alias("n"))
+        changes = (moved.select("colour", F.lit(1).alias("n")).unionByName(left)
+                   .unionByName(batch.select("colour", F.lit(0).alias("n"))))
+        counts = changes.groupBy("colour").agg(F.sum("n").alias("count"))
+        earlier = writers.read_changelog(spark, output, ["colour"], before=batch_id)
+        if earlier is not None:
+            counts = (counts.join(earlier.select("colour", F.col("count").alias("_before")), "colour", "left")
+                      .select("colour", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count")))
+        writers.write_batch(counts, output, batch_id)
+
+    return _per_batch(kept, save, checkpoint, trigger)
 
 
 def favourite_colour_lines_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

@@ -124,6 +124,7 @@ def voucher_stream(spark, source, out, ckpt, trigger, max_files):
 @pytest.mark.parametrize("table, order, start", [
     ("pos_invoices", invoices.LOG_ORDER, streams.loyalty_rewards_stream),
     ("pos_invoices", invoices.LOG_ORDER, voucher_stream),
+    ("keyed_votes", ["seq"], streams.favourite_colour_keyed_stream),
 ])
 def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scratch, monkeypatch, table, order, start):
     """No stream asks a state store key by key, and a batch that failed after
@@ -155,6 +156,16 @@ def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scra
     assert same(outcome("failed", True), outcome("smooth", False))
 
 
+def test_a_late_vote_moves_nobody_but_names_its_colour(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, s) for s in ("src", "out", "ckpt"))
+    at = dt.datetime(2026, 3, 1)
+    for votes in ([(5, at, "ann", "green"), (6, at, "bob", "green")], [(3, at, "ann", "red"), (7, at, "bob", "blue")]):
+        spark.createDataFrame(votes, src.SCHEMAS["keyed_votes"]).write.mode("append").parquet(source)
+        streams.favourite_colour_keyed_stream(spark, source, out, ckpt, NOW).awaitTermination()
+    got = writers.read_changelog(spark, out, ["colour"]).select("colour", "count")
+    assert {tuple(r) for r in got.collect()} == {("green", 1), ("red", 0), ("blue", 1)}
+
+
 def test_redelivery_stream(spark, sf001, scratch):
     out = run(spark, sf001, scratch, "txn_log", ["timestamp"], streams.drop_redeliveries_stream)
     got = spark.read.parquet(out).select("producer_id", "producer_seq", "key", "value")

@@ -125,6 +125,7 @@ def voucher_stream(spark, source, out, ckpt, trigger, max_files):
     ("pos_invoices", invoices.LOG_ORDER, streams.loyalty_rewards_stream),
     ("pos_invoices", invoices.LOG_ORDER, voucher_stream),
     ("keyed_votes", ["seq"], streams.favourite_colour_keyed_stream),
+    ("vote_lines", ["seq"], streams.favourite_colour_lines_stream),
 ])
 def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scratch, monkeypatch, table, order, start):
     """No stream asks a state store key by key, and a batch that failed after

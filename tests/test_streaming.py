@@ -121,13 +121,29 @@ def voucher_stream(spark, source, out, ckpt, trigger, max_files):
                                          invoices.VOUCHERS, trigger, max_files)
 
 
+def made_table(spark, folder, table):
+    """Made-up votes of 40 users, or invoices of 11 customers whose last 30 are redeliveries."""
+    n, colour = F.col("id") % 270, F.element_at(F.array(*map(F.lit, ("red", "Green", "blue", "grey"))), (F.col("id") % 4 + 1).cast("int"))
+    user, at = F.concat(F.lit("user"), F.col("id") * F.col("id") % 40), F.timestamp_seconds(F.col("id") + 1_772_366_400)
+    made = {
+        "keyed_votes": {"seq": F.col("id"), "ts": at, "key": user, "value": colour},
+        "vote_lines": {"seq": F.col("id"), "ts": at, "value": F.concat(user, F.lit(","), colour)},
+        "pos_invoices": {"invoice_number": n, "customer_type": F.when(n % 3 > 0, "PRIME").otherwise("NONE"),
+                         "customer_id": F.concat(F.lit("C"), n % 11), "total_amount": n * 10, "timestamp": at,
+                         "source_topic": F.lit("pos"), "partition": F.lit(0), "offset": F.col("id")},
+    }[table]
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in src.SCHEMAS[table]]
+    spark.range(300).select(*columns).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("table, order, start", [
     ("pos_invoices", invoices.LOG_ORDER, streams.loyalty_rewards_stream),
     ("pos_invoices", invoices.LOG_ORDER, voucher_stream),
     ("keyed_votes", ["seq"], streams.favourite_colour_keyed_stream),
     ("vote_lines", ["seq"], streams.favourite_colour_lines_stream),
 ])
-def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scratch, monkeypatch, table, order, start):
+def test_keys_are_handled_together_and_replays_leave_no_trace(spark, scratch, monkeypatch, table, order, start):
     """No stream asks a state store key by key, and a batch that failed after
     its writes is replayed with the same result."""
     def outcome(name, fail):
@@ -153,8 +169,9 @@ def test_keys_are_handled_together_and_replays_leave_no_trace(spark, sf001, scra
         return writers.read_batches(spark, out)
 
     parts = os.path.join(scratch, "parts")
-    ordered_parts(spark, sf001, table, list(order), 3, parts)
-    assert same(outcome("failed", True), outcome("smooth", False))
+    ordered_parts(spark, made_table(spark, os.path.join(scratch, "made"), table), table, list(order), 3, parts)
+    smooth = outcome("smooth", False)
+    assert smooth.count() and same(outcome("failed", True), smooth)
 
 
 def test_a_late_vote_moves_nobody_but_names_its_colour(spark, scratch):

@@ -181,7 +181,8 @@ def read_changelog(spark: SparkSession, path: str, key: Sequence[str],
     d = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in d.columns if c != "batch_id"]
     latest = d.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-    return latest.select("_r.*")
+    # the grouped key itself, so that a join on it needs no further shuffle
+    return latest.select(*[F.col(c) if c in key else F.col("_r")[c].alias(c) for c in cols])
 
 
 def snapshot_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> int | None:

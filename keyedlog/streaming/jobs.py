@@ -49,6 +49,22 @@ def word_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
 
 # colour votes: a stored table of users tells which colour a vote takes from --------
 
+def user_moves(votes: DataFrame, users: DataFrame | None) -> DataFrame:
+    """``user, colour, seq, old_colour``: the last of ``votes`` per user and the
+    colour that the user leaves, null for a new user.
+
+    ``users`` holds the latest earlier vote of each user; an older vote moves
+    nobody.  Both sides come grouped and sorted by user, so they are merged
+    where they lie; a broadcast would pass the table of users through the driver.
+    """
+    last = tables.latest_by_key(votes, "user", ["seq"], ["colour"])
+    if users is None:
+        return last.withColumn("old_colour", F.lit(None).cast("string"))
+    before = users.select("user", F.col("seq").alias("_seq"), F.col("colour").alias("_colour"))
+    return (last.join(before.hint("merge"), "user", "left").filter("_seq is null or seq > _seq")
+            .select("user", "colour", "seq", F.col("_colour").alias("old_colour")))
+
+
 def colour_count_stream(kept: DataFrame, output: str, checkpoint: str, trigger: Trigger = None):
     """Colour counts with retraction over a stream of kept votes
     ``seq, user, colour``; zeros are kept because a subtraction updates the
@@ -62,14 +78,8 @@ def colour_count_stream(kept: DataFrame, output: str, checkpoint: str, trigger:
     spark, store = kept.sparkSession, f"{checkpoint}/tables/users"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        votes = tables.latest_by_key(batch, "user", ["seq"], ["colour"])
-        votes = votes.withColumn("old_colour", F.lit(None).cast("string"))
         users = writers.read_changelog(spark, store, ["user"], before=batch_id)
-        if users is not None:
-            before = users.select("user", F.col("seq").alias("_seq"), F.col("colour").alias("_colour"))
-            votes = (votes.join(before, "user", "left").filter("_seq is null or seq > _seq")
-                     .select("user", "colour", "seq", F.col("_colour").alias("old_colour")))
-        moved = spark.read.parquet(writers.write_batch(votes, store, batch_id))
+        moved = spark.read.parquet(writers.write_batch(user_moves(batch, users), store, batch_id))
         left = moved.filter("old_colour is not null").select(F.col("old_colour").alias("colour"), F.lit(-1).alias("n"))
         changes = (moved.select("colour", F.lit(1).alias("n")).unionByName(left)
                    .unionByName(batch.select("colour", F.lit(0).alias("n"))))

@@ -184,6 +184,18 @@ def test_a_late_vote_moves_nobody_but_names_its_colour(spark, scratch):
     assert {tuple(r) for r in got.collect()} == {("green", 1), ("red", 0), ("blue", 1)}
 
 
+def test_votes_are_merged_with_stored_users_in_one_shuffle_of_each(spark, scratch):
+    """The table of users is neither broadcast, small as it is here, nor shuffled twice."""
+    made = "seq long, user string, colour string"
+    earlier = streams.user_moves(spark.createDataFrame([(1, "ann", "red"), (5, "bob", "red")], made), None)
+    writers.write_batch(earlier, scratch, 0)
+    votes = spark.createDataFrame([(4, "bob", "blue"), (6, "ann", "red"), (7, "ann", "blue"), (8, "eve", "green")], made)
+    moves = streams.user_moves(votes, writers.read_changelog(spark, scratch, ["user"]))
+    plan = moves._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert {tuple(r) for r in moves.collect()} == {("ann", "blue", 7, "red"), ("eve", "green", 8, None)}
+
+
 def test_redelivery_stream(spark, sf001, scratch):
     out = run(spark, sf001, scratch, "txn_log", ["timestamp"], streams.drop_redeliveries_stream)
     got = spark.read.parquet(out).select("producer_id", "producer_seq", "key", "value")
